@@ -37,7 +37,15 @@ def read_record_stream(spark: SparkSession, source: str, *, kafka: dict[str, str
     reader = spark.readStream.schema(RECORD_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source)
+    return reader.load(stream_path(source))
+
+
+def stream_path(path: str) -> str:
+    """A file source watches folders; a single ``.parquet`` file is named through a glob."""
+    path = path.rstrip("/")
+    if path.endswith(".parquet"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def transaction_messages(ledger: DataFrame) -> DataFrame:

@@ -261,7 +261,7 @@ def open_auto_cases(alerts: DataFrame, cases: DataFrame) -> DataFrame:
     return pending.select(
         F.col("id").alias("alert_id"),
         F.concat(F.lit("Fraud Alert: "), F.col("risk_level"), F.lit(" - $"),
-                 F.format_string("%.2f", F.col("amount"))).alias("title"),
+                 F.col("amount").cast("decimal(15,2)").cast("string")).alias("title"),
         F.concat(F.lit("Auto-created for "), F.col("fraud_reason")).alias("description"),
         "card_id",
         F.lower("risk_level").alias("priority"),
@@ -298,3 +298,94 @@ def case_numbers(new_cases: DataFrame, cases: DataFrame, start: int | None = Non
     numbered = within.join(offsets.select("_hour", "_before"), "_hour").crossJoin(begin)
     number = F.col("start") + F.col("_before") + F.col("_rank") - 1
     return numbered.select("alert_id", case_number(F.col("created_at"), number).alias("case_number"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) for the case views.
+ACTIVE_ANALYSTS_SQL = """
+SELECT id, full_name, email, department FROM analysts
+WHERE is_active AND role IN ('analyst', 'admin') ORDER BY full_name, id
+"""
+
+LIST_CASES_SQL = """
+SELECT c.id, c.case_number, c.title, c.priority, c.status, c.category, c.card_id, c.total_amount,
+       c.assigned_to, a.full_name AS assigned_name, c.sla_due_at, c.created_at
+FROM (SELECT * FROM fraud_cases ORDER BY created_at DESC NULLS LAST, id LIMIT 50) c
+LEFT JOIN analysts a ON a.id = c.assigned_to ORDER BY c.created_at DESC NULLS LAST, c.id
+"""
+
+CASE_DETAILS_SQL = """
+SELECT c.id, c.case_number, c.title, c.description, c.priority, c.status, c.category, c.card_id,
+       c.total_amount, c.potential_loss, c.recovered_amount, c.assigned_to, a.full_name AS assigned_name,
+       c.sla_due_at, c.sla_breached, c.created_at, c.updated_at
+FROM fraud_cases c LEFT JOIN analysts a ON a.id = c.assigned_to
+WHERE c.id IN (SELECT case_id FROM case_commands)
+"""
+
+CASE_COMMENT_VIEW_SQL = """
+SELECT n.id, n.case_id, n.user_id, a.full_name AS user_name, n.content, n.is_internal, n.attachments, n.created_at
+FROM case_notes n JOIN analysts a ON a.id = n.user_id
+WHERE n.case_id IN (SELECT id FROM fraud_cases) ORDER BY n.created_at DESC, n.id
+"""
+
+CASE_TIMELINE_SQL = """
+SELECT t.id, t.case_id, t.user_id, a.full_name AS user_name, t.action, t.old_value, t.new_value, t.metadata,
+       t.created_at
+FROM case_trail t LEFT JOIN analysts a ON a.id = t.user_id
+WHERE t.case_id IN (SELECT id FROM fraud_cases) ORDER BY t.created_at DESC, t.id
+"""
+
+SLA_BREACHES_SQL = """
+SELECT id, coalesce(sla_due_at, created_at + to_hours(CASE priority WHEN 'critical' THEN 2 WHEN 'high' THEN 8
+         WHEN 'medium' THEN 24 WHEN 'low' THEN 72 ELSE 24 END)) AS due_at,
+       coalesce(resolved_at, TIMESTAMPTZ '2025-03-02 18:00:00+00') > coalesce(sla_due_at, created_at + to_hours(
+         CASE priority WHEN 'critical' THEN 2 WHEN 'high' THEN 8 WHEN 'medium' THEN 24 WHEN 'low' THEN 72
+         ELSE 24 END)) AS sla_breached
+FROM fraud_cases
+"""
+
+OPEN_AUTO_CASES_SQL = """
+SELECT a.id AS alert_id, 'Fraud Alert: ' || a.risk_level || ' - $' || printf('%.2f', a.amount) AS title,
+       'Auto-created for ' || a.fraud_reason AS description, a.card_id, lower(a.risk_level) AS priority,
+       'open' AS status, CASE WHEN a.velocity_triggered THEN 'velocity_fraud' ELSE 'suspicious_activity' END
+       AS category, a.amount AS total_amount, a.amount AS potential_loss, NULL AS customer_id,
+       NULL AS sla_due_at, a.detected_at AS created_at
+FROM alert_log a
+WHERE a.risk_level IN ('HIGH', 'CRITICAL')
+  AND a.id NOT IN (SELECT alert_id FROM fraud_cases WHERE alert_id IS NOT NULL)
+"""
+
+CREATE_CASES_SQL = """
+SELECT case_id AS id, title, description, alert_id, customer_id, card_id, coalesce(priority, 'medium') AS priority,
+       'open' AS status, category, round(coalesce(total_amount, 0), 2) AS total_amount,
+       round(coalesce(total_amount, 0), 2) AS potential_loss,
+       "at" + to_hours(CASE coalesce(priority, 'medium') WHEN 'critical' THEN 2 WHEN 'high' THEN 8
+         WHEN 'medium' THEN 24 WHEN 'low' THEN 72 ELSE 24 END) AS sla_due_at, "at" AS created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY seq) AS n FROM case_commands
+      WHERE kind = 'create' AND length(title) BETWEEN 1 AND 255)
+WHERE n = 1
+"""
+
+ASSIGN_CASES_SQL = """
+WITH last AS (
+  SELECT case_id, arg_max(assigned_to, seq) AS assigned_to, arg_max("at", seq) AS at FROM case_commands
+  WHERE kind = 'assign' GROUP BY case_id)
+SELECT c.id, CASE WHEN l.case_id IS NULL THEN c.assigned_to ELSE l.assigned_to END AS assigned_to,
+       CASE WHEN l.case_id IS NULL THEN c.assigned_at ELSE l.at END AS assigned_at,
+       CASE WHEN l.case_id IS NULL THEN c.status ELSE 'investigating' END AS status,
+       CASE WHEN l.case_id IS NULL THEN c.updated_at ELSE l.at END AS updated_at
+FROM fraud_cases c LEFT JOIN last l ON l.case_id = c.id
+"""
+
+RESOLVE_CASES_SQL = """
+WITH last AS (
+  SELECT case_id, arg_max(resolution, seq) AS resolution, arg_max(resolution_notes, seq) AS notes,
+         arg_max("at", seq) AS at, max(seq) AS seq FROM case_commands WHERE kind = 'resolve' GROUP BY case_id),
+pick AS (SELECT l.case_id, r.resolution, r.resolution_notes AS notes, l.at FROM last l
+         JOIN case_commands r ON r.seq = l.seq)
+SELECT c.id, CASE WHEN p.case_id IS NULL THEN c.status ELSE 'resolved' END AS status,
+       CASE WHEN p.case_id IS NULL THEN c.resolution ELSE p.resolution END AS resolution,
+       CASE WHEN p.case_id IS NULL THEN c.resolution_notes ELSE p.notes END AS resolution_notes,
+       CASE WHEN p.case_id IS NULL THEN c.resolved_at ELSE p.at END AS resolved_at,
+       CASE WHEN p.case_id IS NULL THEN c.updated_at ELSE p.at END AS updated_at
+FROM fraud_cases c LEFT JOIN pick p ON p.case_id = c.id
+"""

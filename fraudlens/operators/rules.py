@@ -199,3 +199,62 @@ def rule_outcomes(hits: DataFrame, rules: DataFrame, alerts: DataFrame, cases: D
             .select("rule_id", "rule_name",
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                       for c in ("total_triggers", "true_positives", "false_positives")]))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) for the rules
+# at their default parameters.
+RULE_LARGE_AMOUNT_SQL = "SELECT transaction_id, amount FROM card_ledger WHERE amount > 5000"
+
+RULE_NIGHT_SQL = """
+SELECT transaction_id, hour("timestamp") AS hour_of_day FROM card_ledger WHERE hour("timestamp") BETWEEN 2 AND 5
+"""
+
+RULE_MODEL_THRESHOLD_SQL = "SELECT transaction_id, fraud_score FROM card_ledger WHERE fraud_score > 0.8"
+
+RULE_RISKY_LOCATION_SQL = """
+SELECT transaction_id, location,
+       CASE WHEN contains(lower(location), 'vpn') THEN 'VPN' WHEN contains(lower(location), 'tor') THEN 'TOR'
+            ELSE 'Proxy' END AS matched_term
+FROM card_ledger
+WHERE contains(lower(location), 'vpn') OR contains(lower(location), 'tor') OR contains(lower(location), 'proxy')
+"""
+
+RULE_HIGH_VELOCITY_SQL = """
+SELECT r.transaction_id, r.card_id, count(*) AS velocity_count
+FROM card_ledger r JOIN card_ledger j ON j.card_id = r.card_id
+ AND ((j."timestamp" >= r."timestamp" - INTERVAL 60 SECOND AND j."timestamp" < r."timestamp")
+      OR (j."timestamp" = r."timestamp" AND j.transaction_id <= r.transaction_id))
+GROUP BY r.transaction_id, r.card_id HAVING count(*) > 5
+"""
+
+RULE_CARD_TESTING_SQL = """
+WITH small AS (SELECT * FROM card_ledger WHERE amount < 2)
+SELECT r.transaction_id, r.card_id, count(*) AS small_count
+FROM small r JOIN small j ON j.card_id = r.card_id
+ AND ((j."timestamp" >= r."timestamp" - INTERVAL 10 MINUTE AND j."timestamp" < r."timestamp")
+      OR (j."timestamp" = r."timestamp" AND j.transaction_id <= r.transaction_id))
+GROUP BY r.transaction_id, r.card_id HAVING count(*) >= 3
+"""
+
+RULE_IMPOSSIBLE_TRAVEL_SQL = r"""
+WITH located AS (
+  SELECT transaction_id, card_id, "timestamp" AS ts,
+         CAST(regexp_extract(location, '^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*,\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$', 1) AS DOUBLE) AS lat,
+         CAST(regexp_extract(location, '^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*,\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$', 2) AS DOUBLE) AS lng
+  FROM card_ledger
+  WHERE regexp_matches(location, '^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*,\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$')
+    AND card_id IS NOT NULL AND "timestamp" IS NOT NULL),
+ok AS (SELECT * FROM located WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180),
+paired AS (
+  SELECT transaction_id, lat, lng, ts,
+         lag(transaction_id) OVER w AS prev_id, lag(lat) OVER w AS plat, lag(lng) OVER w AS plng,
+         lag(ts) OVER w AS pts
+  FROM ok WINDOW w AS (PARTITION BY card_id ORDER BY ts, transaction_id)),
+measured AS (
+  SELECT transaction_id, prev_id AS prev_transaction_id,
+         2 * 6371.0 * asin(least(sqrt(pow(sin(radians(lat - plat) / 2), 2)
+           + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lng - plng) / 2), 2)), 1)) AS distance_km,
+         epoch(ts - pts) / 3600.0 AS gap_hours
+  FROM paired WHERE prev_id IS NOT NULL)
+SELECT * FROM measured WHERE gap_hours <= 2 AND distance_km > 1000 * gap_hours
+"""

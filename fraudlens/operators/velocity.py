@@ -76,14 +76,17 @@ def _scan_partitions(window_us: int, keep: list[str]):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         key = frame["card_id"].astype(str) + "\u0000" + frame["_chunk"].astype(str)
         group_no = pd.factorize(key, sort=False)[0]
-        carried = frame["_kind"].to_numpy() == 0
-        rows = ~carried
-        count, total = scan_groups(
-            group_no[rows], frame["_t"].to_numpy()[rows].astype(np.int64),
-            frame["amount"].to_numpy()[rows].astype(np.float64), window_us,
-            group_no[carried], frame["_e"].to_numpy()[carried].astype(np.int64),
-            frame["amount"].to_numpy()[carried].astype(np.float64))
-        out = frame.loc[rows, keep].reset_index(drop=True)
+        has_carry = frame["_carry_e"].notna().to_numpy()
+        carry_e = frame["_carry_e"].to_numpy()[has_carry]
+        carry_a = frame["_carry_a"].to_numpy()[has_carry]
+        lengths = np.array([len(x) for x in carry_e], dtype=np.int64)
+        carry_group = np.repeat(group_no[has_carry], lengths)
+        flat_e = np.concatenate(carry_e).astype(np.int64) if len(carry_e) else np.zeros(0, np.int64)
+        flat_a = np.concatenate(carry_a).astype(np.float64) if len(carry_a) else np.zeros(0)
+        count, total = scan_groups(group_no, frame["_t"].to_numpy().astype(np.int64),
+                                   frame["amount"].to_numpy().astype(np.float64), window_us,
+                                   carry_group, flat_e, flat_a)
+        out = frame[keep].reset_index(drop=True)
         out["velocity_count"] = count.astype(np.int32)
         out["window_total"] = total
         out["window_mean"] = total / count
@@ -109,15 +112,16 @@ def _scan_partitions(window_us: int, keep: list[str]):
 
 
 def velocity_by_arrival(accepted: DataFrame, window_seconds: int = 60, chunk_seconds: int = 3600,
-                        carry_steps: int = 2) -> DataFrame:
+                        carry_steps: int = 1) -> DataFrame:
     """Accepted rows with window count, total and mean under the arrival-order eviction rule.
 
     Arrival order is (broker_time, partition, offset); cards match on exact text. Each card's
     rows are cut into chunks of ``chunk_seconds`` of broker time, so a hot card spreads over
-    many tasks. Rows still open at a chunk's end are found with a window function and carried
-    into the following chunks of the card until a chunk holds an event time beyond their
-    threshold; ``carry_steps`` equi-join steps settle almost all of them, an exact range join
-    the rest. The final scan runs in numpy per partition.
+    many tasks, and rows are shuffled once, by (card, chunk). Rows still open at a chunk's end
+    are found with a window function over that partitioning and carried into the following
+    chunks of the card until a chunk holds an event time beyond their threshold; ``carry_steps``
+    equi-join steps settle almost all of them, an exact range join the rest. The carried
+    entries of a chunk are attached to its first row, and a numpy scan per partition finishes.
     """
     window_us = window_seconds * SECOND_US
     chunk_us = chunk_seconds * SECOND_US
@@ -127,15 +131,17 @@ def velocity_by_arrival(accepted: DataFrame, window_seconds: int = 60, chunk_sec
         F.unix_micros("event_time").alias("_t"),
         F.floor(F.unix_micros("broker_time") / F.lit(chunk_us)).alias("_chunk"),
     )
-    later = (Window.partitionBy("card_id", "_chunk").orderBy(*ARRIVAL)
-             .rowsBetween(1, Window.unboundedFollowing))
-    open_rows = (rows.withColumn("_later_max", F.max("_t").over(later))
-                 .filter(F.col("_later_max").isNull() | (F.col("_later_max") <= F.col("_t") + window_us))
-                 .select("topic", "partition", "offset", "card_id", "_chunk", "amount",
-                         (F.col("_t") + window_us).alias("_e")))
-    chunks = (rows.groupBy("card_id", "_chunk").agg(F.max("_t").alias("_m"))
-              .withColumn("_idx", F.row_number().over(Window.partitionBy("card_id").orderBy("_chunk"))))
+    chunk = Window.partitionBy("card_id", "_chunk")
+    ordered = chunk.orderBy(*ARRIVAL)
+    later = ordered.rowsBetween(1, Window.unboundedFollowing)
+    marked = (rows.withColumn("_later_max", F.max("_t").over(later))
+              .withColumn("_first", F.row_number().over(ordered) == 1)
+              .withColumn("_m", F.max("_t").over(chunk)))
     probe_key = ["topic", "partition", "offset"]
+    open_rows = (marked.filter(F.col("_later_max").isNull() | (F.col("_later_max") <= F.col("_t") + window_us))
+                 .select(*probe_key, "card_id", "_chunk", "amount", "_m", (F.col("_t") + window_us).alias("_e")))
+    chunks = (open_rows.groupBy("card_id", "_chunk").agg(F.max("_m").alias("_m"))
+              .withColumn("_idx", F.row_number().over(Window.partitionBy("card_id").orderBy("_chunk"))))
     probes = (open_rows.join(chunks.select("card_id", "_chunk", "_idx"), ["card_id", "_chunk"])
               .select(*probe_key, "card_id", "amount", "_e", (F.col("_idx") + 1).alias("_target")))
     by_idx = chunks.withColumnRenamed("_idx", "_target")
@@ -160,13 +166,11 @@ def velocity_by_arrival(accepted: DataFrame, window_seconds: int = 60, chunk_sec
     carried = deliveries[0]
     for more in deliveries[1:]:
         carried = carried.unionByName(more)
-    types = dict(accepted.dtypes)
-    carried = carried.select(
-        *[F.col(c) if c in ("card_id", "amount") else F.lit(None).cast(types[c]).alias(c) for c in keep],
-        F.lit(None).cast("bigint").alias("_t"), "_chunk", "_e", F.lit(0).alias("_kind"))
-    scanned_rows = rows.withColumn("_e", F.lit(None).cast("bigint")).withColumn("_kind", F.lit(1))
-    combined = (carried.unionByName(scanned_rows)
-                .repartition("card_id", "_chunk")
-                .sortWithinPartitions("card_id", "_chunk", "_kind", *ARRIVAL))
+    carried = (carried.groupBy("card_id", "_chunk")
+               .agg(F.collect_list("_e").alias("_carry_e"), F.collect_list("amount").alias("_carry_a"))
+               .withColumn("_first", F.lit(True)))
+    combined = (marked.join(carried, ["card_id", "_chunk", "_first"], "left")
+                .select(*keep, "_t", "_chunk", "_carry_e", "_carry_a")
+                .sortWithinPartitions("card_id", "_chunk", *ARRIVAL))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in accepted.schema.fields)
     return combined.mapInPandas(_scan_partitions(window_us, keep), f"{schema}, {_WINDOW_FIELDS}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions import features as fx
 from fraudlens.functions import scoring as sc
 from fraudlens.operators.ingest import ingest_standard, ingest_strict
-from fraudlens.operators.velocity import velocity_by_arrival
+from fraudlens.operators.velocity import hot_card_chunks, velocity_by_arrival
 from fraudlens.profiles import V1, V2, Profile
 
 POSITION = ["topic", "partition", "offset"]
@@ -38,8 +38,15 @@ def with_features(windowed: DataFrame) -> DataFrame:
     return out.withColumn("features", fx.feature_vector(*[F.col(c) for c in FEATURE_COLUMNS]))
 
 
-def transaction_features(accepted: DataFrame, window_seconds: int = 60, chunk_seconds: int = 3600) -> DataFrame:
-    return with_features(velocity_by_arrival(accepted, window_seconds, chunk_seconds))
+def transaction_features(accepted: DataFrame, window_seconds: int = 60, target_rows: int = 100_000,
+                         hot_cards: DataFrame | None = None) -> DataFrame:
+    return with_features(velocity_by_arrival(accepted, window_seconds, target_rows, hot_cards=hot_cards))
+
+
+def hot_cards_from_keys(records: DataFrame, target_rows: int = 100_000) -> DataFrame:
+    """Chunk widths of hot cards read from the record keys, without parsing any payload."""
+    keyed = records.select(F.col("key").cast("string").alias("card_id"), F.col("timestamp").alias("broker_time"))
+    return hot_card_chunks(keyed.filter(F.col("card_id").isNotNull()), target_rows)
 
 
 def with_tiered_score(featured: DataFrame) -> DataFrame:
@@ -77,23 +84,25 @@ def alerts_of(decided: DataFrame) -> DataFrame:
     return decided.filter("is_alert").select(*ALERT_COLUMNS)
 
 
-def scored_standard(records: DataFrame, threshold: int | None = None, chunk_seconds: int = 3600) -> DataFrame:
+def scored_standard(records: DataFrame, threshold: int | None = None, target_rows: int = 100_000) -> DataFrame:
     """Every accepted record of the deployed profile, scored and decided."""
-    featured = transaction_features(ingest_standard(records), V2.window_seconds, chunk_seconds)
+    featured = transaction_features(ingest_standard(records), V2.window_seconds, target_rows,
+                                    hot_cards_from_keys(records, target_rows))
     return decide(with_tiered_score(featured), V2, threshold)
 
 
-def scored_strict(records: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
-    featured = transaction_features(ingest_strict(records), V1.window_seconds, chunk_seconds)
+def scored_strict(records: DataFrame, target_rows: int = 100_000) -> DataFrame:
+    featured = transaction_features(ingest_strict(records), V1.window_seconds, target_rows,
+                                    hot_cards_from_keys(records, target_rows))
     return decide(with_flat_score(featured), V1)
 
 
 def detect_fraud(records: DataFrame, profile: Profile = V2, threshold: int | None = None,
-                 chunk_seconds: int = 3600) -> DataFrame:
+                 target_rows: int = 100_000) -> DataFrame:
     """Zero or one alert per raw record, for the given profile."""
     if profile.name == "v1":
-        return alerts_of(scored_strict(records, chunk_seconds))
-    return alerts_of(scored_standard(records, threshold, chunk_seconds))
+        return alerts_of(scored_strict(records, target_rows))
+    return alerts_of(scored_standard(records, threshold, target_rows))
 
 
 def detector_stats(scored: DataFrame, threshold: int = 5) -> DataFrame:

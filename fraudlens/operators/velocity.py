@@ -111,31 +111,51 @@ def _scan_partitions(window_us: int, keep: list[str]):
     return scan
 
 
-def velocity_by_arrival(accepted: DataFrame, window_seconds: int = 60, chunk_seconds: int = 3600,
-                        carry_steps: int = 1) -> DataFrame:
+def hot_card_chunks(cards: DataFrame, target_rows: int = 100_000, max_cards: int = 10_000) -> DataFrame:
+    """Chunk widths for cards with more than ``target_rows`` rows: (card_id, _width_us).
+
+    A hot card's broker-time span is cut into chunks of about ``target_rows`` rows. At most
+    ``max_cards`` cards (the busiest) are listed, so the table has a fixed size bound and can
+    be broadcast; any other card is kept in one chunk.
+    """
+    stats = cards.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.unix_micros(F.max("broker_time")) - F.unix_micros(F.min("broker_time"))).alias("_span"))
+    hot = stats.filter(F.col("_n") > target_rows).orderBy(F.col("_n").desc(), "card_id").limit(max_cards)
+    width = F.greatest(F.lit(SECOND_US), (F.col("_span") * F.lit(target_rows) / F.col("_n")).cast("bigint"))
+    return hot.select("card_id", width.alias("_width_us"))
+
+
+def velocity_by_arrival(accepted: DataFrame, window_seconds: int = 60, target_rows: int = 100_000,
+                        carry_steps: int = 1, hot_cards: DataFrame | None = None) -> DataFrame:
     """Accepted rows with window count, total and mean under the arrival-order eviction rule.
 
-    Arrival order is (broker_time, partition, offset); cards match on exact text. Each card's
-    rows are cut into chunks of ``chunk_seconds`` of broker time, so a hot card spreads over
-    many tasks, and rows are shuffled once, by (card, chunk). Rows still open at a chunk's end
-    are found with a window function over that partitioning and carried into the following
-    chunks of the card until a chunk holds an event time beyond their threshold; ``carry_steps``
-    equi-join steps settle almost all of them, an exact range join the rest. The carried
-    entries of a chunk are attached to its first row, and a numpy scan per partition finishes.
+    Arrival order is (broker_time, partition, offset); cards match on exact text. A card with
+    more than ``target_rows`` rows is cut into chunks of broker time holding about that many
+    rows each, so a hot card spreads over many tasks; rows are shuffled once, by (card, chunk).
+    Rows still open at a chunk's end are found with a window function over that partitioning
+    and carried into the following chunks of the card until a chunk holds an event time beyond
+    their threshold; ``carry_steps`` equi-join steps settle almost all of them, an exact range
+    join the rest. The carried entries of a chunk are attached to its first row, and a numpy
+    scan per partition finishes. ``hot_cards`` may supply the chunk widths (see
+    ``hot_card_chunks``), for example computed from the record keys without parsing payloads.
     """
     window_us = window_seconds * SECOND_US
-    chunk_us = chunk_seconds * SECOND_US
     keep = accepted.columns
-    rows = accepted.select(
-        *keep,
-        F.unix_micros("event_time").alias("_t"),
-        F.floor(F.unix_micros("broker_time") / F.lit(chunk_us)).alias("_chunk"),
-    )
+    widths = hot_cards if hot_cards is not None else hot_card_chunks(accepted, target_rows)
+    rows = (accepted.join(F.broadcast(widths), "card_id", "left")
+            .select(*keep, F.unix_micros("event_time").alias("_t"),
+                    F.coalesce(F.floor(F.unix_micros("broker_time") / F.col("_width_us")), F.lit(-1))
+                    .cast("bigint").alias("_chunk")))
+    # only cards cut into several chunks (chunk >= 0) carry open rows from chunk to chunk, so the
+    # carry plan reads just their rows
+    hot_rows = rows.filter(F.col("_chunk") >= 0)
     chunk = Window.partitionBy("card_id", "_chunk")
-    ordered = chunk.orderBy(*ARRIVAL)
-    later = ordered.rowsBetween(1, Window.unboundedFollowing)
-    marked = (rows.withColumn("_later_max", F.max("_t").over(later))
-              .withColumn("_first", F.row_number().over(ordered) == 1)
+    # the largest later event time, as a running max in reverse arrival order (a frame ending at
+    # UNBOUNDED FOLLOWING would be recomputed for every row)
+    later = (chunk.orderBy(*[F.col(c).desc() for c in ARRIVAL])
+             .rowsBetween(Window.unboundedPreceding, -1))
+    marked = (hot_rows.withColumn("_later_max", F.max("_t").over(later))
               .withColumn("_m", F.max("_t").over(chunk)))
     probe_key = ["topic", "partition", "offset"]
     open_rows = (marked.filter(F.col("_later_max").isNull() | (F.col("_later_max") <= F.col("_t") + window_us))
@@ -169,7 +189,8 @@ def velocity_by_arrival(accepted: DataFrame, window_seconds: int = 60, chunk_sec
     carried = (carried.groupBy("card_id", "_chunk")
                .agg(F.collect_list("_e").alias("_carry_e"), F.collect_list("amount").alias("_carry_a"))
                .withColumn("_first", F.lit(True)))
-    combined = (marked.join(carried, ["card_id", "_chunk", "_first"], "left")
+    first = rows.withColumn("_first", F.row_number().over(chunk.orderBy(*ARRIVAL)) == 1)
+    combined = (first.join(carried, ["card_id", "_chunk", "_first"], "left")
                 .select(*keep, "_t", "_chunk", "_carry_e", "_carry_a")
                 .sortWithinPartitions("card_id", "_chunk", *ARRIVAL))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in accepted.schema.fields)

@@ -111,6 +111,6 @@ def tenths_text(x: Column) -> Column:
 
 
 def round_half_up_decimal(x: Column, precision: int, scale: int) -> Column:
-    """Decimal of the given precision, rounded half away from zero."""
-    return F.round(x.cast(f"decimal({min(precision + 4, 38)},{scale + 4})"), scale).cast(
-        f"decimal({precision},{scale})")
+    """Decimal of the given precision, rounded half away from zero in one step (no double rounding)."""
+    wide = x.cast(f"decimal({min(precision + 18, 38)},18)")
+    return F.round(wide, scale).cast(f"decimal({precision},{scale})")

@@ -171,11 +171,11 @@ def isolation_forest_scores(scaled: DataFrame, nodes: DataFrame, sample_size: in
 
 
 def save_forest(nodes: DataFrame, stats: DataFrame, sample_size: int, offset: float, path: str) -> None:
-    """Saves the forest as Parquet tables: nodes, scaler statistics and parameters."""
-    nodes.write.mode("overwrite").parquet(f"{path}/nodes")
-    stats.write.mode("overwrite").parquet(f"{path}/scaler")
+    """Saves the forest as new Parquet tables under ``path``: nodes, scaler statistics, parameters."""
+    nodes.write.parquet(f"{path}/nodes")
+    stats.write.parquet(f"{path}/scaler")
     stats.sparkSession.createDataFrame([(sample_size, offset)], "sample_size int, offset double") \
-        .write.mode("overwrite").parquet(f"{path}/params")
+        .write.parquet(f"{path}/params")
 
 
 def load_forest(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, int, float]:

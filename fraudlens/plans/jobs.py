@@ -41,6 +41,14 @@ def _stored(spark: SparkSession, tables_dir: str, store_dir: str, name: str, bat
     return base.unionByName(written.filter(F.col("batch_id") != batch_id).drop("batch_id"))
 
 
+def _batch_rows(spark: SparkSession, store_dir: str, name: str, batch_id: str) -> int:
+    try:
+        written = spark.read.schema(SCHEMAS[name] + ", batch_id string").parquet(f"{store_dir}/{name}")
+    except Exception:
+        return 0
+    return written.filter(F.col("batch_id") == batch_id).count()
+
+
 def detect_and_store(spark: SparkSession, tables_dir: str, store_dir: str, batch_id: str,
                      records: DataFrame | None = None, alert_topic_dir: str | None = None) -> dict[str, int]:
     """Ingest, detect with the deployed profile and merge into the stores; returns row counts."""
@@ -74,8 +82,7 @@ def detect_and_store(spark: SparkSession, tables_dir: str, store_dir: str, batch
             messages = topic.alert_messages(alert_rows, "v2").withColumn("batch_id", F.lit(batch_id))
             (messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(alert_topic_dir))
-        counts = {name: spark.read.parquet(f"{store_dir}/{name}").filter(F.col("batch_id") == batch_id).count()
-                  for name in BATCH_TABLES}
+        counts = {name: _batch_rows(spark, store_dir, name, batch_id) for name in BATCH_TABLES}
         counts["rejected"] = ig.rejected_count(records).first()["rejected"]
         return counts
     finally:
@@ -88,38 +95,39 @@ def detect_and_store(spark: SparkSession, tables_dir: str, store_dir: str, batch
 
 def ingest_job(spark: SparkSession, records: DataFrame, accepted_dir: str, dead_letter_dir: str | None = None,
                strict: bool = False) -> dict[str, int]:
-    """Writes accepted rows as a table; the strict profile also writes dead letters as JSON text."""
+    """Writes accepted rows as a new table; the strict profile also writes dead letters as JSON text.
+    The output folders must not exist yet."""
     prepare_session(spark)
     if strict:
         accepted, letters = ig.ingest_strict_split(records)
-        accepted.write.mode("overwrite").parquet(accepted_dir)
+        accepted.write.parquet(accepted_dir)
         if dead_letter_dir:
-            letters.select(F.to_json(F.struct(*letters.columns)).alias("value")).write.mode("overwrite") \
-                .text(dead_letter_dir)
+            letters.select(F.to_json(F.struct(*letters.columns)).alias("value")).write.text(dead_letter_dir)
         return {"accepted": spark.read.parquet(accepted_dir).count(),
                 "dead_letters": spark.read.text(dead_letter_dir).count() if dead_letter_dir else 0}
-    ig.ingest_standard(records).write.mode("overwrite").parquet(accepted_dir)
+    ig.ingest_standard(records).write.parquet(accepted_dir)
     return {"accepted": spark.read.parquet(accepted_dir).count(),
             "rejected": ig.rejected_count(records).first()["rejected"]}
 
 
 def case_workflow(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Replays the command log: snapshot of cases, appended comments and audit rows."""
+    """Replays the command log into new folders under ``out_dir``: the case snapshot, the
+    comments to append and the audit rows to append."""
     prepare_session(spark)
     cases = read_table(spark, tables_dir, "fraud_cases")
     commands = read_table(spark, tables_dir, "case_commands")
     analysts = read_table(spark, tables_dir, "analysts")
     applied = cs.applied_commands(cases, commands)
-    cs.merge_commands(cases, applied).write.mode("overwrite").parquet(f"{out_dir}/fraud_cases")
+    cs.merge_commands(cases, applied).write.parquet(f"{out_dir}/fraud_cases")
     comments = cs.add_case_comments(cases, commands, analysts)
     comments.select(st.stable_id(F.lit("note"), F.col("seq")).alias("id"), "case_id", "user_id", "content",
                     "is_internal", F.lit(None).cast("string").alias("attachments"), "created_at",
                     F.col("created_at").alias("updated_at")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/case_notes_appended")
+        .write.parquet(f"{out_dir}/case_notes_appended")
     trail = cs.case_activity_log(cases, commands, analysts)
     trail.select(st.stable_id(F.lit("trail"), F.col("seq"), F.col("action")).alias("id"), "case_id", "user_id",
                  "action", "old_value", "new_value", F.lit(None).cast("string").alias("metadata"), "created_at") \
-        .write.mode("overwrite").parquet(f"{out_dir}/case_trail_appended")
+        .write.parquet(f"{out_dir}/case_trail_appended")
 
 
 def daily_rollup_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

@@ -32,6 +32,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     projections so that the JSON document is parsed once and each field is extracted once.
     """
     text = F.col("value").cast("string")
+    records = spread(records)
     stage1 = records.select(
         *[F.col(c) for c in POSITION],
         F.col("timestamp").alias("broker_time"),
@@ -77,6 +78,20 @@ def decode_records(records: DataFrame) -> DataFrame:
     return evaluate_once(decoded)
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Round-robin the records over the cluster's cores when the scan yields fewer partitions.
+
+    Decoding JSON is CPU-bound; a topic stored in a few large row groups would otherwise be
+    decoded by a few tasks. Streaming inputs and well-split scans pass through unchanged.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def evaluate_once(df: DataFrame) -> DataFrame:
     """Compute each column once per row.
 

@@ -27,10 +27,19 @@ def _split_topic(tables_dir, out_dir, parts):
     for i in range(parts):
         path = os.path.join(out_dir, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * size, size), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         paths.append(path)
     return paths
 
 
+def _arrive(src, dst, order):
+    """Copies a topic file into the watched folder; the file source reads files in modification-time
+    order, so each file is stamped after the previous one."""
+    shutil.copy(src, dst)
+    stamp = 1_800_000_000 + order
+    os.utime(dst, (stamp, stamp))
+
+
 def test_velocity_stream_equals_batch_across_restart(spark, sf0001, scratch_dir):
     source = os.path.join(scratch_dir, "topic")
     staged = os.path.join(scratch_dir, "staged")
@@ -38,13 +47,13 @@ def test_velocity_stream_equals_batch_across_restart(spark, sf0001, scratch_dir)
     os.makedirs(source)
     files = sorted(os.listdir(staged))
     sink, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    for f in files[:3]:
-        shutil.copy(os.path.join(staged, f), os.path.join(source, f))
+    for i, f in enumerate(files[:3]):
+        _arrive(os.path.join(staged, f), os.path.join(source, f), i)
     sj.start_velocity_state(read_record_stream(spark, source, max_files_per_trigger=1), sink, checkpoint,
                             available_now=True).awaitTermination()
     first = spark.read.parquet(sink).count()
-    for f in files[3:]:
-        shutil.copy(os.path.join(staged, f), os.path.join(source, f))
+    for i, f in enumerate(files[3:], start=3):
+        _arrive(os.path.join(staged, f), os.path.join(source, f), i)
     sj.start_velocity_state(read_record_stream(spark, source, max_files_per_trigger=2), sink, checkpoint,
                             available_now=True).awaitTermination()
     got = spark.read.parquet(sink)

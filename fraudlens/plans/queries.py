@@ -355,6 +355,14 @@ def case_stats(spark, tables_dir):
     return rp.case_stats(_t(spark, tables_dir).fraud_cases)
 
 
+def alert_status_breakdown(spark, tables_dir):
+    return rp.alert_status_breakdown(_t(spark, tables_dir).alert_log)
+
+
+def case_sla_by_priority(spark, tables_dir):
+    return rp.case_sla_by_priority(_t(spark, tables_dir).fraud_cases)
+
+
 def rule_performance(spark, tables_dir):
     return rp.rule_performance(_t(spark, tables_dir).rule_book)
 

@@ -163,23 +163,46 @@ def add_case_comments(cases: DataFrame, commands: DataFrame, analysts: DataFrame
         F.coalesce("is_internal", F.lit(True)).alias("is_internal"), F.col("at").alias("created_at"))
 
 
-def case_activity_log(cases: DataFrame, commands: DataFrame, analysts: DataFrame) -> DataFrame:
-    """Audit rows of the replay: created, status_changed, assigned, resolved, commented."""
+def last_write_before(df: DataFrame, columns: list[str], key: str = "case_id", order: str = "seq",
+                      block: int = 1_000_000) -> DataFrame:
+    """Adds ``_prev_<c>``: the last non-null ``c`` of the same key at a lower ``order``.
+
+    A segmented scan: the order is cut into blocks of ``block`` values, the scan runs inside
+    each (key, block) and the last value of earlier blocks is carried in from a small per-block
+    summary, so a busy key is spread over as many tasks as it has blocks.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    inside = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    for c in columns:
+        blocked = blocked.withColumn(f"_in_{c}", F.last(c, ignorenulls=True).over(inside))
+    summary = blocked.groupBy(key, "_blk").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order)))
+                                                 .alias(f"_last_{c}") for c in columns])
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(key, "_blk", *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}")
+                                          for c in columns])
+    out = blocked.join(carry, [key, "_blk"], "left")
+    for c in columns:
+        out = out.withColumn(f"_prev_{c}", F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")))
+    return out.drop("_blk", *[f"_in_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
+
+
+def case_activity_log(cases: DataFrame, commands: DataFrame, analysts: DataFrame,
+                      block: int = 1_000_000) -> DataFrame:
+    """Audit rows of the replay: created, status_changed, assigned, resolved, commented.
+
+    The status and assignee before each command come from ``last_write_before``."""
     applied = applied_commands(cases, commands)
     writes = _writes(F.col("kind"))
     stored = cases.select(F.col("id").alias("case_id"), F.col("status").alias("_stored_status"),
                           F.col("assigned_to").alias("_stored_assignee"))
-    before = Window.partitionBy("case_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     state = (applied.join(stored, "case_id", "left")
-             .withColumn("_status_w", F.when(writes["status"][0], writes["status"][1]))
-             .withColumn("_assignee_w", F.when(writes["assigned_to"][0], writes["assigned_to"][1]))
-             .withColumn("_status_written", writes["status"][0])
-             .withColumn("_assignee_written", writes["assigned_to"][0]))
-    prev_status = F.coalesce(F.last(F.when(F.col("_status_written"), F.struct(F.col("_status_w").alias("v"))),
-                                    ignorenulls=True).over(before)["v"], F.col("_stored_status"))
-    prev_written = F.last(F.when(F.col("_assignee_written"), F.struct(F.col("_assignee_w").alias("v"))),
-                          ignorenulls=True).over(before)
-    prev_assignee = F.when(prev_written.isNotNull(), prev_written["v"]).otherwise(F.col("_stored_assignee"))
+             .withColumn("_status_w", F.when(writes["status"][0], F.struct(writes["status"][1].alias("v"))))
+             .withColumn("_assignee_w", F.when(writes["assigned_to"][0],
+                                               F.struct(writes["assigned_to"][1].alias("v")))))
+    state = last_write_before(state, ["_status_w", "_assignee_w"], block=block)
+    prev_status = F.coalesce(F.col("_prev__status_w")["v"], F.col("_stored_status"))
+    prev_assignee = F.when(F.col("_prev__assignee_w").isNotNull(), F.col("_prev__assignee_w")["v"]) \
+        .otherwise(F.col("_stored_assignee"))
     state = state.withColumn("_old_status", prev_status).withColumn("_old_assignee", prev_assignee)
     admin = system_admin(analysts)
     kind = F.col("kind")

@@ -104,3 +104,13 @@ def test_case_numbers_continue_the_sequence(spark, sf001):
         assert row.case_number.split("-")[1] == row.created_at.strftime("%Y%m%d")
     big = cs.case_numbers(new, cases, start=123456).toPandas()
     assert all(len(n.rsplit("-", 1)[1]) == 6 for n in big["case_number"])
+
+
+def test_activity_log_is_the_same_for_any_block(spark, sf001):
+    cases = read_table(spark, sf001, "fraud_cases")
+    commands = read_table(spark, sf001, "case_commands")
+    analysts = read_table(spark, sf001, "analysts")
+    whole = cs.case_activity_log(cases, commands, analysts)
+    small = cs.case_activity_log(cases, commands, analysts, block=7)
+    assert whole.count() == small.count()
+    assert whole.exceptAll(small).count() == 0

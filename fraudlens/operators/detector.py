@@ -6,6 +6,8 @@ codegen with no Python in the plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,25 +86,34 @@ def alerts_of(decided: DataFrame) -> DataFrame:
     return decided.filter("is_alert").select(*ALERT_COLUMNS)
 
 
-def scored_standard(records: DataFrame, threshold: int | None = None, target_rows: int = 100_000) -> DataFrame:
-    """Every accepted record of the deployed profile, scored and decided."""
-    featured = transaction_features(ingest_standard(records), V2.window_seconds, target_rows,
+def _keep(df: DataFrame) -> DataFrame:
+    return df
+
+
+def scored_standard(records: DataFrame, threshold: int | None = None, target_rows: int = 100_000,
+                    prepare: Callable[[DataFrame], DataFrame] = _keep) -> DataFrame:
+    """Every accepted record of the deployed profile, scored and decided.
+
+    ``prepare`` receives the accepted rows before the window, for example to materialize them.
+    """
+    featured = transaction_features(prepare(ingest_standard(records)), V2.window_seconds, target_rows,
                                     hot_cards_from_keys(records, target_rows))
     return decide(with_tiered_score(featured), V2, threshold)
 
 
-def scored_strict(records: DataFrame, target_rows: int = 100_000) -> DataFrame:
-    featured = transaction_features(ingest_strict(records), V1.window_seconds, target_rows,
+def scored_strict(records: DataFrame, target_rows: int = 100_000,
+                  prepare: Callable[[DataFrame], DataFrame] = _keep) -> DataFrame:
+    featured = transaction_features(prepare(ingest_strict(records)), V1.window_seconds, target_rows,
                                     hot_cards_from_keys(records, target_rows))
     return decide(with_flat_score(featured), V1)
 
 
 def detect_fraud(records: DataFrame, profile: Profile = V2, threshold: int | None = None,
-                 target_rows: int = 100_000) -> DataFrame:
+                 target_rows: int = 100_000, prepare: Callable[[DataFrame], DataFrame] = _keep) -> DataFrame:
     """Zero or one alert per raw record, for the given profile."""
     if profile.name == "v1":
-        return alerts_of(scored_strict(records, target_rows))
-    return alerts_of(scored_standard(records, threshold, target_rows))
+        return alerts_of(scored_strict(records, target_rows, prepare))
+    return alerts_of(scored_standard(records, threshold, target_rows, prepare))
 
 
 def detector_stats(scored: DataFrame, threshold: int = 5) -> DataFrame:

@@ -19,7 +19,7 @@ from fraudlens.operators import rules as rl
 from fraudlens.operators import stores as st
 from fraudlens.operators import velocity as vl
 from fraudlens.profiles import V1, V2
-from fraudlens.session import new_checkpoint_location, prepare_session
+from fraudlens.session import materialize, new_checkpoint_location, prepare_session
 from fraudlens.sources import topic
 from fraudlens.sources.tables import Tables
 
@@ -72,11 +72,16 @@ def publish_alert_messages(spark, tables_dir):
 # ---- velocity, features, scores, detector -------------------------------------------------
 
 def _accepted(spark, tables_dir) -> DataFrame:
-    return ig.ingest_standard(_t(spark, tables_dir).txn_messages)
+    """Accepted rows under the deployed rules, decoded once and materialized for reuse."""
+    return materialize(ig.ingest_standard(_t(spark, tables_dir).txn_messages))
+
+
+def _hot(spark, tables_dir) -> DataFrame:
+    return dt.hot_cards_from_keys(_t(spark, tables_dir).txn_messages)
 
 
 def velocity_by_arrival(spark, tables_dir):
-    return vl.velocity_by_arrival(_accepted(spark, tables_dir)).select(
+    return vl.velocity_by_arrival(_accepted(spark, tables_dir), hot_cards=_hot(spark, tables_dir)).select(
         *POSITION, "card_id", "velocity_count", "window_total", "window_mean")
 
 
@@ -86,37 +91,38 @@ def velocity_count_event_time(spark, tables_dir):
 
 
 def transaction_features(spark, tables_dir):
-    return dt.transaction_features(_accepted(spark, tables_dir)).select(
+    return dt.transaction_features(_accepted(spark, tables_dir), hot_cards=_hot(spark, tables_dir)).select(
         *POSITION, *dt.FEATURE_COLUMNS[:5], "velocity_count", "amount_deviation", "location_risk", "features")
 
 
 def tiered_scores(spark, tables_dir):
-    featured = dt.transaction_features(_accepted(spark, tables_dir))
+    featured = dt.transaction_features(_accepted(spark, tables_dir), hot_cards=_hot(spark, tables_dir))
     return dt.with_tiered_score(featured).select(*POSITION, "raw_points", "raw_score")
 
 
 def flat_scores(spark, tables_dir):
-    featured = dt.transaction_features(ig.ingest_strict(_t(spark, tables_dir).txn_messages))
+    featured = dt.transaction_features(materialize(ig.ingest_strict(_t(spark, tables_dir).txn_messages)),
+                                       hot_cards=_hot(spark, tables_dir))
     return dt.with_flat_score(featured).select(*POSITION, "velocity_count", "raw_points", "raw_score")
 
 
 def detect_fraud_v2(spark, tables_dir):
-    return dt.detect_fraud(_t(spark, tables_dir).txn_messages, V2)
+    return dt.detect_fraud(_t(spark, tables_dir).txn_messages, V2, prepare=materialize)
 
 
 def detect_fraud_v1(spark, tables_dir):
-    return dt.detect_fraud(_t(spark, tables_dir).txn_messages, V1)
+    return dt.detect_fraud(_t(spark, tables_dir).txn_messages, V1, prepare=materialize)
 
 
 def detector_stats(spark, tables_dir):
-    return dt.detector_stats(dt.scored_standard(_t(spark, tables_dir).txn_messages))
+    return dt.detector_stats(dt.scored_standard(_t(spark, tables_dir).txn_messages, prepare=materialize))
 
 
 def detector_run_metrics(spark, tables_dir):
     """Run health over the whole topic as one run: rate per second of broker-time uptime,
     alert rate, mean event-to-broker delay of the last 1,000 accepted records, violations, rejects."""
     records = _t(spark, tables_dir).txn_messages
-    scored = dt.scored_standard(records)
+    scored = dt.scored_standard(records, prepare=materialize)
     span = scored.agg(
         F.count(F.lit(1)).alias("transactions"), F.count_if("is_alert").alias("alerts"),
         F.count_if("velocity_triggered").alias("velocity_violations"),
@@ -145,11 +151,11 @@ def register_new_cards(spark, tables_dir):
 
 def store_new_transactions(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return st.store_new_transactions(dt.scored_standard(t.txn_messages), t.card_ledger)
+    return st.store_new_transactions(dt.scored_standard(t.txn_messages, prepare=materialize), t.card_ledger)
 
 
 def append_alerts(spark, tables_dir):
-    scored = dt.scored_standard(_t(spark, tables_dir).txn_messages)
+    scored = dt.scored_standard(_t(spark, tables_dir).txn_messages, prepare=materialize)
     return st.append_alerts(scored.filter("is_alert"))
 
 
@@ -197,7 +203,7 @@ def daily_rollup(spark, tables_dir):
 
 
 def detect_and_store_batch(spark, tables_dir):
-    return dt.detect_fraud(_t(spark, tables_dir).txn_messages, V2)
+    return dt.detect_fraud(_t(spark, tables_dir).txn_messages, V2, prepare=materialize)
 
 
 # ---- cases ----------------------------------------------------------------------------------
@@ -423,7 +429,8 @@ def rule_outcomes(spark, tables_dir):
 # ---- models ---------------------------------------------------------------------------------
 
 def _training_features(spark, tables_dir) -> DataFrame:
-    return dt.transaction_features(_accepted(spark, tables_dir)).select(*POSITION, "features")
+    featured = dt.transaction_features(_accepted(spark, tables_dir), hot_cards=_hot(spark, tables_dir))
+    return materialize(featured.select(*POSITION, "features"))
 
 
 def standardize_features(spark, tables_dir):
@@ -454,7 +461,7 @@ def classifier_scores(spark, tables_dir):
     from pyspark.ml.functions import array_to_vector
 
     t = _t(spark, tables_dir)
-    featured = dt.transaction_features(ig.ingest_standard(t.txn_messages))
+    featured = materialize(dt.transaction_features(_accepted(spark, tables_dir), hot_cards=_hot(spark, tables_dir)))
     alerted = t.alert_log.select("transaction_id").distinct().withColumn("label", F.lit(1.0))
     labelled = (featured.join(alerted, "transaction_id", "left")
                 .withColumn("label", F.coalesce("label", F.lit(0.0)))

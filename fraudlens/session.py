@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,3 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_checkpoint_location(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and returns a frame reading it back.
+
+    Used where several branches of one plan would otherwise recompute an expensive input (the
+    JSON decode of the topic); the written copy also survives the loss of executors.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)

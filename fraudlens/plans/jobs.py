@@ -30,9 +30,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _stored(spark: SparkSession, tables_dir: str, store_dir: str, name: str, batch_id: str) -> DataFrame:
-    """Base table plus rows written by batches other than ``batch_id``."""
-    base = read_table(spark, tables_dir, name)
+def _stored(spark: SparkSession, tables_dir: str | None, store_dir: str, name: str, batch_id: str) -> DataFrame:
+    """Base table (when ``tables_dir`` is given) plus rows written by batches other than ``batch_id``."""
+    base = (read_table(spark, tables_dir, name) if tables_dir
+            else spark.createDataFrame([], SCHEMAS[name]))
     path = f"{store_dir}/{name}"
     try:
         written = spark.read.schema(SCHEMAS[name] + ", batch_id string").parquet(path)
@@ -56,13 +57,29 @@ def detect_and_store(spark: SparkSession, tables_dir: str, store_dir: str, batch
     records = records if records is not None else read_table(spark, tables_dir, "txn_messages")
     scored = dt.scored_standard(records).persist()
     try:
-        holders = _stored(spark, tables_dir, store_dir, "card_holders", batch_id)
-        ledger = _stored(spark, tables_dir, store_dir, "card_ledger", batch_id)
-        cases = _stored(spark, tables_dir, store_dir, "fraud_cases", batch_id)
-        new_cards = st.card_holder_rows(st.register_new_cards(scored, holders))
-        new_txns = st.ledger_rows(st.store_new_transactions(scored, ledger))
-        appended = st.append_alerts(scored.filter("is_alert")).persist()
-        alert_rows = st.alert_log_rows(appended)
+        counts = store_scored(spark, scored, tables_dir, store_dir, batch_id, alert_topic_dir)
+        counts["rejected"] = ig.rejected_count(records).first()["rejected"]
+        return counts
+    finally:
+        scored.unpersist()
+
+
+def store_scored(spark: SparkSession, scored: DataFrame, tables_dir: str | None, store_dir: str, batch_id: str,
+                 alert_topic_dir: str | None = None) -> dict[str, int]:
+    """Merges scored rows (accepted rows with ``is_alert`` and the final score) into the stores.
+
+    New cards, first-seen transactions, every alert and a numbered case per new HIGH or
+    CRITICAL alert are written to the partition ``batch_id`` of each table under
+    ``store_dir``; inserts anti-join against the base tables in ``tables_dir`` (when given) and
+    against other batches, so rewriting the same batch replaces its rows.
+    """
+    holders = _stored(spark, tables_dir, store_dir, "card_holders", batch_id)
+    ledger = _stored(spark, tables_dir, store_dir, "card_ledger", batch_id)
+    cases = _stored(spark, tables_dir, store_dir, "fraud_cases", batch_id)
+    new_cards = st.card_holder_rows(st.register_new_cards(scored, holders))
+    new_txns = st.ledger_rows(st.store_new_transactions(scored, ledger))
+    alert_rows = st.alert_log_rows(st.append_alerts(scored.filter("is_alert"))).persist()
+    try:
         auto = cs.open_auto_cases(alert_rows, cases)
         numbers = cs.case_numbers(auto, cases)
         new_cases = auto.join(numbers, "alert_id").select(
@@ -79,18 +96,10 @@ def detect_and_store(spark: SparkSession, tables_dir: str, store_dir: str, batch
         _write_batch(alert_rows, f"{store_dir}/alert_log", batch_id)
         _write_batch(new_cases, f"{store_dir}/fraud_cases", batch_id)
         if alert_topic_dir:
-            messages = topic.alert_messages(alert_rows, "v2").withColumn("batch_id", F.lit(batch_id))
-            (messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(alert_topic_dir))
-        counts = {name: _batch_rows(spark, store_dir, name, batch_id) for name in BATCH_TABLES}
-        counts["rejected"] = ig.rejected_count(records).first()["rejected"]
-        return counts
+            _write_batch(topic.alert_messages(alert_rows, "v2"), alert_topic_dir, batch_id)
+        return {name: _batch_rows(spark, store_dir, name, batch_id) for name in BATCH_TABLES}
     finally:
-        scored.unpersist()
-        try:
-            appended.unpersist()
-        except NameError:
-            pass
+        alert_rows.unpersist()
 
 
 def ingest_job(spark: SparkSession, records: DataFrame, accepted_dir: str, dead_letter_dir: str | None = None,

@@ -18,7 +18,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fraudlens.operators import detector as dt
 from fraudlens.operators import ingest as ig
-from fraudlens.operators import stores as st
 from fraudlens.profiles import V2
 from fraudlens.session import new_checkpoint_location, prepare_session
 from fraudlens.sources import topic
@@ -77,27 +76,22 @@ def start_velocity_state(records: DataFrame, sink: str, checkpoint: str, window_
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
-def detection_batch_writer(store_dir: str, alert_topic_dir: str | None = None, threshold: int = 5):
+def detection_batch_writer(store_dir: str, alert_topic_dir: str | None = None, threshold: int = 5,
+                           tables_dir: str | None = None):
     """``foreachBatch`` function: scores a micro-batch of windowed rows and writes every store.
 
-    Each write overwrites the partition ``batch_id=<epoch>``, so a replayed epoch after a
-    restart replaces its own rows instead of adding them twice.
+    Alerts go to ``alerts_out``; cards, transactions, stored alerts and numbered cases are
+    merged as the batch job does (``store_scored``). Each write overwrites the partition
+    ``batch_id=<epoch>``, so a replayed epoch after a restart replaces its own rows.
     """
+    from fraudlens.plans.jobs import store_scored
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"{epoch_id:012d}"
         decided = dt.decide(dt.with_tiered_score(dt.with_features(batch)), V2, threshold).persist()
         try:
-            alerts = dt.alerts_of(decided)
-            _write(alerts, f"{store_dir}/alerts_out", batch_id)
-            _write(st.register_new_cards(decided, _read(batch, f"{store_dir}/new_cards", batch_id, "card_id")),
-                   f"{store_dir}/new_cards", batch_id)
-            seen = _read(batch, f"{store_dir}/new_transactions", batch_id, "transaction_id")
-            _write(st.store_new_transactions(decided, seen), f"{store_dir}/new_transactions", batch_id)
-            stored_alerts = st.alert_log_rows(st.append_alerts(decided.filter("is_alert")))
-            _write(stored_alerts, f"{store_dir}/alert_log", batch_id)
-            if alert_topic_dir:
-                _write(topic.alert_messages(stored_alerts, "v2"), alert_topic_dir, batch_id)
+            _write(dt.alerts_of(decided), f"{store_dir}/alerts_out", batch_id)
+            store_scored(batch.sparkSession, decided, tables_dir, store_dir, batch_id, alert_topic_dir)
         finally:
             decided.unpersist()
 
@@ -109,19 +103,12 @@ def _write(df: DataFrame, path: str, batch_id: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _read(batch: DataFrame, path: str, batch_id: str, key: str) -> DataFrame:
-    """Keys written by earlier batches (an empty frame before the first write)."""
-    spark = batch.sparkSession
-    try:
-        return spark.read.parquet(path).filter(F.col("batch_id") != batch_id).select(key)
-    except Exception:
-        return spark.createDataFrame([], f"{key} string")
-
-
 def start_fraud_detection(records: DataFrame, store_dir: str, checkpoint: str, alert_topic_dir: str | None = None,
-                          available_now: bool = False):
+                          available_now: bool = False, tables_dir: str | None = None):
+    """Deployed detector as a stream; ``tables_dir`` names the stored tables new rows are checked against."""
     windowed = windowed_stream(accepted_stream(records))
-    writer = windowed.writeStream.foreachBatch(detection_batch_writer(store_dir, alert_topic_dir)) \
+    writer = windowed.writeStream.foreachBatch(
+        detection_batch_writer(store_dir, alert_topic_dir, tables_dir=tables_dir)) \
         .option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
@@ -154,7 +141,7 @@ def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_fraud_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = new_checkpoint_location(spark, "stream-detect")
     start_fraud_detection(_replay(spark, tables_dir), f"{base}/stores", f"{base}/checkpoint",
-                          f"{base}/alert_topic", available_now=True).awaitTermination()
+                          f"{base}/alert_topic", available_now=True, tables_dir=tables_dir).awaitTermination()
     return spark.read.parquet(f"{base}/stores/alerts_out").drop("batch_id")
 
 

@@ -70,14 +70,19 @@ def test_stream_detection_equals_batch(spark, sf0001, scratch_dir):
     _split_topic(sf0001, source, 4)
     stores, checkpoint = os.path.join(scratch_dir, "stores"), os.path.join(scratch_dir, "ck")
     sj.start_fraud_detection(read_record_stream(spark, source, max_files_per_trigger=1), stores, checkpoint,
-                             os.path.join(scratch_dir, "alerts_topic"), available_now=True).awaitTermination()
+                             os.path.join(scratch_dir, "alerts_topic"), available_now=True,
+                             tables_dir=sf0001).awaitTermination()
     got = spark.read.parquet(f"{stores}/alerts_out").drop("batch_id")
     want = dt.detect_fraud(read_table(spark, sf0001, "txn_messages"))
     cols = [c for c in want.columns if c not in ("raw_score", "fraud_score", "amount")]
     assert got.count() == want.count()
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
-    ledger = spark.read.parquet(f"{stores}/new_transactions")
+    ledger = spark.read.parquet(f"{stores}/card_ledger")
     assert ledger.count() == ledger.select("transaction_id").distinct().count()
+    assert ledger.join(read_table(spark, sf0001, "card_ledger").select("transaction_id"), "transaction_id").count() == 0
+    cases = spark.read.parquet(f"{stores}/fraud_cases")
+    assert cases.count() == cases.select("case_number").distinct().count()
+    assert cases.count() == got.filter(F.col("risk_level").isin("HIGH", "CRITICAL")).count()
     topic = spark.read.parquet(os.path.join(scratch_dir, "alerts_topic"))
     assert topic.count() == got.count()
 

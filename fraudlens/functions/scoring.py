@@ -9,16 +9,38 @@ from fraudlens.functions.parsing import tenths_text
 from fraudlens.profiles import Profile
 
 
+def _draw(seed: int, key: Column, term: str) -> Column:
+    """A uniform draw in [0, 1) hashed from (seed, key, term): the same row always gets the same draw."""
+    h = F.conv(F.substring(F.md5(F.concat_ws("|", F.lit(str(seed)), key.cast("string"), F.lit(term))), 1, 13),
+               16, 10).cast("double")
+    return h / F.lit(float(16 ** 13))
+
+
 def tiered_points(count: Column, hour: Column, weekend: Column, deviation: Column,
-                  risk: Column, amount_norm: Column) -> Column:
-    """Deployed score: base 5 plus the top matching tier of each factor, capped at 98."""
-    velocity = (F.when(count >= 10, 65).when(count >= 8, 50).when(count >= 6, 35)
-                .when(count >= 4, 20).otherwise(0))
-    night = F.when(hour.between(2, 5), 15).otherwise(0)
-    unusual = F.when(deviation > 3, 25).when(deviation > 2, 15).when(deviation > 1, 8).otherwise(0)
-    place = F.when(risk > 0.7, 30).when(risk > 0.5, 15).otherwise(0)
-    size = (F.when(amount_norm > 0.8, 20).when(amount_norm > 0.5, 10).when(amount_norm > 0.3, 5)
-            .otherwise(0))
+                  risk: Column, amount_norm: Column, jitter_key: Column | None = None,
+                  seed: int = 42) -> Column:
+    """Deployed score: base 5 plus the top matching tier of each factor, capped at 98.
+
+    Each tier is ``a + U(b)``: without ``jitter_key`` the draw is 0 (the low end, whole
+    points); with it, the draw is hashed from (seed, key, factor), so reruns agree.
+    """
+    def tier(term: str, low: int, spread: int) -> Column:
+        if jitter_key is None or spread == 0:
+            return F.lit(low)
+        return F.lit(low) + _draw(seed, jitter_key, term) * F.lit(spread)
+
+    def pick(term: str, options: list[tuple[Column, int, int]]) -> Column:
+        expr = F.lit(0)
+        for cond, low, spread in reversed(options):
+            expr = F.when(cond, tier(term, low, spread)).otherwise(expr)
+        return expr
+
+    velocity = pick("velocity", [(count >= 10, 65, 15), (count >= 8, 50, 10), (count >= 6, 35, 10),
+                                 (count >= 4, 20, 8)])
+    night = pick("night", [(hour.between(2, 5), 15, 10)])
+    unusual = pick("deviation", [(deviation > 3, 25, 15), (deviation > 2, 15, 10), (deviation > 1, 8, 0)])
+    place = pick("location", [(risk > 0.7, 30, 15), (risk > 0.5, 15, 10)])
+    size = pick("amount", [(amount_norm > 0.8, 20, 10), (amount_norm > 0.5, 10, 5), (amount_norm > 0.3, 5, 0)])
     weekend_night = F.when(weekend & hour.between(0, 4), 8).otherwise(0)
     return F.least(F.lit(5) + velocity + night + unusual + place + size + weekend_night, F.lit(98))
 

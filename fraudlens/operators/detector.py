@@ -51,10 +51,15 @@ def hot_cards_from_keys(records: DataFrame, target_rows: int = 100_000) -> DataF
     return hot_card_chunks(keyed.filter(F.col("card_id").isNotNull()), target_rows)
 
 
-def with_tiered_score(featured: DataFrame) -> DataFrame:
+def with_tiered_score(featured: DataFrame, jitter: str = "off", seed: int = 42) -> DataFrame:
+    """Adds ``raw_points`` and ``raw_score``. ``jitter="hashed"`` draws each tier's random part
+    from (seed, transaction_id, factor); the points are then fractional (double)."""
+    key = F.col("transaction_id") if jitter == "hashed" else None
     points = sc.tiered_points(F.col("velocity_count"), F.col("hour_of_day"), F.col("is_weekend"),
-                              F.col("amount_deviation"), F.col("location_risk"), F.col("amount_normalized"))
-    return featured.withColumn("raw_points", points.cast("int")).withColumn(
+                              F.col("amount_deviation"), F.col("location_risk"), F.col("amount_normalized"),
+                              key, seed)
+    points = points.cast("int") if key is None else points.cast("double")
+    return featured.withColumn("raw_points", points).withColumn(
         "raw_score", F.col("raw_points") / F.lit(100.0))
 
 

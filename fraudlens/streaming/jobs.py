@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fraudlens.operators import detector as dt
 from fraudlens.operators import ingest as ig
-from fraudlens.profiles import V2
+from fraudlens.profiles import V1, V2
 from fraudlens.session import new_checkpoint_location, prepare_session
 from fraudlens.sources import topic
 from fraudlens.sources.tables import table_path
@@ -33,13 +33,25 @@ WINDOW_OUT = ("topic string, partition int, offset bigint, broker_time timestamp
               "is_late boolean")
 
 
-def accepted_stream(records: DataFrame) -> DataFrame:
-    """Accepted transactions of a record stream under the deployed rules."""
-    return ig.ingest_standard(records)
+def accepted_stream(records: DataFrame, profile: str = "v2") -> DataFrame:
+    """Accepted transactions of a record stream under the deployed (v2) or strict (v1) rules."""
+    return ig.ingest_strict(records) if profile == "v1" else ig.ingest_standard(records)
 
 
-def windowed_stream(accepted: DataFrame, window_seconds: int = 60, idle_seconds: int | None = None) -> DataFrame:
-    """Accepted rows with the card's arrival-order window, state kept per card across batches."""
+def start_dead_letters(records: DataFrame, sink: str, checkpoint: str, available_now: bool = False):
+    """Strict-profile dead letters of a record stream, written as JSON text files (exactly once)."""
+    letters = ig.dead_letters(ig.route_errors(records))
+    text = letters.select(F.to_json(F.struct(*letters.columns)).alias("value"))
+    writer = text.writeStream.format("text").option("path", sink).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+
+
+def windowed_stream(accepted: DataFrame, window_seconds: int = 60, idle_seconds: int | None = None,
+                    lateness_seconds: int | None = None) -> DataFrame:
+    """Accepted rows with the card's arrival-order window, state kept per card across batches.
+
+    No record is dropped unless ``lateness_seconds`` bounds how far behind the card's latest
+    event time a record may be."""
     if idle_seconds is not None and idle_seconds < window_seconds:
         raise ValueError("idle eviction must wait at least the window length, or counts are lost")
     keyed = accepted.withColumn("_t", F.unix_micros("event_time")).withColumn("_b", F.unix_micros("broker_time"))
@@ -48,7 +60,8 @@ def windowed_stream(accepted: DataFrame, window_seconds: int = 60, idle_seconds:
         keyed = keyed.withWatermark("broker_time", "0 seconds")
         timeout = GroupStateTimeout.EventTimeTimeout
     update = window_state_update(window_seconds * SECOND_US, PASSTHROUGH,
-                                 idle_seconds * SECOND_US if idle_seconds is not None else None)
+                                 idle_seconds * SECOND_US if idle_seconds is not None else None,
+                                 lateness_seconds * SECOND_US if lateness_seconds is not None else None)
     return keyed.groupBy("card_id").applyInPandasWithState(update, WINDOW_OUT, STATE_SCHEMA, "append", timeout)
 
 
@@ -77,21 +90,36 @@ def start_velocity_state(records: DataFrame, sink: str, checkpoint: str, window_
 
 
 def detection_batch_writer(store_dir: str, alert_topic_dir: str | None = None, threshold: int = 5,
-                           tables_dir: str | None = None):
-    """``foreachBatch`` function: scores a micro-batch of windowed rows and writes every store.
+                           tables_dir: str | None = None, profile: str = "v2"):
+    """``foreachBatch`` function: scores a micro-batch of windowed rows and writes its outputs.
 
-    Alerts go to ``alerts_out``; cards, transactions, stored alerts and numbered cases are
-    merged as the batch job does (``store_scored``). Each write overwrites the partition
+    Alerts go to ``alerts_out``. The deployed profile also merges cards, transactions, stored
+    alerts and numbered cases as the batch job does (``store_scored``); the strict profile
+    writes no tables and publishes alerts keyed by card. Each write overwrites the partition
     ``batch_id=<epoch>``, so a replayed epoch after a restart replaces its own rows.
     """
     from fraudlens.plans.jobs import store_scored
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"{epoch_id:012d}"
-        decided = dt.decide(dt.with_tiered_score(dt.with_features(batch)), V2, threshold).persist()
+        featured = dt.with_features(batch)
+        if profile == "v1":
+            decided = dt.decide(dt.with_flat_score(featured), V1).persist()
+        else:
+            decided = dt.decide(dt.with_tiered_score(featured), V2, threshold).persist()
         try:
-            _write(dt.alerts_of(decided), f"{store_dir}/alerts_out", batch_id)
-            store_scored(batch.sparkSession, decided, tables_dir, store_dir, batch_id, alert_topic_dir)
+            alerts = dt.alerts_of(decided)
+            _write(alerts, f"{store_dir}/alerts_out", batch_id)
+            if profile == "v1":
+                if alert_topic_dir:
+                    stamped = alerts.select(
+                        "transaction_id", "card_id", "amount", F.col("event_time").alias("timestamp"), "location",
+                        "merchant_category", "fraud_score", "fraud_reason", "risk_level", "velocity_triggered",
+                        "velocity_count", F.current_timestamp().alias("detected_at"),
+                        F.lit(None).cast("decimal(10,3)").alias("latency_ms"))
+                    _write(topic.alert_messages(stamped, "v1"), alert_topic_dir, batch_id)
+            else:
+                store_scored(batch.sparkSession, decided, tables_dir, store_dir, batch_id, alert_topic_dir)
         finally:
             decided.unpersist()
 
@@ -104,11 +132,12 @@ def _write(df: DataFrame, path: str, batch_id: str) -> None:
 
 
 def start_fraud_detection(records: DataFrame, store_dir: str, checkpoint: str, alert_topic_dir: str | None = None,
-                          available_now: bool = False, tables_dir: str | None = None):
-    """Deployed detector as a stream; ``tables_dir`` names the stored tables new rows are checked against."""
-    windowed = windowed_stream(accepted_stream(records))
+                          available_now: bool = False, tables_dir: str | None = None, profile: str = "v2"):
+    """The detector as a stream; ``tables_dir`` names the stored tables new rows are checked
+    against. For the strict profile, start ``start_dead_letters`` on the same records too."""
+    windowed = windowed_stream(accepted_stream(records, profile))
     writer = windowed.writeStream.foreachBatch(
-        detection_batch_writer(store_dir, alert_topic_dir, tables_dir=tables_dir)) \
+        detection_batch_writer(store_dir, alert_topic_dir, tables_dir=tables_dir, profile=profile)) \
         .option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 

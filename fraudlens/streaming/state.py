@@ -20,8 +20,14 @@ ARRIVAL = ["broker_time", "partition", "offset"]
 STATE_SCHEMA = "thresholds array<bigint>, amounts array<double>, max_t bigint, last_seen bigint"
 
 
-def window_state_update(window_us: int, passthrough: list[str], idle_us: int | None = None):
-    """The function for ``applyInPandasWithState`` over accepted rows keyed by ``card_id``."""
+def window_state_update(window_us: int, passthrough: list[str], idle_us: int | None = None,
+                        lateness_us: int | None = None):
+    """The function for ``applyInPandasWithState`` over accepted rows keyed by ``card_id``.
+
+    With ``lateness_us``, a record whose event time is more than that behind the largest event
+    time of the card's earlier records is dropped (no output, no window entry); without it no
+    record is ever dropped.
+    """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -37,6 +43,18 @@ def window_state_update(window_us: int, passthrough: list[str], idle_us: int | N
             carry_a = np.asarray(amounts, dtype=np.float64)
         else:
             carry_e, carry_a, max_t = np.zeros(0, np.int64), np.zeros(0), None
+        if lateness_us is not None:
+            t_all = rows["_t"].to_numpy().astype(np.int64)
+            seen = np.maximum.accumulate(t_all)
+            prior = np.r_[t_all[0] if max_t is None else max_t, seen[:-1]]
+            has_prior = np.ones(len(t_all), dtype=bool)
+            if max_t is None:
+                has_prior[0] = False
+            else:
+                prior = np.maximum(prior, max_t)
+            rows = rows[~(has_prior & (t_all < prior - lateness_us))].reset_index(drop=True)
+            if rows.empty:
+                return
         t = rows["_t"].to_numpy().astype(np.int64)
         amount = rows["amount"].to_numpy().astype(np.float64)
         group = np.zeros(len(rows), dtype=np.int64)

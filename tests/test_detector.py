@@ -59,3 +59,14 @@ def test_tenths_round_from_exact_binary(spark):
     got = [r.t for r in spark.createDataFrame([(v,) for v in values], "x double")
            .select(tenths_text(F.col("x")).alias("t")).collect()]
     assert got == [f"{v:.1f}" for v in values]
+
+
+def test_hashed_jitter_is_repeatable_and_within_tiers(spark):
+    feats = _features(spark).withColumn("transaction_id", F.col("name"))
+    a = {r.name: r.raw_points for r in dt.with_tiered_score(feats, jitter="hashed").collect()}
+    b = {r.name: r.raw_points for r in dt.with_tiered_score(feats, jitter="hashed").collect()}
+    low = {r.name: r.raw_points for r in dt.with_tiered_score(feats).collect()}
+    assert a == b
+    for name in a:
+        assert low[name] <= a[name] <= 98
+    assert a["burst of 10"] <= low["burst of 10"] + 15 + 0.0001

@@ -12,6 +12,7 @@ from fraudlens.operators import ingest as ig
 from fraudlens.operators import velocity as vl
 from fraudlens.sources.tables import read_table
 from fraudlens.sources.topic import read_record_stream
+from fraudlens.profiles import V1
 from fraudlens.streaming import jobs as sj
 
 POS = ["topic", "partition", "offset"]
@@ -101,3 +102,37 @@ def test_read_message_stream_is_the_table(spark, sf0001):
     want = read_table(spark, sf0001, "txn_messages")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_strict_stream_and_dead_letters(spark, sf0001, scratch_dir):
+    source = os.path.join(scratch_dir, "topic")
+    _split_topic(sf0001, source, 3)
+    out = os.path.join(scratch_dir, "v1")
+    sj.start_fraud_detection(read_record_stream(spark, source, max_files_per_trigger=1), out,
+                             os.path.join(scratch_dir, "ck1"), os.path.join(scratch_dir, "topic_v1"),
+                             available_now=True, profile="v1").awaitTermination()
+    sj.start_dead_letters(read_record_stream(spark, source, max_files_per_trigger=1),
+                          os.path.join(scratch_dir, "dead"), os.path.join(scratch_dir, "ck2"),
+                          available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{out}/alerts_out").drop("batch_id")
+    want = dt.detect_fraud(read_table(spark, sf0001, "txn_messages"), V1)
+    assert got.count() == want.count()
+    records = read_table(spark, sf0001, "txn_messages")
+    letters = spark.read.json(os.path.join(scratch_dir, "dead"))
+    assert letters.count() + ig.ingest_strict(records).count() == records.count()
+    keys = spark.read.parquet(os.path.join(scratch_dir, "topic_v1")).filter("key IS NULL").count()
+    assert keys == 0
+
+
+def test_lateness_bound_drops_only_late_rows(spark, sf0001, scratch_dir):
+    accepted = ig.ingest_standard(read_record_stream(spark, os.path.join(sf0001, "txn_messages.parquet")))
+    windowed = sj.windowed_stream(accepted, lateness_seconds=3600)
+    sink = os.path.join(scratch_dir, "late")
+    sj.run_to_folder(windowed.select("topic", "partition", "offset", "is_late", "velocity_count"), sink,
+                     os.path.join(scratch_dir, "ck"))
+    bounded = spark.read.parquet(sink)
+    unbounded = sj.stream_late_events(spark, sf0001)
+    assert bounded.count() <= unbounded.count()
+    dropped = unbounded.join(bounded.select("topic", "partition", "offset"), ["topic", "partition", "offset"],
+                             "left_anti")
+    assert dropped.filter("NOT is_late").count() == 0

@@ -22,3 +22,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_rule_scoring_has_no_python(spark, sf001):
     plan = _plan(q.rule_large_amount(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_lookback_bounds(spark, sf001):
+    from fraudlens.operators.reports import lookback
+    from fraudlens.sources.tables import read_table
+
+    ledger = read_table(spark, sf001, "card_ledger")
+    day = lookback(ledger, "created_at", period="today").agg({"created_at": "min"}).first()[0]
+    week = lookback(ledger, "created_at", period="week").agg({"created_at": "min"}).first()[0]
+    assert day is None or (day.year, day.month, day.day) >= (2025, 3, 2)
+    assert week is None or (week.year, week.month, week.day) >= (2025, 2, 24)
+    assert lookback(ledger, "created_at", period=24).count() == ledger.filter(
+        "created_at >= timestamp'2025-03-01 18:00:00'").count()

@@ -86,10 +86,12 @@ def spread(records: DataFrame) -> DataFrame:
     """
     if records.isStreaming:
         return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
+    try:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        partitions = records.rdd.getNumPartitions()
+    except Exception:
+        return records
+    return records.repartition(cores) if partitions < cores else records
 
 
 def evaluate_once(df: DataFrame) -> DataFrame:

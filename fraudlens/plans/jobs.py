@@ -18,7 +18,7 @@ from fraudlens.operators import models as md
 from fraudlens.operators import rules as rl
 from fraudlens.operators import stores as st
 from fraudlens.profiles import V2
-from fraudlens.session import prepare_session
+from fraudlens.session import materialize, prepare_session
 from fraudlens.sources import topic
 from fraudlens.sources.tables import SCHEMAS, read_table
 
@@ -155,8 +155,10 @@ def train_and_save_forest(spark: SparkSession, tables_dir: str, path: str, trees
                           contamination: float = 0.05, seed: int = 42) -> float:
     """Trains the scaler and forest on transaction features and saves them; returns the offset."""
     prepare_session(spark)
-    accepted = ig.ingest_standard(read_table(spark, tables_dir, "txn_messages"))
-    featured = dt.transaction_features(accepted).select("topic", "partition", "offset", "features")
+    records = read_table(spark, tables_dir, "txn_messages")
+    accepted = materialize(ig.ingest_standard(records))
+    featured = materialize(dt.transaction_features(accepted, hot_cards=dt.hot_cards_from_keys(records))
+                           .select("topic", "partition", "offset", "features"))
     stats = md.scaler_stats(featured)
     scaled = md.standardize(featured, stats)
     nodes, psi = md.fit_isolation_forest(scaled, trees=trees, seed=seed)
@@ -171,8 +173,9 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, path: str | Non
     """Every accepted record scored by the saved forest and scaler; the deployed rule score
     (raw points / 100) where no model loads."""
     prepare_session(spark)
-    accepted = ig.ingest_standard(read_table(spark, tables_dir, "txn_messages"))
-    featured = dt.with_tiered_score(dt.transaction_features(accepted))
+    records = read_table(spark, tables_dir, "txn_messages")
+    accepted = materialize(ig.ingest_standard(records))
+    featured = dt.with_tiered_score(dt.transaction_features(accepted, hot_cards=dt.hot_cards_from_keys(records)))
     loaded = None
     if path:
         try:

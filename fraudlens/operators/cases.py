@@ -318,7 +318,8 @@ def case_numbers(new_cases: DataFrame, cases: DataFrame, start: int | None = Non
         Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     first = (F.lit(start).alias("start") if start is not None else None)
     begin = cases.sparkSession.range(1).select(first) if first is not None else next_case_number(cases)
-    numbered = within.join(offsets.select("_hour", "_before"), "_hour").crossJoin(begin)
+    offsets = offsets.select(F.col("_hour").alias("_h"), "_before")
+    numbered = (within.join(offsets, within["_hour"].eqNullSafe(offsets["_h"])).drop("_h").crossJoin(begin))
     number = F.col("start") + F.col("_before") + F.col("_rank") - 1
     return numbered.select("alert_id", case_number(F.col("created_at"), number).alias("case_number"))
 

@@ -114,3 +114,11 @@ def test_activity_log_is_the_same_for_any_block(spark, sf001):
     small = cs.case_activity_log(cases, commands, analysts, block=7)
     assert whole.count() == small.count()
     assert whole.exceptAll(small).count() == 0
+
+
+def test_case_numbers_keep_cases_without_time(spark, odd_dir):
+    cases = read_table(spark, odd_dir, "fraud_cases")
+    new = cs.open_auto_cases(read_table(spark, odd_dir, "alert_log"), cases)
+    numbered = cs.case_numbers(new, cases)
+    assert numbered.count() == new.count()
+    assert numbered.select("alert_id").distinct().count() == new.count()

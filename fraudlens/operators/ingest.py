@@ -22,6 +22,10 @@ PAYLOAD_KEYS = ["transaction_id", "card_id", "amount", "timestamp", "location",
 # characters str.strip() removes: Unicode white space plus the ASCII separators 0x1C-0x1F
 _STRIP_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 _UUID_HEX = r"^[0-9a-fA-F]{32}$"
+_NUMBER_ONLY = r"^[ \t\n\r]*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t\n\r]*$"
+# NaN and +-Infinity in value position (after ':', '[' or ','), as some JSON writers emit them
+_NON_FINITE_TOKEN = r"([:\[,]\s*)(?:-?Infinity|NaN)(?=\s*[,\]}])"
+_NON_FINITE_AMOUNT = r'"amount"\s*:\s*(-?Infinity|NaN)\s*[,}]'
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -39,28 +43,40 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.col("value"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("utf8_ok"),
     )
+    strict_doc = F.try_parse_json(text)
+    # JSON readers that accept NaN and Infinity as numbers: re-parse with those tokens as null
+    loose_doc = F.when(text.rlike(_NON_FINITE_TOKEN),
+                       F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1null")))
     stage2 = stage1.select(
         "*",
-        F.when(F.col("utf8_ok"), F.try_parse_json(text)).alias("_doc"),
+        F.when(F.col("utf8_ok"), F.coalesce(strict_doc, loose_doc)).alias("_doc"),
+        F.regexp_extract(text, _NON_FINITE_AMOUNT, 1).alias("_amount_token"),
+        F.regexp_extract(text, r"(\S)\s*$", 1).alias("_last"),
     )
     stage3 = stage2.select(
         "*",
-        (F.col("_doc").isNotNull() & F.schema_of_variant("_doc").startswith("OBJECT")).alias("_obj"),
+        F.schema_of_variant("_doc").alias("_kind"),
     )
-    json_ok = F.col("_doc").isNotNull() & (~F.col("_obj") | F.col("value").cast("string").rlike(r"}[ \t\n\r]*$"))
+    # the parser stops after the first JSON value; the text must end where that value ends
+    ends_right = (F.when(F.col("_kind").startswith("OBJECT"), F.col("_last") == "}")
+                  .when(F.col("_kind").startswith("ARRAY"), F.col("_last") == "]")
+                  .when(F.col("_kind") == "STRING", F.col("_last") == '"')
+                  .when(F.col("_kind").isin("BOOLEAN", "VOID"), F.col("_last").isin("e", "l"))
+                  .otherwise(F.col("value").cast("string").rlike(_NUMBER_ONLY)))
+    json_ok = F.col("_doc").isNotNull() & ends_right
     stage4 = stage3.select(
         *POSITION, "broker_time", "value", "utf8_ok",
         json_ok.alias("json_ok"),
-        (F.col("_obj") & F.col("value").cast("string").rlike(r"}[ \t\n\r]*$")).alias("is_object"),
-        "_doc",
+        (json_ok & F.col("_kind").startswith("OBJECT")).alias("is_object"),
+        "_doc", "_amount_token",
     )
     doc = F.when(F.col("is_object"), F.col("_doc"))
     stage5 = stage4.select(
-        *POSITION, "broker_time", "value", "utf8_ok", "json_ok", "is_object",
+        *POSITION, "broker_time", "value", "utf8_ok", "json_ok", "is_object", "_amount_token",
         *[field_variant(doc, name).alias(f"_v_{name}") for name in PAYLOAD_KEYS],
     )
     stage6 = stage5.select(
-        *POSITION, "broker_time", "value", "utf8_ok", "json_ok", "is_object",
+        *POSITION, "broker_time", "value", "utf8_ok", "json_ok", "is_object", "_amount_token",
         *[F.col(f"_v_{name}") for name in PAYLOAD_KEYS],
         *[F.schema_of_variant(f"_v_{name}").alias(f"_k_{name}") for name in PAYLOAD_KEYS],
     )
@@ -69,7 +85,9 @@ def decode_records(records: DataFrame) -> DataFrame:
         *POSITION, "broker_time", "value", "utf8_ok", "json_ok", "is_object",
         string_value(F.col("_v_transaction_id"), F.col("_k_transaction_id")).alias("transaction_id"),
         string_value(F.col("_v_card_id"), F.col("_k_card_id")).alias("card_id"),
-        amount_value(F.col("_v_amount"), F.col("_k_amount")).alias("amount"),
+        F.when(F.col("is_object") & (F.col("_amount_token") != ""),
+               F.col("_amount_token").cast("double"))
+        .otherwise(amount_value(F.col("_v_amount"), F.col("_k_amount"))).alias("amount"),
         instant.alias("event_time"),
         offset.alias("offset_minutes"),
         string_value(F.col("_v_location"), F.col("_k_location")).alias("location"),

@@ -82,3 +82,36 @@ def test_dead_letters_cover_every_rejected_record(spark, sf001):
     assert accepted.count() + len(keys) == records.count()
     processing = letters.filter("error_type = 'ProcessingError'").select("original_message").collect()
     assert all(len(r.original_message) <= 500 for r in processing)
+
+
+def test_json_edge_cases_match_python(spark):
+    good = ('"transaction_id": "0237181f-c786-1d93-5cc5-1ff2002c7079", "card_id": "CARD-1", "amount": 10.5, '
+            '"timestamp": "2025-03-03T00:01:22Z", "location": "x", "merchant_category": "y"')
+    # made-up payloads exercising JSON validity: non-finite numbers, trailing text, other value kinds
+    payloads = [
+        "{" + good + "}",
+        "{" + good + ', "extra": NaN}',
+        "{" + good.replace("10.5", "NaN") + "}",
+        "{" + good.replace("10.5", "-Infinity") + "}",
+        "{" + good + "} trailing",
+        "{" + good + "}\n",
+        "[1, 2] x",
+        "[1, 2]",
+        '"text"',
+        '"text" more',
+        "12",
+        "12 13",
+        "true",
+        "null",
+        "{" + good + ', "transaction_id": "dup"}',
+        "",
+        "   ",
+    ]
+    rows = [(None, bytearray(p.encode()), "t", 0, i, None, 0) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
+                                     "timestamp timestamp, timestampType int")
+    got = {r.offset: r.error_type for r in ig.route_errors(df).collect()}
+    want = {i: pm.route(p.encode()) for i, p in enumerate(payloads)}
+    assert got == want
+    amounts = {r.offset: r.amount for r in ig.parse_messages(df).collect()}
+    assert amounts[2] != amounts[2] and amounts[3] == float("-inf")

@@ -45,13 +45,13 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
     strict_doc = F.try_parse_json(text)
     # JSON readers that accept NaN and Infinity as numbers: re-parse with those tokens as null
-    loose_doc = F.when(text.rlike(_NON_FINITE_TOKEN),
-                       F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1null")))
+    non_finite = text.contains("NaN") | text.contains("Infinity")
+    loose_doc = F.when(non_finite, F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1null")))
     stage2 = stage1.select(
         "*",
         F.when(F.col("utf8_ok"), F.coalesce(strict_doc, loose_doc)).alias("_doc"),
-        F.regexp_extract(text, _NON_FINITE_AMOUNT, 1).alias("_amount_token"),
-        F.regexp_extract(text, r"(\S)\s*$", 1).alias("_last"),
+        F.when(non_finite, F.regexp_extract(text, _NON_FINITE_AMOUNT, 1)).otherwise(F.lit("")).alias("_amount_token"),
+        F.substring(F.expr("trim(BOTH ' \t\n\r' FROM CAST(value AS STRING))"), -1, 1).alias("_last"),
     )
     stage3 = stage2.select(
         "*",

@@ -74,8 +74,10 @@ def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, *, trigger_once
 
 
 def _replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored topic as a stream; its single file is spread over the cores before decoding."""
     prepare_session(spark)
-    return topic.read_record_stream(spark, table_path(tables_dir, "txn_messages"), starting="earliest")
+    records = topic.read_record_stream(spark, table_path(tables_dir, "txn_messages"), starting="earliest")
+    return records.repartition(spark.sparkContext.defaultParallelism)
 
 
 # ---- jobs that a deployment starts ----------------------------------------------------------

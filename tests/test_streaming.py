@@ -136,3 +136,11 @@ def test_lateness_bound_drops_only_late_rows(spark, sf0001, scratch_dir):
     dropped = unbounded.join(bounded.select("topic", "partition", "offset"), ["topic", "partition", "offset"],
                              "left_anti")
     assert dropped.filter("NOT is_late").count() == 0
+
+
+def test_named_stream_query_equals_batch(spark, sf0001):
+    got = sj.stream_velocity_state(spark, sf0001)
+    want = vl.velocity_by_arrival(ig.ingest_standard(read_table(spark, sf0001, "txn_messages")))
+    cols = [*POS, "card_id", "velocity_count"]
+    assert got.count() == want.count()
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0

@@ -139,10 +139,23 @@ def velocity_by_arrival(accepted: DataFrame, window_seconds: int = 60, target_ro
     join the rest. The carried entries of a chunk are attached to its first row, and a numpy
     scan per partition finishes. ``hot_cards`` may supply the chunk widths (see
     ``hot_card_chunks``), for example computed from the record keys without parsing payloads.
+    When no card is hot, rows are shuffled by card alone and scanned with no carry plan.
     """
     window_us = window_seconds * SECOND_US
     keep = accepted.columns
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in accepted.schema.fields)
     widths = hot_cards if hot_cards is not None else hot_card_chunks(accepted, target_rows)
+    # the hot-card list is capped (see hot_card_chunks), so reading it shapes the plan cheaply
+    hot = widths.select("card_id", "_width_us").collect()
+    if not hot:
+        # no card needs splitting: one shuffle by card, then the scan
+        whole = (accepted.select(*keep, F.unix_micros("event_time").alias("_t"),
+                                 F.lit(-1).cast("bigint").alias("_chunk"),
+                                 F.lit(None).cast("array<bigint>").alias("_carry_e"),
+                                 F.lit(None).cast("array<double>").alias("_carry_a"))
+                 .repartition("card_id").sortWithinPartitions("card_id", *ARRIVAL))
+        return whole.mapInPandas(_scan_partitions(window_us, keep), f"{schema}, {_WINDOW_FIELDS}")
+    widths = accepted.sparkSession.createDataFrame(hot, "card_id string, _width_us bigint")
     rows = (accepted.join(F.broadcast(widths), "card_id", "left")
             .select(*keep, F.unix_micros("event_time").alias("_t"),
                     F.coalesce(F.floor(F.unix_micros("broker_time") / F.col("_width_us")), F.lit(-1))
@@ -193,5 +206,4 @@ def velocity_by_arrival(accepted: DataFrame, window_seconds: int = 60, target_ro
     combined = (first.join(carried, ["card_id", "_chunk", "_first"], "left")
                 .select(*keep, "_t", "_chunk", "_carry_e", "_carry_a")
                 .sortWithinPartitions("card_id", "_chunk", *ARRIVAL))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in accepted.schema.fields)
     return combined.mapInPandas(_scan_partitions(window_us, keep), f"{schema}, {_WINDOW_FIELDS}")

@@ -369,6 +369,11 @@ def case_sla_by_priority(spark, tables_dir):
     return rp.case_sla_by_priority(_t(spark, tables_dir).fraud_cases)
 
 
+def category_alert_rates(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return rp.category_alert_rates(t.card_ledger, t.alert_log)
+
+
 def rule_performance(spark, tables_dir):
     return rp.rule_performance(_t(spark, tables_dir).rule_book)
 

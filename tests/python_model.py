@@ -139,3 +139,66 @@ def arrival_window(rows, window_seconds=60):
         state[card] = kept
         out[key] = (len(kept), sum(y for _, y in kept))
     return out
+
+
+MERCHANT_CODES = {"grocery": 0, "gas_station": 1, "restaurant": 2, "online": 3, "retail": 4, "travel": 5,
+                  "entertainment": 6, "healthcare": 7, "education": 8, "utilities": 9}
+
+
+def tiered_points(count, hour, weekend, deviation, risk, amount_norm):
+    p = 5
+    p += 65 if count >= 10 else 50 if count >= 8 else 35 if count >= 6 else 20 if count >= 4 else 0
+    p += 15 if 2 <= hour <= 5 else 0
+    p += 25 if deviation > 3 else 15 if deviation > 2 else 8 if deviation > 1 else 0
+    p += 30 if risk > 0.7 else 15 if risk > 0.5 else 0
+    p += 20 if amount_norm > 0.8 else 10 if amount_norm > 0.5 else 5 if amount_norm > 0.3 else 0
+    p += 8 if weekend and 0 <= hour <= 4 else 0
+    return min(p, 98)
+
+
+def detect_v2(records, threshold=5):
+    """records: (topic, partition, offset, broker_time, value) -> {position: alert tuple}."""
+    accepted = []
+    for topic, partition, offset, broker, value in records:
+        err, obj = decode(value)
+        if err:
+            continue
+        f = fields(obj)
+        if standard_failures(f):
+            continue
+        accepted.append(((broker, partition, offset), (topic, partition, offset), f))
+    accepted.sort(key=lambda r: r[0])
+    state: dict[str, list] = {}
+    alerts = {}
+    for _, pos, f in accepted:
+        t = f["event_time"]
+        kept = [(x, y) for x, y in state.get(f["card_id"], []) if x >= t - timedelta(seconds=60)]
+        kept.append((t, f["amount"]))
+        state[f["card_id"]] = kept
+        count, mean = len(kept), sum(y for _, y in kept) / len(kept)
+        clock = t + timedelta(minutes=f["offset_minutes"])
+        hour, day = clock.hour, clock.weekday()
+        weekend = day >= 5
+        deviation = 0.0 if count == 1 or mean <= 0 else min(abs(f["amount"] - mean) / mean, 5.0)
+        risk = 0.8 if any(k in f["location"].lower() for k in ("unknown", "vpn", "tor", "proxy")) else 0.2
+        norm = min(f["amount"] / 10000, 1.0)
+        raw = tiered_points(count, hour, weekend, deviation, risk, norm)
+        triggered = count > threshold
+        if not (raw >= 50 or triggered):
+            continue
+        floor = 95 if count >= 10 else 80 if count >= 8 else 65 if count >= 6 else 55
+        final = max(raw, floor) if triggered else raw
+        level = "CRITICAL" if final >= 85 else "HIGH" if final >= 70 else "MEDIUM" if final >= 55 else "LOW"
+        parts = []
+        if triggered:
+            parts.append(f"Velocity violation: {count} txns in 60s")
+        if deviation > 2:
+            parts.append(f"Unusual amount (deviation: {deviation:.1f}x)")
+        if risk > 0.5:
+            parts.append("High-risk location detected")
+        if 2 <= hour <= 5:
+            parts.append("Suspicious transaction time")
+        reason = "; ".join(parts) if parts else (
+            "ML model high confidence fraud prediction" if raw >= 80 else "Multiple risk factors detected")
+        alerts[pos] = (raw / 100, final / 100, level, reason, triggered, count)
+    return alerts

@@ -202,3 +202,39 @@ def detect_v2(records, threshold=5):
             "ML model high confidence fraud prediction" if raw >= 80 else "Multiple risk factors detected")
         alerts[pos] = (raw / 100, final / 100, level, reason, triggered, count)
     return alerts
+
+
+def detect_v1(records):
+    """Strict profile: strict validation and cleaning, flat score, gate 70, floor 85."""
+    accepted = []
+    for topic, partition, offset, broker, value in records:
+        err, obj = decode(value)
+        if err:
+            continue
+        f = fields(obj)
+        if strict_failures(f):
+            continue
+        f = dict(f, card_id=f["card_id"].strip(), amount=round(f["amount"], 2))
+        accepted.append(((broker, partition, offset), (topic, partition, offset), f))
+    accepted.sort(key=lambda r: r[0])
+    state: dict[str, list] = {}
+    alerts = {}
+    for _, pos, f in accepted:
+        t = f["event_time"]
+        kept = [(x, y) for x, y in state.get(f["card_id"], []) if x >= t - timedelta(seconds=60)]
+        kept.append((t, f["amount"]))
+        state[f["card_id"]] = kept
+        count, mean = len(kept), sum(y for _, y in kept) / len(kept)
+        hour = (t + timedelta(minutes=f["offset_minutes"])).hour
+        deviation = 0.0 if count == 1 or mean <= 0 else min(abs(f["amount"] - mean) / mean, 5.0)
+        risk = 0.8 if any(k in f["location"].lower() for k in ("unknown", "vpn", "tor", "proxy")) else 0.2
+        norm = min(f["amount"] / 10000, 1.0)
+        raw = min(10 + (30 if count > 3 else 0) + (15 if 2 <= hour <= 5 else 0) + (20 if deviation > 2 else 0)
+                  + round(risk * 20) + (10 if norm > 0.5 else 0), 100)
+        triggered = count > 5
+        if not (raw >= 70 or triggered):
+            continue
+        final = max(raw, 85) if triggered else raw
+        level = "CRITICAL" if final >= 90 else "HIGH" if final >= 75 else "MEDIUM" if final >= 50 else "LOW"
+        alerts[pos] = (f["card_id"], f["amount"], raw / 100, final / 100, level, triggered, count)
+    return alerts

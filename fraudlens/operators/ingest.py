@@ -63,7 +63,10 @@ def decode_records(records: DataFrame) -> DataFrame:
                   .when(F.col("_kind") == "STRING", F.col("_last") == '"')
                   .when(F.col("_kind").isin("BOOLEAN", "VOID"), F.col("_last").isin("e", "l"))
                   .otherwise(F.col("value").cast("string").rlike(_NUMBER_ONLY)))
-    json_ok = F.col("_doc").isNotNull() & ends_right
+    # with string literals removed, one JSON value has balanced braces and brackets ({..}} has not)
+    bare = F.regexp_replace(F.col("value").cast("string"), r'"(?:[^"\\]|\\.)*"', "")
+    balanced = ((_count(bare, "{") == _count(bare, "}")) & (_count(bare, "[") == _count(bare, "]")))
+    json_ok = F.col("_doc").isNotNull() & ends_right & balanced
     stage4 = stage3.select(
         *POSITION, "broker_time", "value", "utf8_ok",
         json_ok.alias("json_ok"),
@@ -122,6 +125,10 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def _count(text: Column, char: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
 def parse_messages(records: DataFrame) -> DataFrame:
     """One typed row per record that is valid UTF-8 and one JSON object; others are dropped."""
     return decode_records(records).filter("is_object").select(*PARSED_COLUMNS)

@@ -104,6 +104,9 @@ def test_json_edge_cases_match_python(spark):
         "true",
         "null",
         "{" + good + ', "transaction_id": "dup"}',
+        "{" + good + "}}",
+        "[1, [2]]]",
+        "{" + good.replace('"x"', '"a } b { c"') + "}",
         "",
         "   ",
     ]

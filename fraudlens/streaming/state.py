@@ -42,7 +42,7 @@ def window_state_update(window_us: int, passthrough: list[str], idle_us: int | N
             carry_e = np.asarray(thresholds, dtype=np.int64)
             carry_a = np.asarray(amounts, dtype=np.float64)
         else:
-            carry_e, carry_a, max_t = np.zeros(0, np.int64), np.zeros(0), None
+            carry_e, carry_a, max_t, last_seen = np.zeros(0, np.int64), np.zeros(0), None, None
         if lateness_us is not None:
             t_all = rows["_t"].to_numpy().astype(np.int64)
             seen = np.maximum.accumulate(t_all)
@@ -58,6 +58,11 @@ def window_state_update(window_us: int, passthrough: list[str], idle_us: int | N
         t = rows["_t"].to_numpy().astype(np.int64)
         amount = rows["amount"].to_numpy().astype(np.float64)
         group = np.zeros(len(rows), dtype=np.int64)
+        if idle_us is not None:
+            # a card idle for longer than the limit (in broker time) starts a fresh window
+            broker = rows["_b"].to_numpy().astype(np.int64)
+            previous = np.r_[broker[0] if not state.exists else last_seen, broker[:-1]]
+            group = np.cumsum(broker - previous > idle_us).astype(np.int64)
         count, total = scan_groups(group, t, amount, window_us, np.zeros(len(carry_e), np.int64), carry_e, carry_a)
         running_max = np.maximum.accumulate(t)
         before = np.r_[np.iinfo(np.int64).min if max_t is None else max_t, running_max[:-1]]
@@ -68,8 +73,9 @@ def window_state_update(window_us: int, passthrough: list[str], idle_us: int | N
         out["window_total"] = total
         out["window_mean"] = total / count
         out["is_late"] = t < before
-        keep = carry_e >= t.max()
-        still_open = open_at_end(group, t, window_us)
+        last_group = group[-1]
+        keep = (carry_e >= t.max()) & (last_group == 0)
+        still_open = open_at_end(group, t, window_us) & (group == last_group)
         new_max = int(t.max()) if max_t is None else max(int(max_t), int(t.max()))
         last = int(rows["_b"].max())
         state.update((

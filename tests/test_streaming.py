@@ -144,3 +144,42 @@ def test_named_stream_query_equals_batch(spark, sf0001):
     cols = [*POS, "card_id", "velocity_count"]
     assert got.count() == want.count()
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_idle_cards_lose_their_window(spark, scratch_dir):
+    from datetime import datetime, timedelta, timezone
+
+    base = datetime(2025, 3, 3, tzinfo=timezone.utc)
+
+    def record(offset, card, broker_s, event_s):
+        # made-up payload for a card seen again after a long pause
+        payload = ('{"transaction_id": "%032x", "card_id": "%s", "amount": 10.0, "timestamp": "%s", '
+                   '"location": "x", "merchant_category": "grocery"}'
+                   % (offset, card, (base + timedelta(seconds=event_s)).strftime("%Y-%m-%dT%H:%M:%SZ")))
+        return (bytearray(card.encode()), bytearray(payload.encode()), "t", 0, offset,
+                base + timedelta(seconds=broker_s), 0)
+
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+              "timestampType int")
+    source = os.path.join(scratch_dir, "topic")
+    os.makedirs(source)
+    first = spark.createDataFrame([record(0, "CARD-A", 0, 0), record(1, "CARD-B", 400, 400)], schema)
+    second = spark.createDataFrame([record(2, "CARD-A", 401, 30)], schema)
+    first.coalesce(1).write.parquet(os.path.join(source, "a"))
+    second.coalesce(1).write.parquet(os.path.join(source, "b"))
+    files = sorted(os.path.join(root, f) for root, _, names in os.walk(source) for f in names
+                   if f.endswith(".parquet"))
+    flat = os.path.join(scratch_dir, "flat")
+    os.makedirs(flat)
+    for i, path in enumerate(files):
+        _arrive(path, os.path.join(flat, f"part-{i}.parquet"), i)
+
+    def run(idle):
+        records = read_record_stream(spark, flat, max_files_per_trigger=1)
+        windowed = sj.windowed_stream(ig.ingest_standard(records), idle_seconds=idle)
+        sink = os.path.join(scratch_dir, f"out-{idle}")
+        sj.run_to_folder(windowed.select("offset", "velocity_count"), sink, os.path.join(scratch_dir, f"ck-{idle}"))
+        return {r.offset: r.velocity_count for r in spark.read.parquet(sink).collect()}
+
+    assert run(None)[2] == 2
+    assert run(300)[2] == 1

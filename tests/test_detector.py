@@ -70,3 +70,20 @@ def test_hashed_jitter_is_repeatable_and_within_tiers(spark):
     for name in a:
         assert low[name] <= a[name] <= 98
     assert a["burst of 10"] <= low["burst of 10"] + 15 + 0.0001
+
+
+def test_exact_rounding_matches_python_on_random_values(spark):
+    import random
+
+    from fraudlens.functions.parsing import round_half_even_exact
+
+    rng = random.Random(5)
+    # three-decimal amounts (many exact decimal ties) and arbitrary doubles
+    amounts = [rng.randint(0, 100_000_000) / 1000 for _ in range(3000)] + [rng.uniform(0, 1e6) for _ in range(1000)]
+    deviations = [rng.uniform(2, 5) for _ in range(2000)] + [rng.randint(200, 499) / 100 + 0.05 for _ in range(500)]
+    df = spark.createDataFrame([(a,) for a in amounts], "x double")
+    got = [r.y for r in df.select(round_half_even_exact(F.col("x"), 2).alias("y")).collect()]
+    assert got == [round(a, 2) for a in amounts]
+    dv = spark.createDataFrame([(d,) for d in deviations], "x double")
+    got_t = [r.t for r in dv.select(tenths_text(F.col("x")).alias("t")).collect()]
+    assert got_t == [f"{d:.1f}" for d in deviations]

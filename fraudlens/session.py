@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +36,17 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else by the SparkContext.
 
-    Falls back to the SparkContext checkpoint folder, then to a folder under the warehouse,
-    which is shared storage on a cluster.
+    A local session without either gets a temporary folder of its own. On a cluster the setting
+    is required, because executors cannot read each other's local folders.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="fraudlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -54,14 +55,13 @@ def new_checkpoint_location(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the shared checkpoint folder and returns a frame reading it back.
+def materialize(df: DataFrame, purpose: str = "staged") -> DataFrame:
+    """Writes ``df`` as Parquet to the shared checkpoint folder and returns a frame reading it back.
 
-    Used where several branches of one plan would otherwise recompute an expensive input (the
-    JSON decode of the topic); the written copy also survives the loss of executors.
+    Used where several branches of one plan would otherwise recompute an expensive input, and
+    between the rounds of iterative jobs. The copy cuts the lineage, so it outlives lost
+    executors. Select the needed columns first.
     """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = new_checkpoint_location(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.llm import simhash
+from fraudlens.llm import simhash, substrings
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles and its near-duplicate component."""
     return simhash.simhash_components(table(spark, tables_dir, "documents"), shingle_words=3, distance=2)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words, those removed as passages of earlier documents, and the digest of the rest."""
+    return substrings.remove_repeats(table(spark, tables_dir, "documents"), window=50).drop("text")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fraudlens.llm import simhash, substrings
+from fraudlens.llm import mixing, packing, sharding, simhash, substrings
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +22,22 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's words, those removed as passages of earlier documents, and the digest of the rest."""
     return substrings.remove_repeats(table(spark, tables_dir, "documents"), window=50).drop("text")
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of 40 shards whose row counts are at most one apart."""
+    shards = sharding.assign_shards(table(spark, tables_dir, "documents"), shards=40)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes of each document."""
+    mixed = mixing.mix_sources(table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequence of 2048 tokens and the offset in it of every piece of every document."""
+    ranks = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    return packing.packed_pieces(table(spark, tables_dir, "documents"), ranks)

@@ -9,7 +9,7 @@ sequences finds that one in logarithmic time. Documents are dealt at random into
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fraudlens.session import materialize
 
@@ -28,14 +29,28 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(1)
-def byte_encoding(ranks_path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of a rank file; strings of special tokens are ordinary text."""
-    with open(ranks_path, "rb") as lines:
+def byte_encoding(tokenizer_dir: str) -> Callable[[str], np.ndarray]:
+    """Encodes texts with the byte-level vocabulary; strings of special tokens are ordinary text.
+
+    The rank file serves the faster library. Runs of about a million blanks are beyond its pattern
+    matcher; such texts go through the vocabulary file, which gives the same ids.
+    """
+    with open(f"{tokenizer_dir}/byte_bpe_50k.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            slow = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+            slow.encode_special_tokens = True
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, length: int = 2048, end_token: int = END) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 2048, end_token: int = END) -> DataFrame:
     """(doc_id, doc_key, start, length, doc_tokens, ids binary): each document's tokens in pieces.
 
     A document's tokens are those of its whole text and ``end_token``. All pieces but the last have
@@ -44,12 +59,12 @@ def token_pieces(docs: DataFrame, ranks_path: str, length: int = 2048, end_token
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_encoding(ranks_path).encode_to_numpy
+        encode = byte_encoding(tokenizer_dir)
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part, rows, out = batch.slice(at, 64), [], []
                 for i, text in enumerate(part.column(2)):
-                    ids = np.append(encode(text.as_py() or "", disallowed_special=()), end_token).astype("<u4")
+                    ids = np.append(encode(text.as_py() or ""), end_token).astype("<u4")
                     for start in range(0, len(ids), length):
                         rows.append(i)
                         out.append((start, min(length, len(ids) - start), len(ids), ids[start:start + length].tobytes()))
@@ -105,8 +120,8 @@ def pack(pieces: DataFrame, length: int = 2048, group: int = GROUP) -> DataFrame
     return dealt.groupBy("packing_group").applyInPandas(fill, schema)
 
 
-def packed_pieces(docs: DataFrame, ranks_path: str, length: int = 2048) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 2048) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its token ids instead of the ids."""
-    pieces = (token_pieces(docs, ranks_path, length)
+    pieces = (token_pieces(docs, tokenizer_dir, length)
               .select("doc_id", "doc_key", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
     return pack(materialize(pieces, "pieces"), length).drop("doc_key")

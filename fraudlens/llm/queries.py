@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import mixing, packing, sharding, simhash, substrings
+from fraudlens.llm import mixing, packing, quality, sharding, simhash, substrings, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,5 +39,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequence of 2048 tokens and the offset in it of every piece of every document."""
-    ranks = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
-    return packing.packed_pieces(table(spark, tables_dir, "documents"), ranks)
+    return packing.packed_pieces(table(spark, tables_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score, learnt from toxic examples and unlabelled text."""
+    return toxicity.toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score from a factorisation machine."""
+    return quality.quality_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))

@@ -23,9 +23,8 @@ def test_same_ids_as_the_tokenizer_file():
 
     reference = Tokenizer.from_file(f"{folder()}/byte_bpe_50k.json")
     reference.encode_special_tokens = True
-    encoding = byte_encoding(f"{folder()}/byte_bpe_50k.tiktoken")
-    for text in TEXTS[1:]:
-        assert encoding.encode_ordinary(text) == reference.encode(text, add_special_tokens=False).ids
+    for text in [*TEXTS[1:], " " * 1_500_000 + "x"]:
+        assert byte_encoding(folder())(text).tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
 def test_first_fit_decreasing_equals_a_plain_search():
@@ -40,15 +39,14 @@ def test_first_fit_decreasing_equals_a_plain_search():
 
 
 def test_round_trip(spark):
-    ranks = f"{folder()}/byte_bpe_50k.tiktoken"
     texts = TEXTS + [" ".join(f"word{i}" for i in range(n)) for n in (5, 90, 700, 5000)] * 3
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, start int")
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in packed_pieces(docs, ranks).collect():
+    for r in packed_pieces(docs, folder()).collect():
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(texts):
-        ids, at = [*byte_encoding(ranks).encode_ordinary(text or ""), 1], 0
+        ids, at = [*byte_encoding(folder())(text or ""), 1], 0
         for r in sorted(pieces[i], key=lambda r: r.start):
             assert (r.start, r.doc_tokens) == (at, len(ids))
             assert r.ids_crc32 == zlib.crc32(np.array(ids[at:at + r.length], "<u4").tobytes())
@@ -60,4 +58,4 @@ def test_round_trip(spark):
             assert offset == at
             at += length
         assert at <= 2048
-    assert packed_pieces(docs.limit(0), ranks).count() == 0
+    assert packed_pieces(docs.limit(0), folder()).count() == 0

@@ -1,7 +1,8 @@
-"""Connected components of a link table, found with joins and group-wise minima only."""
+"""Connected components: of a link table with joins and group-wise minima, of rows in a task with numpy."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def settle(parent: np.ndarray) -> np.ndarray:
+    """Lets every row point at the root of its tree."""
+    while True:
+        up = parent[parent]
+        if np.array_equal(up, parent):
+            return parent
+        parent[:] = up
+
+
+def merge_linked(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merges the trees of the linked rows ``a`` and ``b``; the lowest row of a tree is its root."""
+    while len(a):
+        settle(parent)
+        ra, rb = parent[a], parent[b]
+        apart = ra != rb
+        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
+        np.minimum.at(parent, np.maximum(ra, rb), np.minimum(ra, rb))

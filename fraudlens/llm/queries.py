@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import mixing, packing, quality, sharding, simhash, substrings, toxicity
+from fraudlens.llm import mixing, multi_index, neighbours, packing, quality, sharding, simhash, substrings, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,7 +21,8 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's words, those removed as passages of earlier documents, and the digest of the rest."""
-    return substrings.remove_repeats(table(spark, tables_dir, "documents"), window=50).drop("text")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substrings.remove_repeats(docs, window=50).drop("text")
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +51,14 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality score from a factorisation machine."""
     return quality.quality_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and the component it belongs to."""
+    return multi_index.near_vectors(table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    rows = table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_vectors(rows, rows.where("vec_id % 50 = 0"), nearest=5)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.components import connected_components
+from fraudlens.llm.components import connected_components, merge_linked, settle
 from fraudlens.session import materialize
 
 BUCKET_ROWS = 16384
@@ -100,7 +100,7 @@ def near_bits(prints: np.ndarray, bucket: np.ndarray, asks: np.ndarray, distance
         against = np.repeat(word_at[of[own]], count) + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         _compare(prints, planes, filled, base, row, against, distance, parent)
         done = upto
-    return _settle(parent)
+    return settle(parent)
 
 
 def _compare(prints, planes, filled, base, row, against, distance, parent) -> None:
@@ -123,25 +123,7 @@ def _compare(prints, planes, filled, base, row, against, distance, parent) -> No
             counters = [c[alive] for c in counters]
     lanes = np.unpackbits((~beyond).view(np.uint8), bitorder="little").reshape(-1, 64)
     pair, lane = np.nonzero(lanes)
-    _join(parent, row[pair], base[against[pair]] + lane)
-
-
-def _settle(parent: np.ndarray) -> np.ndarray:
-    while True:
-        up = parent[parent]
-        if np.array_equal(up, parent):
-            return parent
-        parent[:] = up
-
-
-def _join(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merges the trees of linked rows; every row then points at the lowest row of its tree."""
-    while len(a):
-        _settle(parent)
-        ra, rb = parent[a], parent[b]
-        apart = ra != rb
-        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
-        np.minimum.at(parent, np.maximum(ra, rb), np.minimum(ra, rb))
+    merge_linked(parent, row[pair], base[against[pair]] + lane)
 
 
 def near_duplicate_links(prints: DataFrame, distance: int = 2, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -213,3 +195,14 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, distance: int =
     return (prints.join(classes, "fingerprint", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component_id")))
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
+    """``docs`` with one row, that of the smallest doc_id, for each near-duplicate component.
+
+    Rows without a doc_id stay.
+    """
+    found = simhash_components(docs, shingle_words, distance)
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
+    return (docs.join(first, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
+            .union(docs.where("doc_id is null")))

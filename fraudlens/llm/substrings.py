@@ -131,40 +131,45 @@ def _covered(words: np.ndarray, window: int, known: np.ndarray | None) -> np.nda
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """``docs`` with every word removed that lies in a window an earlier document also has.
 
-    Returns (doc_id, text, n_words, n_removed, kept_sha256) for every row: the remaining text, its
-    original spacing kept; the number of words before; the words removed; and the digest of the
-    remaining words joined by single spaces. Windows are judged on the given texts, not on what
-    is left of them. A null text stays null and has no words; rows without a doc_id stay as they
-    are; rows that share a doc_id count as one document. Other columns are not read.
+    Every row keeps its columns. ``text`` is the remaining text in its original spacing. Added are
+    ``n_words`` (before), ``n_removed`` and ``kept_sha256``, the digest of the remaining words joined
+    by single spaces; columns of these names are replaced. Windows are judged on the given texts,
+    not on what is left of them. A null text stays null and has no words; rows without a doc_id
+    stay as they are; rows that share a doc_id count as one document.
     """
-    found = repeated_windows(docs, window)
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(found, "doc_id", "left")
+    docs = docs.drop("n_words", "n_removed", "kept_sha256")
+    found = repeated_windows(docs, window).withColumnsRenamed({"doc_id": "repeats_in", "known": "repeats", "copy": "repeats_all"})
+    rows = (docs.drop("repeats_in", "repeats", "repeats_all").join(found, F.col("doc_id") == F.col("repeats_in"), "left")
+            .drop("repeats_in"))
+    names = [n for n in docs.columns if n in rows.columns]
+    place = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(place)):
                 part = batch.slice(block.first_row, block.documents)
-                touched = part.column(3).is_valid().to_numpy(zero_copy_only=False)
+                known, whole = part.column(len(names)), part.column(len(names) + 1)
+                touched = whole.is_valid().to_numpy(zero_copy_only=False)
                 hashes = block.word_hashes() if touched.any() else None
                 raw, out = block.data.tobytes(), []
                 for i in range(block.documents):
                     a, b = block.first_word[i], block.first_word[i + 1]
                     text, removed = raw[block.bounds[i]:block.bounds[i + 1]], 0
                     if touched[i]:
-                        known = None if part.column(3)[i].as_py() else _hashes(part.column(2)[i])
-                        gone = _covered(hashes[a:b], window, known)
+                        gone = _covered(hashes[a:b], window, None if whole[i].as_py() else _hashes(known[i]))
                         removed = int(gone.sum())
                         text = _without(raw, block, i, gone) if removed else text
-                    out.append((text if part.column(1)[i].is_valid else None, b - a, removed,
+                    out.append((text if part.column(place)[i].is_valid else None, b - a, removed,
                                 hashlib.sha256(b" ".join(text.split())).hexdigest()))
                 text, words, removed, digest = zip(*out)
+                columns = part.columns[:len(names)]
+                columns[place] = pa.array(text, pa.binary()).cast(part.column(place).type)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(text, pa.binary()).cast(pa.string()), pa.array(words, pa.int64()),
-                     pa.array(removed, pa.int64()), pa.array(digest)],
-                    names=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
+                    [*columns, pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(digest)],
+                    names=[*names, "n_words", "n_removed", "kept_sha256"])
 
-    return rows.select("doc_id", "text", "known", "copy").mapInArrow(
-        cut, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
+    schema = rows.select(*names).schema.add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
+    return rows.select(*names, "repeats", "repeats_all").mapInArrow(cut, schema)
 
 
 def _without(raw: bytes, block: TextBlock, i: int, gone: np.ndarray) -> bytes:

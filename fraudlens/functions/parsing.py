@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # YYYY-MM-DDTHH:MM:SS, optional fraction, optional Z or +-HH:MM
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
-DIGITS_PATTERN = r"^\d+$"
-DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})?\z"
+DIGITS_PATTERN = r"^\d+\z"
+DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+# Unix seconds of the first second of year 1 and the last of year 9999
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -58,7 +60,7 @@ def event_time_parts(value: Column, kind: Column) -> tuple[Column, Column]:
     zone_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
         sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")))
     epoch_seconds = F.coalesce(number, F.when(text.rlike(DIGITS_PATTERN), text.cast("double")))
-    epoch_instant = F.when(epoch_seconds.isNotNull() & (F.abs(epoch_seconds) < F.lit(2.5e11)),
+    epoch_instant = F.when(epoch_seconds.isNotNull() & (epoch_seconds >= FIRST_SECOND) & (epoch_seconds < LAST_SECOND + 1),
                            F.timestamp_micros((epoch_seconds * F.lit(1_000_000)).cast("bigint")))
     instant = F.when(iso, iso_instant).otherwise(epoch_instant)
     offset = F.when(instant.isNull(), F.lit(None).cast("int")).when(iso, zone_minutes).otherwise(F.lit(0))
@@ -111,6 +113,9 @@ def tenths_text(x: Column) -> Column:
 
 
 def round_half_up_decimal(x: Column, precision: int, scale: int) -> Column:
-    """Decimal of the given precision, rounded half away from zero in one step (no double rounding)."""
-    wide = x.cast(f"decimal({min(precision + 18, 38)},18)")
-    return F.round(wide, scale).cast(f"decimal({precision},{scale})")
+    """Decimal of the given precision, rounded half away from zero in one step (no double rounding).
+
+    Null where the rounded value does not fit.
+    """
+    wide = x.try_cast(f"decimal({min(precision + 18, 38)},18)")
+    return F.round(wide, scale).try_cast(f"decimal({precision},{scale})")

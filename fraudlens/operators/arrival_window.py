@@ -54,13 +54,39 @@ def evictors(group_no: np.ndarray, t: np.ndarray, window: int) -> np.ndarray:
     return pos + 1
 
 
+VAST = 2.0 ** 62
+# Place values of the whole numbers that an amount is split into; each part is below 2**31.
+PLACES = 2.0 ** np.array([31, 0, -26, -52, -78])
+
+
+def exact_parts(amount: np.ndarray) -> np.ndarray:
+    """Amounts as whole numbers per place value, whose running sums have no rounding error.
+
+    Amounts of ``VAST`` and more, and non-finite ones, count as zero here.
+    """
+    rest = np.where(np.abs(amount) < VAST, amount, 0.0)
+    parts = np.empty((len(PLACES), len(amount)), np.int64)
+    for i, place in enumerate(PLACES):
+        whole = np.floor(rest / place)
+        parts[i] = whole
+        rest = rest - whole * place
+    return parts
+
+
+def _total(parts: np.ndarray) -> np.ndarray:
+    """The value of summed parts, smallest places first."""
+    return sum((parts[i] * PLACES[i] for i in reversed(range(len(PLACES)))), np.zeros(parts.shape[1]))
+
+
 def scan_groups(group_no: np.ndarray, t: np.ndarray, amount: np.ndarray, window: int,
                 carry_group: np.ndarray, carry_threshold: np.ndarray,
                 carry_amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Window count and total per row.
 
     Rows are sorted by group, then arrival; ``group_no`` is non-decreasing. Carried rows name
-    their group in ``carry_group`` and hold ``t + W`` in ``carry_threshold``.
+    their group in ``carry_group`` and hold ``t + W`` in ``carry_threshold``. A total is the sum of
+    the window's own amounts: ordinary amounts are summed as whole numbers, and each vast or
+    infinite one is added to just the rows whose window holds it.
     """
     n = len(t)
     if n == 0:
@@ -69,14 +95,19 @@ def scan_groups(group_no: np.ndarray, t: np.ndarray, amount: np.ndarray, window:
     ev = evictors(group_no, t, window)
     evicted = ev < end_of
     evict_count = np.bincount(ev[evicted], minlength=n)
-    evict_amount = np.bincount(ev[evicted], weights=amount[evicted], minlength=n)
+    parts = exact_parts(amount)
+    change = parts.copy()
+    for change_of, part in zip(change, parts):
+        np.subtract.at(change_of, ev[evicted], part[evicted])
     keys = pd.Series(group_no)
     cum_evict = pd.Series(evict_count).groupby(keys).cumsum().to_numpy()
-    cum_evict_amount = pd.Series(evict_amount).groupby(keys).cumsum().to_numpy()
-    cum_amount = pd.Series(amount).groupby(keys).cumsum().to_numpy()
     position = np.arange(n) - start_of
     count = position + 1 - cum_evict
-    total = cum_amount - cum_evict_amount
+    running = np.concatenate((np.zeros((len(PLACES), 1), np.int64), np.cumsum(change, axis=1)), axis=1)
+    held = running[:, 1:] - running[:, start_of]
+    vast = np.zeros(n)
+    for row in np.flatnonzero(~(np.abs(amount) < VAST)):
+        vast[row:ev[row]] += amount[row]
     if len(carry_threshold):
         prefix_max = pd.Series(t).groupby(keys).cummax().to_numpy()
         values, inverse = np.unique(np.concatenate([carry_threshold, prefix_max]), return_inverse=True)
@@ -86,13 +117,16 @@ def scan_groups(group_no: np.ndarray, t: np.ndarray, amount: np.ndarray, window:
         carry_key = carry_group.astype(np.int64) * span + carry_rank
         order = np.argsort(carry_key, kind="stable")
         carry_key = carry_key[order]
-        csum = np.r_[0.0, np.cumsum(carry_amount[order])]
+        carried = exact_parts(carry_amount[order])
+        csum = np.concatenate((np.zeros((len(PLACES), 1), np.int64), np.cumsum(carried, axis=1)), axis=1)
         g = group_no.astype(np.int64)
         lo = np.searchsorted(carry_key, g * span + row_rank, side="left")
         hi = np.searchsorted(carry_key, (g + 1) * span, side="left")
         count = count + (hi - lo)
-        total = total + (csum[hi] - csum[lo])
-    return count.astype(np.int64), total
+        held = held + csum[:, hi] - csum[:, lo]
+        for entry in np.flatnonzero(~(np.abs(carry_amount) < VAST)):
+            vast[(group_no == carry_group[entry]) & (prefix_max <= carry_threshold[entry])] += carry_amount[entry]
+    return count.astype(np.int64), _total(held) + vast
 
 
 def open_at_end(group_no: np.ndarray, t: np.ndarray, window: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions import features as fx
 from fraudlens.functions import scoring as sc
 from fraudlens.operators.ingest import ingest_standard, ingest_strict
-from fraudlens.operators.velocity import hot_card_chunks, velocity_by_arrival
+from fraudlens.operators.velocity import velocity_by_arrival
 from fraudlens.profiles import V1, V2, Profile
 
 POSITION = ["topic", "partition", "offset"]
@@ -40,15 +40,8 @@ def with_features(windowed: DataFrame) -> DataFrame:
     return out.withColumn("features", fx.feature_vector(*[F.col(c) for c in FEATURE_COLUMNS]))
 
 
-def transaction_features(accepted: DataFrame, window_seconds: int = 60, target_rows: int = 100_000,
-                         hot_cards: DataFrame | None = None) -> DataFrame:
-    return with_features(velocity_by_arrival(accepted, window_seconds, target_rows, hot_cards=hot_cards))
-
-
-def hot_cards_from_keys(records: DataFrame, target_rows: int = 100_000) -> DataFrame:
-    """Chunk widths of hot cards read from the record keys, without parsing any payload."""
-    keyed = records.select(F.col("key").cast("string").alias("card_id"), F.col("timestamp").alias("broker_time"))
-    return hot_card_chunks(keyed.filter(F.col("card_id").isNotNull()), target_rows)
+def transaction_features(accepted: DataFrame, window_seconds: int = 60, target_rows: int = 100_000) -> DataFrame:
+    return with_features(velocity_by_arrival(accepted, window_seconds, target_rows))
 
 
 def with_tiered_score(featured: DataFrame, jitter: str = "off", seed: int = 42) -> DataFrame:
@@ -101,15 +94,13 @@ def scored_standard(records: DataFrame, threshold: int | None = None, target_row
 
     ``prepare`` receives the accepted rows before the window, for example to materialize them.
     """
-    featured = transaction_features(prepare(ingest_standard(records)), V2.window_seconds, target_rows,
-                                    hot_cards_from_keys(records, target_rows))
+    featured = transaction_features(prepare(ingest_standard(records)), V2.window_seconds, target_rows)
     return decide(with_tiered_score(featured), V2, threshold)
 
 
 def scored_strict(records: DataFrame, target_rows: int = 100_000,
                   prepare: Callable[[DataFrame], DataFrame] = _keep) -> DataFrame:
-    featured = transaction_features(prepare(ingest_strict(records)), V1.window_seconds, target_rows,
-                                    hot_cards_from_keys(records, target_rows))
+    featured = transaction_features(prepare(ingest_strict(records)), V1.window_seconds, target_rows)
     return decide(with_flat_score(featured), V1)
 
 

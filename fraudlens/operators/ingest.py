@@ -20,9 +20,8 @@ PARSED_COLUMNS = POSITION + ["broker_time"] + TRANSACTION_FIELDS
 PAYLOAD_KEYS = ["transaction_id", "card_id", "amount", "timestamp", "location", "merchant_category"]
 
 # characters str.strip() removes: Unicode white space plus the ASCII separators 0x1C-0x1F
-_STRIP_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-_UUID_HEX = r"^[0-9a-fA-F]{32}$"
-_NUMBER_ONLY = r"^[ \t\n\r]*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t\n\r]*$"
+_STRIP_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+_UUID_HEX = r"\A[0-9a-fA-F]{32}\z"
 # NaN and +-Infinity in value position (after ':', '[' or ','), as some JSON writers emit them
 _NON_FINITE_TOKEN = r"([:\[,]\s*)(?:-?Infinity|NaN)(?=\s*[,\]}])"
 _NON_FINITE_AMOUNT = r'"amount"\s*:\s*(-?Infinity|NaN)\s*[,}]'
@@ -43,30 +42,24 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.col("value"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("utf8_ok"),
     )
-    strict_doc = F.try_parse_json(text)
-    # JSON readers that accept NaN and Infinity as numbers: re-parse with those tokens as null
     non_finite = text.contains("NaN") | text.contains("Infinity")
-    loose_doc = F.when(non_finite, F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1null")))
+
+    def parsed(wrapped: Column) -> Column:
+        # JSON readers that accept NaN and Infinity as numbers: re-parse with those tokens as null
+        loose = F.when(non_finite, F.try_parse_json(F.regexp_replace(wrapped, _NON_FINITE_TOKEN, "$1null")))
+        return F.coalesce(F.try_parse_json(wrapped), loose)
+
+    # The parser stops after the first JSON value. A text that is valid both as the one member of an
+    # object and as the one element of an array is a single value with nothing after it.
+    member = parsed(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    element = parsed(F.concat(F.lit("["), text, F.lit("]")))
     stage2 = stage1.select(
         "*",
-        F.when(F.col("utf8_ok"), F.coalesce(strict_doc, loose_doc)).alias("_doc"),
+        F.when(F.col("utf8_ok") & element.isNotNull(), F.try_variant_get(member, "$.v", "variant")).alias("_doc"),
         F.when(non_finite, F.regexp_extract(text, _NON_FINITE_AMOUNT, 1)).otherwise(F.lit("")).alias("_amount_token"),
-        F.substring(F.expr("trim(BOTH ' \t\n\r' FROM CAST(value AS STRING))"), -1, 1).alias("_last"),
-    )
-    stage3 = stage2.select(
-        "*",
-        F.schema_of_variant("_doc").alias("_kind"),
     )
-    # the parser stops after the first JSON value; the text must end where that value ends
-    ends_right = (F.when(F.col("_kind").startswith("OBJECT"), F.col("_last") == "}")
-                  .when(F.col("_kind").startswith("ARRAY"), F.col("_last") == "]")
-                  .when(F.col("_kind") == "STRING", F.col("_last") == '"')
-                  .when(F.col("_kind").isin("BOOLEAN", "VOID"), F.col("_last").isin("e", "l"))
-                  .otherwise(F.col("value").cast("string").rlike(_NUMBER_ONLY)))
-    # with string literals removed, one JSON value has balanced braces and brackets ({..}} has not)
-    bare = F.regexp_replace(F.col("value").cast("string"), r'"(?:[^"\\]|\\.)*"', "")
-    balanced = ((_count(bare, "{") == _count(bare, "}")) & (_count(bare, "[") == _count(bare, "]")))
-    json_ok = F.col("_doc").isNotNull() & ends_right & balanced
+    stage3 = stage2.select("*", F.schema_of_variant("_doc").alias("_kind"))
+    json_ok = F.col("_doc").isNotNull()
     stage4 = stage3.select(
         *POSITION, "broker_time", "value", "utf8_ok",
         json_ok.alias("json_ok"),
@@ -125,10 +118,6 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def _count(text: Column, char: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
-
-
 def parse_messages(records: DataFrame) -> DataFrame:
     """One typed row per record that is valid UTF-8 and one JSON object; others are dropped."""
     return decode_records(records).filter("is_object").select(*PARSED_COLUMNS)
@@ -158,7 +147,7 @@ def stripped_card(card: Column) -> Column:
 def uuid_hex(transaction_id: Column) -> Column:
     """The id with urn:/uuid: prefixes, outer braces and hyphens removed."""
     no_prefix = F.regexp_replace(F.regexp_replace(transaction_id, "urn:", ""), "uuid:", "")
-    no_braces = F.regexp_replace(no_prefix, r"^[{}]+|[{}]+$", "")
+    no_braces = F.regexp_replace(no_prefix, r"\A[{}]+|[{}]+\z", "")
     return F.regexp_replace(no_braces, "-", "")
 
 

@@ -30,7 +30,8 @@ def average_path(n: float) -> float:
         return 0.0
     if n == 2:
         return 1.0
-    return 2.0 * (math.log(n - 1.0) + EULER_GAMMA) - 2.0 * (n - 1.0) / n
+    harmonic = sum(1.0 / k for k in range(1, int(n))) if n <= 64 else math.log(n - 1.0) + EULER_GAMMA + 0.5 / (n - 1.0)
+    return 2.0 * harmonic - 2.0 * (n - 1.0) / n
 
 
 def scaler_stats(featured: DataFrame, column: str = "features") -> DataFrame:
@@ -81,17 +82,17 @@ def _grow_tree(tree: int, sample: np.ndarray, seed: int, max_depth: int) -> list
 def fit_isolation_forest(scaled: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = 42,
                          column: str = "scaled", row_key: list[str] | None = None) -> tuple[DataFrame, int]:
     """(node table, sample size used). Each tree takes the ``sample_size`` rows with the smallest
-    hash of (seed, tree, row key); a Bernoulli pre-sample keeps the per-tree ranking small."""
+    hash of (seed, tree, row key). All rows take part in every tree's draw; rows whose hash for a tree is
+    far above what the sample can reach are left out before the ranking."""
     key = row_key or ["topic", "partition", "offset"]
     n = scaled.count()
     psi = int(min(sample_size, n))
     fraction = min(1.0, 4.0 * psi / max(n, 1) + 1e-9)
-    rowhash = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
-    pool = scaled.select(column, rowhash.alias("_h")).filter(
-        (F.abs(F.col("_h") % 1_000_000_007) / 1_000_000_007.0) < fraction) if fraction < 1 else \
-        scaled.select(column, rowhash.alias("_h"))
-    per_tree = (pool.crossJoin(scaled.sparkSession.range(trees).select(F.col("id").cast("int").alias("tree")))
-                .withColumn("_r", F.xxhash64(F.lit(seed), F.col("tree"), F.col("_h"))))
+    reach = int(2 ** 63 * min(1.0, 4.0 * psi / max(n, 1))) - 1
+    draw = lambda tree: F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, F.col("_h")), 1)
+    per_tree = (scaled.select(column, F.xxhash64(F.lit(seed), *[F.col(c) for c in key]).alias("_h"))
+                .withColumn("tree", F.explode(F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: draw(tree) <= reach)))
+                .withColumn("_r", draw(F.col("tree"))))
     ranked = per_tree.withColumn("_n", F.row_number().over(Window.partitionBy("tree").orderBy("_r", "_h")))
     chosen = ranked.filter(F.col("_n") <= psi).select("tree", column)
     max_depth = max(1, math.ceil(math.log2(max(psi, 2))))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators.arrival_window import scan_groups
+from fraudlens.session import materialize
 
 ARRIVAL = ["broker_time", "partition", "offset"]
 SECOND_US = 1_000_000
@@ -111,23 +112,21 @@ def _scan_partitions(window_us: int, keep: list[str]):
     return scan
 
 
-def hot_card_chunks(cards: DataFrame, target_rows: int = 100_000, max_cards: int = 10_000) -> DataFrame:
+def hot_card_chunks(cards: DataFrame, target_rows: int = 100_000) -> DataFrame:
     """Chunk widths for cards with more than ``target_rows`` rows: (card_id, _width_us).
 
-    A hot card's broker-time span is cut into chunks of about ``target_rows`` rows. At most
-    ``max_cards`` cards (the busiest) are listed, so the table has a fixed size bound and can
-    be broadcast; any other card is kept in one chunk.
+    A hot card's broker-time span is cut into chunks of about ``target_rows`` rows.
     """
     stats = cards.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("_n"),
         (F.unix_micros(F.max("broker_time")) - F.unix_micros(F.min("broker_time"))).alias("_span"))
-    hot = stats.filter(F.col("_n") > target_rows).orderBy(F.col("_n").desc(), "card_id").limit(max_cards)
+    hot = stats.filter(F.col("_n") > target_rows)
     width = F.greatest(F.lit(SECOND_US), (F.col("_span") * F.lit(target_rows) / F.col("_n")).cast("bigint"))
     return hot.select("card_id", width.alias("_width_us"))
 
 
 def velocity_by_arrival(accepted: DataFrame, window_seconds: int = 60, target_rows: int = 100_000,
-                        carry_steps: int = 1, hot_cards: DataFrame | None = None) -> DataFrame:
+                        carry_steps: int = 1) -> DataFrame:
     """Accepted rows with window count, total and mean under the arrival-order eviction rule.
 
     Arrival order is (broker_time, partition, offset); cards match on exact text. A card with
@@ -137,26 +136,21 @@ def velocity_by_arrival(accepted: DataFrame, window_seconds: int = 60, target_ro
     and carried into the following chunks of the card until a chunk holds an event time beyond
     their threshold; ``carry_steps`` equi-join steps settle almost all of them, an exact range
     join the rest. The carried entries of a chunk are attached to its first row, and a numpy
-    scan per partition finishes. ``hot_cards`` may supply the chunk widths (see
-    ``hot_card_chunks``), for example computed from the record keys without parsing payloads.
-    When no card is hot, rows are shuffled by card alone and scanned with no carry plan.
+    scan per partition finishes.
     """
     window_us = window_seconds * SECOND_US
     keep = accepted.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in accepted.schema.fields)
-    widths = hot_cards if hot_cards is not None else hot_card_chunks(accepted, target_rows)
-    # the hot-card list is capped (see hot_card_chunks), so reading it shapes the plan cheaply
-    hot = widths.select("card_id", "_width_us").collect()
-    if not hot:
-        # no card needs splitting: one shuffle by card, then the scan
+    widths = materialize(hot_card_chunks(accepted, target_rows), "hot-cards")
+    if widths.isEmpty():
+        # no card is cut, so no rows are open at the end of a chunk: one shuffle by card, then the scan
         whole = (accepted.select(*keep, F.unix_micros("event_time").alias("_t"),
                                  F.lit(-1).cast("bigint").alias("_chunk"),
                                  F.lit(None).cast("array<bigint>").alias("_carry_e"),
                                  F.lit(None).cast("array<double>").alias("_carry_a"))
                  .repartition("card_id").sortWithinPartitions("card_id", *ARRIVAL))
         return whole.mapInPandas(_scan_partitions(window_us, keep), f"{schema}, {_WINDOW_FIELDS}")
-    widths = accepted.sparkSession.createDataFrame(hot, "card_id string, _width_us bigint")
-    rows = (accepted.join(F.broadcast(widths), "card_id", "left")
+    rows = (accepted.join(widths, "card_id", "left")
             .select(*keep, F.unix_micros("event_time").alias("_t"),
                     F.coalesce(F.floor(F.unix_micros("broker_time") / F.col("_width_us")), F.lit(-1))
                     .cast("bigint").alias("_chunk")))

@@ -8,8 +8,10 @@ its own rows instead of seeing them as already stored.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fraudlens.operators import cases as cs
 from fraudlens.operators import detector as dt
@@ -30,24 +32,40 @@ def _write_batch(df: DataFrame, path: str, batch_id: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def _written(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
+    """All rows that jobs have written to a store, with their ``batch_id``; none before the first write."""
+    schema = SCHEMAS[name] + ", batch_id string"
+    try:
+        return spark.read.schema(schema).parquet(f"{store_dir}/{name}").select(*_names(schema))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).fieldNames()
+
+
 def _stored(spark: SparkSession, tables_dir: str | None, store_dir: str, name: str, batch_id: str) -> DataFrame:
     """Base table (when ``tables_dir`` is given) plus rows written by batches other than ``batch_id``."""
-    base = (read_table(spark, tables_dir, name) if tables_dir
-            else spark.createDataFrame([], SCHEMAS[name]))
-    path = f"{store_dir}/{name}"
-    try:
-        written = spark.read.schema(SCHEMAS[name] + ", batch_id string").parquet(path)
-    except Exception:
-        return base
-    return base.unionByName(written.filter(F.col("batch_id") != batch_id).drop("batch_id"))
+    written = _written(spark, store_dir, name).filter(F.col("batch_id") != batch_id).drop("batch_id")
+    return read_table(spark, tables_dir, name).unionByName(written) if tables_dir else written
 
 
 def _batch_rows(spark: SparkSession, store_dir: str, name: str, batch_id: str) -> int:
-    try:
-        written = spark.read.schema(SCHEMAS[name] + ", batch_id string").parquet(f"{store_dir}/{name}")
-    except Exception:
-        return 0
-    return written.filter(F.col("batch_id") == batch_id).count()
+    return _written(spark, store_dir, name).filter(F.col("batch_id") == batch_id).count()
+
+
+def _append_alerts(spark: SparkSession, alert_rows: DataFrame, store_dir: str, batch_id: str) -> None:
+    """Appends the alerts whose id is not stored yet, by day of detection.
+
+    An id names the source record, so neither a retry nor another batch stores an alert twice.
+    """
+    known = materialize(_written(spark, store_dir, "alert_log").select("id"), "stored-alert-ids")
+    (alert_rows.join(known, "id", "left_anti").withColumn("batch_id", F.lit(batch_id))
+     .withColumn("detected_on", F.to_date("detected_at")).write.mode("append").partitionBy("detected_on")
+     .parquet(f"{store_dir}/alert_log"))
 
 
 def detect_and_store(spark: SparkSession, tables_dir: str, store_dir: str, batch_id: str,
@@ -55,13 +73,11 @@ def detect_and_store(spark: SparkSession, tables_dir: str, store_dir: str, batch
     """Ingest, detect with the deployed profile and merge into the stores; returns row counts."""
     prepare_session(spark)
     records = records if records is not None else read_table(spark, tables_dir, "txn_messages")
-    scored = dt.scored_standard(records).persist()
-    try:
-        counts = store_scored(spark, scored, tables_dir, store_dir, batch_id, alert_topic_dir)
-        counts["rejected"] = ig.rejected_count(records).first()["rejected"]
-        return counts
-    finally:
-        scored.unpersist()
+    scored = materialize(dt.scored_standard(records, prepare=materialize), "scored")
+    _write_batch(dt.alerts_of(scored), f"{store_dir}/alerts_out", batch_id)
+    counts = store_scored(spark, scored, tables_dir, store_dir, batch_id, alert_topic_dir)
+    counts["rejected"] = records.count() - scored.count()
+    return counts
 
 
 def store_scored(spark: SparkSession, scored: DataFrame, tables_dir: str | None, store_dir: str, batch_id: str,
@@ -71,8 +87,12 @@ def store_scored(spark: SparkSession, scored: DataFrame, tables_dir: str | None,
     New cards, first-seen transactions, every alert and a numbered case per new HIGH or
     CRITICAL alert are written to the partition ``batch_id`` of each table under
     ``store_dir``; inserts anti-join against the base tables in ``tables_dir`` (when given) and
-    against other batches, so rewriting the same batch replaces its rows.
+    against other batches, so rewriting the same batch replaces its rows. Rows whose amount does
+    not fit the stored precision are kept apart in ``unstorable`` and counted; they stop nothing.
     """
+    fits = F.coalesce(st.stored_amount(F.col("amount")).isNotNull(), F.lit(False))
+    _write_batch(scored.filter(~fits).select("topic", "partition", "offset", "transaction_id", "card_id", "amount"),
+                 f"{store_dir}/unstorable", batch_id)
     holders = _stored(spark, tables_dir, store_dir, "card_holders", batch_id)
     ledger = _stored(spark, tables_dir, store_dir, "card_ledger", batch_id)
     cases = _stored(spark, tables_dir, store_dir, "fraud_cases", batch_id)
@@ -93,11 +113,12 @@ def store_scored(spark: SparkSession, scored: DataFrame, tables_dir: str | None,
             "sla_due_at", F.lit(False).alias("sla_breached"), "created_at", F.col("created_at").alias("updated_at"))
         _write_batch(new_cards, f"{store_dir}/card_holders", batch_id)
         _write_batch(new_txns, f"{store_dir}/card_ledger", batch_id)
-        _write_batch(alert_rows, f"{store_dir}/alert_log", batch_id)
+        _append_alerts(spark, alert_rows, store_dir, batch_id)
         _write_batch(new_cases, f"{store_dir}/fraud_cases", batch_id)
         if alert_topic_dir:
             _write_batch(topic.alert_messages(alert_rows, "v2"), alert_topic_dir, batch_id)
-        return {name: _batch_rows(spark, store_dir, name, batch_id) for name in BATCH_TABLES}
+        counts = {name: _batch_rows(spark, store_dir, name, batch_id) for name in BATCH_TABLES}
+        return counts | {"unstorable": scored.filter(~fits).count()}
     finally:
         alert_rows.unpersist()
 
@@ -157,7 +178,7 @@ def train_and_save_forest(spark: SparkSession, tables_dir: str, path: str, trees
     prepare_session(spark)
     records = read_table(spark, tables_dir, "txn_messages")
     accepted = materialize(ig.ingest_standard(records))
-    featured = materialize(dt.transaction_features(accepted, hot_cards=dt.hot_cards_from_keys(records))
+    featured = materialize(dt.transaction_features(accepted)
                            .select("topic", "partition", "offset", "features"))
     stats = md.scaler_stats(featured)
     scaled = md.standardize(featured, stats)
@@ -175,7 +196,7 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, path: str | Non
     prepare_session(spark)
     records = read_table(spark, tables_dir, "txn_messages")
     accepted = materialize(ig.ingest_standard(records))
-    featured = dt.with_tiered_score(dt.transaction_features(accepted, hot_cards=dt.hot_cards_from_keys(records)))
+    featured = dt.with_tiered_score(dt.transaction_features(accepted))
     loaded = None
     if path:
         try:

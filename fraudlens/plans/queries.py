@@ -19,6 +19,7 @@ from fraudlens.operators import rules as rl
 from fraudlens.operators import stores as st
 from fraudlens.operators import velocity as vl
 from fraudlens.profiles import V1, V2
+from fraudlens.plans import jobs
 from fraudlens.session import materialize, new_checkpoint_location, prepare_session
 from fraudlens.sources import topic
 from fraudlens.sources.tables import Tables
@@ -76,12 +77,8 @@ def _accepted(spark, tables_dir) -> DataFrame:
     return materialize(ig.ingest_standard(_t(spark, tables_dir).txn_messages))
 
 
-def _hot(spark, tables_dir) -> DataFrame:
-    return dt.hot_cards_from_keys(_t(spark, tables_dir).txn_messages)
-
-
 def velocity_by_arrival(spark, tables_dir):
-    return vl.velocity_by_arrival(_accepted(spark, tables_dir), hot_cards=_hot(spark, tables_dir)).select(
+    return vl.velocity_by_arrival(_accepted(spark, tables_dir)).select(
         *POSITION, "card_id", "velocity_count", "window_total", "window_mean")
 
 
@@ -91,18 +88,17 @@ def velocity_count_event_time(spark, tables_dir):
 
 
 def transaction_features(spark, tables_dir):
-    return dt.transaction_features(_accepted(spark, tables_dir), hot_cards=_hot(spark, tables_dir)).select(
+    return dt.transaction_features(_accepted(spark, tables_dir)).select(
         *POSITION, *dt.FEATURE_COLUMNS[:5], "velocity_count", "amount_deviation", "location_risk", "features")
 
 
 def tiered_scores(spark, tables_dir):
-    featured = dt.transaction_features(_accepted(spark, tables_dir), hot_cards=_hot(spark, tables_dir))
+    featured = dt.transaction_features(_accepted(spark, tables_dir))
     return dt.with_tiered_score(featured).select(*POSITION, "raw_points", "raw_score")
 
 
 def flat_scores(spark, tables_dir):
-    featured = dt.transaction_features(materialize(ig.ingest_strict(_t(spark, tables_dir).txn_messages)),
-                                       hot_cards=_hot(spark, tables_dir))
+    featured = dt.transaction_features(materialize(ig.ingest_strict(_t(spark, tables_dir).txn_messages)))
     return dt.with_flat_score(featured).select(*POSITION, "velocity_count", "raw_points", "raw_score")
 
 
@@ -203,7 +199,10 @@ def daily_rollup(spark, tables_dir):
 
 
 def detect_and_store_batch(spark, tables_dir):
-    return dt.detect_fraud(_t(spark, tables_dir).txn_messages, V2, prepare=materialize)
+    """Runs the whole batch job into new stores under the checkpoint folder and returns its alerts."""
+    store = new_checkpoint_location(spark, "batch-stores")
+    jobs.detect_and_store(spark, tables_dir, store, batch_id="first")
+    return spark.read.parquet(f"{store}/alerts_out").drop("batch_id")
 
 
 # ---- cases ----------------------------------------------------------------------------------
@@ -434,7 +433,7 @@ def rule_outcomes(spark, tables_dir):
 # ---- models ---------------------------------------------------------------------------------
 
 def _training_features(spark, tables_dir) -> DataFrame:
-    featured = dt.transaction_features(_accepted(spark, tables_dir), hot_cards=_hot(spark, tables_dir))
+    featured = dt.transaction_features(_accepted(spark, tables_dir))
     return materialize(featured.select(*POSITION, "features"))
 
 
@@ -466,7 +465,7 @@ def classifier_scores(spark, tables_dir):
     from pyspark.ml.functions import array_to_vector
 
     t = _t(spark, tables_dir)
-    featured = materialize(dt.transaction_features(_accepted(spark, tables_dir), hot_cards=_hot(spark, tables_dir)))
+    featured = materialize(dt.transaction_features(_accepted(spark, tables_dir)))
     alerted = t.alert_log.select("transaction_id").distinct().withColumn("label", F.lit(1.0))
     labelled = (featured.join(alerted, "transaction_id", "left")
                 .withColumn("label", F.coalesce("label", F.lit(0.0)))

@@ -57,8 +57,10 @@ def windowed_stream(accepted: DataFrame, window_seconds: int = 60, idle_seconds:
     keyed = accepted.withColumn("_t", F.unix_micros("event_time")).withColumn("_b", F.unix_micros("broker_time"))
     timeout = GroupStateTimeout.NoTimeout
     if idle_seconds is not None:
-        keyed = keyed.withWatermark("broker_time", "0 seconds")
-        timeout = GroupStateTimeout.EventTimeTimeout
+        # the wall clock, not a watermark: a watermark would drop records that arrive out of order
+        timeout = GroupStateTimeout.ProcessingTimeTimeout
+        # state is dropped along with the next records; batches without records would never let a replay end
+        accepted.sparkSession.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     update = window_state_update(window_seconds * SECOND_US, PASSTHROUGH,
                                  idle_seconds * SECOND_US if idle_seconds is not None else None,
                                  lateness_seconds * SECOND_US if lateness_seconds is not None else None)

@@ -77,13 +77,13 @@ def window_state_update(window_us: int, passthrough: list[str], idle_us: int | N
         keep = (carry_e >= t.max()) & (last_group == 0)
         still_open = open_at_end(group, t, window_us) & (group == last_group)
         new_max = int(t.max()) if max_t is None else max(int(max_t), int(t.max()))
-        last = int(rows["_b"].max())
+        last = int(rows["_b"].max()) if last_seen is None else max(int(last_seen), int(rows["_b"].max()))
         state.update((
             np.r_[carry_e[keep], t[still_open] + window_us].tolist(),
             np.r_[carry_a[keep], amount[still_open]].tolist(),
             new_max, last))
         if idle_us is not None:
-            state.setTimeoutTimestamp(last // 1000 + idle_us // 1000)
+            state.setTimeoutDuration(idle_us // 1000)
         yield out
 
     return update

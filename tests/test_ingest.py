@@ -118,3 +118,22 @@ def test_json_edge_cases_match_python(spark):
     assert got == want
     amounts = {r.offset: r.amount for r in ig.parse_messages(df).collect()}
     assert amounts[2] != amounts[2] and amounts[3] == float("-inf")
+
+
+def test_only_one_json_value_and_exact_ids_are_accepted(spark):
+    from datetime import datetime
+
+    from fraudlens.sources.tables import SCHEMAS
+
+    # made-up payloads around one valid transaction
+    good = ('{"transaction_id":"%s","card_id":"CARD-A","amount":5,"timestamp":"2025-03-03T03:00:00Z",'
+            '"location":"x","merchant_category":"y"}')
+    ids = "0123456789abcdef" * 2
+    one = good % ids
+    texts = [one, f" {one}\n", one + ' {"b":1}', one + " junk {}", f"{one},{one}", one + "}", one + "],[1", one + ',"b":2',
+             good % (ids + "\\n"), one.replace(":5,", ":NaN,"), "", "[" + one + "]"]
+    rows = [(None, t.encode(), "t", 0, i, datetime(2025, 3, 3), 0) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(rows, SCHEMAS["txn_messages"])
+    errors = {r.offset: r.error_type for r in ig.route_errors(records).select("offset", "error_type").collect()}
+    assert errors == {0: None, 1: None, **{i: "JSONDecodeError" for i in (2, 3, 4, 5, 6, 7, 10)},
+                      8: "ValidationError", 9: "ValidationError", 11: "ValidationError"}

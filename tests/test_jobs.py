@@ -1,11 +1,13 @@
 """Jobs that write: reruns add nothing, retries replace their own batch, outputs are complete."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from fraudlens.operators import detector as dt
 from fraudlens.plans import jobs
-from fraudlens.sources.tables import read_table
+from fraudlens.sources.tables import SCHEMAS, read_table
 
 
 def test_detect_and_store_is_idempotent(spark, sf0001, scratch_dir):
@@ -15,7 +17,10 @@ def test_detect_and_store_is_idempotent(spark, sf0001, scratch_dir):
     assert retry == first
     again = jobs.detect_and_store(spark, sf0001, store, "b2")
     assert again["card_holders"] == 0 and again["card_ledger"] == 0 and again["fraud_cases"] == 0
-    assert again["alert_log"] == first["alert_log"]
+    assert again["alert_log"] == 0 < first["alert_log"]
+    alert_log = spark.read.parquet(f"{store}/alert_log")
+    assert alert_log.count() == alert_log.select("id").distinct().count() == first["alert_log"]
+    assert alert_log.where("detected_on <> to_date(detected_at)").count() == 0
     ledger = spark.read.parquet(f"{store}/card_ledger")
     assert ledger.count() == ledger.select("transaction_id").distinct().count()
     stored = read_table(spark, sf0001, "card_ledger").select("transaction_id")
@@ -26,6 +31,19 @@ def test_detect_and_store_is_idempotent(spark, sf0001, scratch_dir):
     assert cases.join(alerts.select(F.col("id").alias("alert_id")), "alert_id").count() == cases.count()
 
 
+def test_an_amount_beyond_stored_precision_stops_nothing(spark, scratch_dir):
+    # made-up payloads, one with an amount that no stored column can hold
+    rows = [(b"CARD-A", f'{{"transaction_id":"t{i}","card_id":"CARD-A","amount":{amount},"timestamp":"2025-03-03T03:00:0{i}Z",'
+             f'"location":"x","merchant_category":"y"}}'.encode(), "t", 0, i, datetime(2025, 3, 3, 3, 0, i), 0)
+            for i, amount in enumerate(["5", "2e16", "7", "1e13", "Infinity", "8", "9", "10", "11"])]
+    records = spark.createDataFrame(rows, SCHEMAS["txn_messages"])
+    scored = dt.scored_standard(records)
+    counts = jobs.store_scored(spark, scored, None, scratch_dir, "one")
+    assert (counts["unstorable"], counts["card_ledger"]) == (3, 6)
+    kept = spark.read.parquet(f"{scratch_dir}/unstorable")
+    assert {r.transaction_id for r in kept.collect()} == {"t1", "t3", "t4"}
+
+
 def test_strict_ingest_writes_every_record_once(spark, sf0001, scratch_dir):
     records = read_table(spark, sf0001, "txn_messages")
     counts = jobs.ingest_job(spark, records, os.path.join(scratch_dir, "accepted"),

@@ -13,7 +13,9 @@ from fraudlens.sources.tables import read_table
 
 def test_average_path():
     assert md.average_path(1) == 0.0 and md.average_path(2) == 1.0
-    assert math.isclose(md.average_path(256), 2 * (math.log(255) + 0.5772156649015329) - 2 * 255 / 256)
+    for n in (3, 64, 65, 256):
+        harmonic = sum(1 / k for k in range(1, n))
+        assert math.isclose(md.average_path(n), 2 * harmonic - 2 * (n - 1) / n, rel_tol=1e-5)
 
 
 def test_path_lengths_on_a_small_tree():

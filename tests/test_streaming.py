@@ -164,7 +164,7 @@ def test_idle_cards_lose_their_window(spark, scratch_dir):
     source = os.path.join(scratch_dir, "topic")
     os.makedirs(source)
     first = spark.createDataFrame([record(0, "CARD-A", 0, 0), record(1, "CARD-B", 400, 400)], schema)
-    second = spark.createDataFrame([record(2, "CARD-A", 401, 30)], schema)
+    second = spark.createDataFrame([record(2, "CARD-A", 401, 30), record(3, "CARD-B", 100, 100)], schema)
     first.coalesce(1).write.parquet(os.path.join(source, "a"))
     second.coalesce(1).write.parquet(os.path.join(source, "b"))
     files = sorted(os.path.join(root, f) for root, _, names in os.walk(source) for f in names
@@ -182,4 +182,7 @@ def test_idle_cards_lose_their_window(spark, scratch_dir):
         return {r.offset: r.velocity_count for r in spark.read.parquet(sink).collect()}
 
     assert run(None)[2] == 2
-    assert run(300)[2] == 1
+    evicting = run(300)
+    assert evicting[2] == 1
+    # the record that arrives behind all earlier ones gets its row too
+    assert set(evicting) == {0, 1, 2, 3}

@@ -70,7 +70,7 @@ def _choose(units: np.ndarray, found: np.ndarray, near: np.ndarray, most: int) -
     return np.take_along_axis(found, rank, 1)
 
 
-def build_graph(units: np.ndarray, links: int = LINKS, width: int = 48) -> list[np.ndarray]:
+def build_graph(units: np.ndarray, links: int = LINKS, width: int = 32) -> list[np.ndarray]:
     """The layers of the graph over ``units``, lowest first; missing neighbours are -1. Rows must be in random order."""
     sizes = [len(units)]
     while sizes[-1] > links * 2:
@@ -156,7 +156,7 @@ def build_index(rows: DataFrame, nearest: int = 5, shard: int = SHARD) -> DataFr
             .applyInPandas(build, "shard int, vectors binary, points long, members binary, sizes array<int>, links binary"))
 
 
-def nearest_vectors(rows: DataFrame, queries: DataFrame, nearest: int = 5, width: int = 96, shard: int = SHARD) -> DataFrame:
+def nearest_vectors(rows: DataFrame, queries: DataFrame, nearest: int = 5, width: int = 144, shard: int = SHARD) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``nearest`` rows found for each of ``queries``.
 
     Both tables have (vec_id, embedding). A query's own vec_id is no candidate. ``score`` is the

@@ -73,7 +73,7 @@ def exact_parts(amount: np.ndarray) -> np.ndarray:
     return parts
 
 
-def _total(parts: np.ndarray) -> np.ndarray:
+def parts_total(parts: np.ndarray) -> np.ndarray:
     """The value of summed parts, smallest places first."""
     return sum((parts[i] * PLACES[i] for i in reversed(range(len(PLACES)))), np.zeros(parts.shape[1]))
 
@@ -126,7 +126,7 @@ def scan_groups(group_no: np.ndarray, t: np.ndarray, amount: np.ndarray, window:
         held = held + csum[:, hi] - csum[:, lo]
         for entry in np.flatnonzero(~(np.abs(carry_amount) < VAST)):
             vast[(group_no == carry_group[entry]) & (prefix_max <= carry_threshold[entry])] += carry_amount[entry]
-    return count.astype(np.int64), _total(held) + vast
+    return count.astype(np.int64), parts_total(held) + vast
 
 
 def open_at_end(group_no: np.ndarray, t: np.ndarray, window: int) -> np.ndarray:

@@ -14,22 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.geo import coordinates, haversine_km
-from fraudlens.operators.velocity import trailing_window
+from fraudlens.operators.velocity import trailing_window, with_halo
 
 SECOND_US = 1_000_000
 DEFAULT_TERMS = ("VPN", "TOR", "Proxy")
 
 
-def _velocity_counts(ledger: DataFrame, window_us: int) -> DataFrame:
+def _high_velocity(ledger: DataFrame, count_threshold: int, window_seconds: int) -> DataFrame:
     rows = ledger.filter(F.col("card_id").isNotNull() & F.col("timestamp").isNotNull())
-    return trailing_window(rows, ["card_id"], F.unix_micros("timestamp"), [F.col("transaction_id")],
-                           window_us, prefix="velocity_")
+    counted = trailing_window(rows, ["card_id"], F.unix_micros("timestamp"), [F.col("transaction_id")],
+                              window_seconds * SECOND_US, prefix="velocity_")
+    return counted.filter(F.col("velocity_count") > count_threshold)
 
 
 def rule_high_velocity(ledger: DataFrame, count_threshold: int = 5, window_seconds: int = 60) -> DataFrame:
-    counted = _velocity_counts(ledger, window_seconds * SECOND_US)
-    return (counted.filter(F.col("velocity_count") > count_threshold)
-            .select("transaction_id", "card_id", "velocity_count"))
+    return _high_velocity(ledger, count_threshold, window_seconds).select("transaction_id", "card_id",
+                                                                          "velocity_count")
 
 
 def large_amount_hit(min_amount: float = 5000) -> Column:
@@ -63,13 +63,18 @@ def rule_risky_location(ledger: DataFrame, terms: Sequence[str] = DEFAULT_TERMS)
             .select("transaction_id", "location", "matched_term"))
 
 
-def rule_card_testing(ledger: DataFrame, max_amount: float = 2, min_count: int = 3,
-                      window_minutes: int = 10) -> DataFrame:
+def _card_testing(ledger: DataFrame, max_amount: float, min_count: int, window_minutes: int) -> DataFrame:
     small = ledger.filter((F.col("amount") < F.lit(max_amount)) & F.col("card_id").isNotNull()
                           & F.col("timestamp").isNotNull())
     counted = trailing_window(small, ["card_id"], F.unix_micros("timestamp"), [F.col("transaction_id")],
                               window_minutes * 60 * SECOND_US, prefix="small_")
-    return counted.filter(F.col("small_count") >= min_count).select("transaction_id", "card_id", "small_count")
+    return counted.filter(F.col("small_count") >= min_count)
+
+
+def rule_card_testing(ledger: DataFrame, max_amount: float = 2, min_count: int = 3,
+                      window_minutes: int = 10) -> DataFrame:
+    return _card_testing(ledger, max_amount, min_count, window_minutes).select("transaction_id", "card_id",
+                                                                               "small_count")
 
 
 def model_threshold_hit(min_score: float = 0.8) -> Column:
@@ -80,33 +85,34 @@ def rule_model_threshold(ledger: DataFrame, min_score: float = 0.8) -> DataFrame
     return ledger.filter(model_threshold_hit(min_score)).select("transaction_id", "fraud_score")
 
 
-def rule_impossible_travel(ledger: DataFrame, max_speed_kmh: float = 1000, window_hours: float = 2,
-                           bucket_hours: float | None = None) -> DataFrame:
-    """Rows too far from the card's previous located row for the time between them.
-
-    Only a previous row within ``window_hours`` can make a hit, so rows are bucketed by time
-    and the last ``window_hours`` of each bucket is copied into the next; ``lag`` inside a
-    (card, bucket) partition then finds every previous row that matters.
-    """
+def _impossible_travel(ledger: DataFrame, max_speed_kmh: float, window_hours: float,
+                       bucket_hours: float | None = None) -> DataFrame:
     window_us = int(window_hours * 3600 * SECOND_US)
     bucket_us = max(int((bucket_hours or 12 * window_hours) * 3600 * SECOND_US), window_us, 1)
     lat, lng = coordinates(F.col("location"))
     located = (ledger.filter(F.col("card_id").isNotNull() & F.col("timestamp").isNotNull())
-               .select("transaction_id", "card_id", lat.alias("_lat"), lng.alias("_lng"),
-                       F.unix_micros("timestamp").alias("_t"))
-               .filter(F.col("_lat").isNotNull()))
-    base = located.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us))).withColumn("_halo", F.lit(False))
-    halo = (base.filter(F.col("_t") >= (F.col("_b") + 1) * F.lit(bucket_us) - F.lit(window_us))
-            .withColumn("_b", F.col("_b") + 1).withColumn("_halo", F.lit(True)))
+               .withColumns({"_lat": lat, "_lng": lng}).filter(F.col("_lat").isNotNull()))
     order = Window.partitionBy("card_id", "_b").orderBy("_t", "transaction_id")
-    paired = base.unionByName(halo).select(
+    paired = with_halo(located, F.unix_micros("timestamp"), bucket_us, window_us).select(
         "*", *[F.lag(c).over(order).alias(f"_prev{c}") for c in ("transaction_id", "_lat", "_lng", "_t")])
     gap = (F.col("_t") - F.col("_prev_t")) / F.lit(3_600_000_000.0)
     dist = haversine_km(F.col("_prev_lat"), F.col("_prev_lng"), F.col("_lat"), F.col("_lng"))
     return (paired.filter(~F.col("_halo") & F.col("_prevtransaction_id").isNotNull())
-            .select("transaction_id", F.col("_prevtransaction_id").alias("prev_transaction_id"),
-                    dist.alias("distance_km"), gap.alias("gap_hours"))
-            .filter((F.col("gap_hours") <= window_hours) & (F.col("distance_km") > F.lit(max_speed_kmh) * F.col("gap_hours"))))
+            .withColumns({"distance_km": dist, "gap_hours": gap})
+            .filter((F.col("gap_hours") <= window_hours)
+                    & (F.col("distance_km") > F.lit(max_speed_kmh) * F.col("gap_hours"))))
+
+
+def rule_impossible_travel(ledger: DataFrame, max_speed_kmh: float = 1000, window_hours: float = 2,
+                           bucket_hours: float | None = None) -> DataFrame:
+    """Rows too far from the card's previous located row for the time between them.
+
+    Only a previous row within ``window_hours`` can make a hit, so rows are bucketed by time
+    and the last ``window_hours`` of each bucket is copied into the next; ``lag`` inside a
+    (card, bucket) partition then finds every previous row that matters.
+    """
+    return _impossible_travel(ledger, max_speed_kmh, window_hours, bucket_hours).select(
+        "transaction_id", F.col("_prevtransaction_id").alias("prev_transaction_id"), "distance_km", "gap_hours")
 
 
 def _params(conditions: str | None) -> dict:
@@ -121,11 +127,12 @@ def _has(params: dict, *keys: str) -> bool:
     return all(k in params and params[k] is not None for k in keys)
 
 
-def evaluate_rules(ledger: DataFrame, rules: DataFrame) -> DataFrame:
+def evaluate_rules(ledger: DataFrame, rules: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per (transaction, active rule) hit, with the rule's action, weight and priority.
 
     Filter-type rules (amount, time, location terms, model score) are evaluated together in one
-    scan; windowed rules (velocity, card testing, travel) get one sub-plan per parameter set.
+    scan; windowed rules (velocity, card testing, travel) get one scan per parameter set.
+    ``carry`` names further columns of the transaction to return with each hit.
     """
     active = rules.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(
         "id", "name", "rule_type", "conditions", "action", "risk_weight", "priority").collect()
@@ -154,30 +161,45 @@ def evaluate_rules(ledger: DataFrame, rules: DataFrame) -> DataFrame:
             simple.append(F.when(F.coalesce(hit, F.lit(False)), F.struct(*meta(rule))))
             continue
         if kind == "velocity" and _has(p, "count_threshold", "window_seconds"):
-            found = rule_high_velocity(ledger, int(p["count_threshold"]), int(p["window_seconds"]))
+            found = _high_velocity(ledger, int(p["count_threshold"]), int(p["window_seconds"]))
         elif kind == "pattern" and _has(p, "max_amount", "min_count", "window_minutes"):
-            found = rule_card_testing(ledger, p["max_amount"], int(p["min_count"]), int(p["window_minutes"]))
+            found = _card_testing(ledger, p["max_amount"], int(p["min_count"]), int(p["window_minutes"]))
         elif kind == "location" and _has(p, "max_speed_kmh", "window_hours"):
-            found = rule_impossible_travel(ledger, p["max_speed_kmh"], p["window_hours"])
+            found = _impossible_travel(ledger, p["max_speed_kmh"], p["window_hours"])
         else:
             continue
-        windowed.append(found.select("transaction_id", *meta(rule)))
-    columns = ["transaction_id", "rule_id", "rule_name", "action", "risk_weight", "priority"]
+        windowed.append(found.select("transaction_id", *carry, *meta(rule)))
+    columns = ["transaction_id", "rule_id", "rule_name", "action", "risk_weight", "priority", *carry]
     parts: list[DataFrame] = []
     if simple:
-        parts.append(ledger.select("transaction_id", F.explode(F.array_compact(F.array(*simple))).alias("r"))
-                     .select("transaction_id", "r.*"))
+        parts.append(ledger.select("transaction_id", *carry, F.explode(F.array_compact(F.array(*simple))).alias("r"))
+                     .select("transaction_id", *carry, "r.*"))
     parts.extend(windowed)
     if not parts:
-        return ledger.sparkSession.createDataFrame(
-            [], "transaction_id string, rule_id string, rule_name string, action string, "
-                "risk_weight decimal(5,2), priority int")
+        none = {"rule_id": "string", "rule_name": "string", "action": "string", "risk_weight": "decimal(5,2)",
+                "priority": "int"}
+        parts.append(ledger.filter(F.lit(False)).select(
+            "transaction_id", *carry, *[F.lit(None).cast(kind).alias(name) for name, kind in none.items()]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.select(*columns)
 
 
+def rule_decisions(hits: DataFrame) -> DataFrame:
+    """One decision per transaction with hits: that of the rule with the lowest priority number.
+
+    Ties go to the greater weight, then to the smaller rule id. A rule without a priority counts
+    as 100, one without a weight as 1.
+    """
+    weight = F.coalesce(F.col("risk_weight"), F.lit(1).cast("decimal(5,2)"))
+    rank = F.struct(F.coalesce(F.col("priority"), F.lit(100)), -weight, F.col("rule_id"))
+    return (hits.groupBy("transaction_id").agg(
+        F.min_by(F.struct("action", "rule_id", "rule_name"), rank).alias("first"),
+        F.count(F.lit(1)).alias("hits"), F.sum(weight).cast("decimal(15,2)").alias("total_weight"))
+        .select("transaction_id", "first.*", "hits", "total_weight"))
+
+
 def case_outcomes_by_transaction(alerts: DataFrame, cases: DataFrame) -> DataFrame:
     """Per transaction id: whether a linked case was confirmed as fraud or cleared."""
     linked = (alerts.select(F.col("id").alias("alert_id"), "transaction_id")

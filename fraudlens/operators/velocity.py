@@ -18,54 +18,85 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.operators.arrival_window import scan_groups
+from fraudlens.operators.arrival_window import VAST, exact_parts, parts_total, scan_groups
 from fraudlens.session import materialize
 
 ARRIVAL = ["broker_time", "partition", "offset"]
 SECOND_US = 1_000_000
 
 
+def with_halo(df: DataFrame, time_us: Column, bucket_us: int, window_us: int) -> DataFrame:
+    """Rows with their time (``_t``) and the start of their time bucket (``_b``).
+
+    Rows in the last ``window_us`` of a bucket appear in the next bucket too, marked ``_halo``, so
+    every trailing window lies inside one bucket. The input is read once.
+    """
+    start = F.col("_t") - F.pmod("_t", F.lit(bucket_us).cast("bigint"))
+    near_end = F.col("_t") >= start + F.lit(bucket_us - window_us)
+    return (df.withColumn("_t", time_us)
+            .withColumn("_b", F.explode(F.when(near_end, F.array(start, start + F.lit(bucket_us)))
+                                        .otherwise(F.array(start))))
+            .withColumn("_halo", F.col("_b") > F.col("_t")))
+
+
+def _counted(df: DataFrame, keys: Sequence[str], time_us: Column, tie_order: Sequence[Column], window_us: int,
+             bucket_us: int | None, name: str) -> DataFrame:
+    """Rows and halo copies with the number of rows in each one's trailing window.
+
+    A count is the rows so far less those that are too old. Both are running counts, so the work
+    grows with the rows, not with the rows times the window.
+    """
+    bucket = max(int(bucket_us or 10 * window_us), window_us, 1)
+    part = Window.partitionBy(*keys, "_b")
+    too_old = part.orderBy("_t").rangeBetween(Window.unboundedPreceding, -window_us - 1)
+    return (with_halo(df, time_us, bucket, window_us)
+            .withColumn("_so_far", F.row_number().over(part.orderBy("_t", *tie_order)))
+            .withColumn(name, (F.col("_so_far") - F.count(F.lit(1)).over(too_old)).cast("int"))
+            .drop("_so_far"))
+
+
 def trailing_window(df: DataFrame, keys: Sequence[str], time_us: Column, tie_order: Sequence[Column],
-                    window_us: int, value: Column | None = None, bucket_us: int | None = None,
-                    prefix: str = "") -> DataFrame:
-    """Adds ``{prefix}count`` (and ``{prefix}total`` with a value) over the trailing window.
+                    window_us: int, bucket_us: int | None = None, prefix: str = "") -> DataFrame:
+    """Adds ``{prefix}count`` over the trailing window.
 
     Rows of the same keys with time in ``[t - window, t)`` count, plus rows with the same time
-    that sort at or before the row by ``tie_order``; the row counts itself. Rows are bucketed by
-    time (bucket >= window) and the last ``window`` of each bucket is copied into the next one,
-    so every window lies inside one (keys, bucket) partition.
+    that sort at or before the row by ``tie_order``; the row counts itself.
     """
-    bucket = max(int(bucket_us or 10 * window_us), window_us, 1)
-    t = time_us
-    base = (df.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)))
-            .withColumn("_halo", F.lit(False)))
-    if value is not None:
-        base = base.withColumn("_v", value)
-    halo = (base.filter(F.col("_t") >= (F.col("_b") + 1) * F.lit(bucket) - F.lit(window_us))
-            .withColumn("_b", F.col("_b") + 1).withColumn("_halo", F.lit(True)))
-    both = base.unionByName(halo)
-    part = [*keys, "_b"]
-    frame = Window.partitionBy(*part).orderBy("_t").rangeBetween(-window_us, -1)
-    ties = (Window.partitionBy(*part, "_t").orderBy(*tie_order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = both.withColumn(f"{prefix}count", (F.count(F.lit(1)).over(frame)
-                                             + F.count(F.lit(1)).over(ties)).cast("int"))
-    if value is not None:
-        out = out.withColumn(f"{prefix}total", F.coalesce(F.sum("_v").over(frame), F.lit(0.0))
-                             + F.sum("_v").over(ties))
-        out = out.drop("_v")
-    return out.filter(~F.col("_halo")).drop("_t", "_b", "_halo")
+    counted = _counted(df, keys, time_us, tie_order, window_us, bucket_us, f"{prefix}count")
+    return counted.filter(~F.col("_halo")).drop("_t", "_b", "_halo")
+
+
+def window_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds ``window_total``, the sum of each row's last ``velocity_count`` amounts, and drops halo rows.
+
+    Rows come sorted by card, bucket and time. Between batches only the rows of the latest window
+    are held. Totals are exact sums of the window's own amounts (see ``exact_parts``).
+    """
+    held = pd.DataFrame({"amount": np.zeros(0), "velocity_count": np.zeros(0, np.int64)})
+    for frame in batches:
+        if frame.empty:
+            continue
+        both = pd.concat([held, frame[["amount", "velocity_count"]]], ignore_index=True)
+        amount = both["amount"].to_numpy().astype(np.float64)
+        last = np.arange(len(held), len(both))
+        first = last - both["velocity_count"].to_numpy().astype(np.int64)[len(held):] + 1
+        parts = exact_parts(amount)
+        running = np.concatenate((np.zeros((len(parts), 1), np.int64), np.cumsum(parts, axis=1)), axis=1)
+        total = parts_total(running[:, last + 1] - running[:, first])
+        for row in np.flatnonzero(~(np.abs(amount) < VAST)):
+            total[max(row - len(held), 0):np.searchsorted(first, row, side="right")] += amount[row]
+        held = both.iloc[first[-1]:]
+        yield frame.assign(window_total=total)[~frame["_halo"].to_numpy()]
 
 
 def velocity_event_time(accepted: DataFrame, window_seconds: int = 60, threshold: int = 5,
                         bucket_seconds: int | None = None) -> DataFrame:
     """Event-time window per accepted transaction, with count, total, mean and the trigger flag."""
-    window_us = window_seconds * SECOND_US
-    out = trailing_window(
-        accepted, ["card_id"], F.unix_micros("event_time"), [F.col(c) for c in ARRIVAL], window_us,
-        value=F.col("amount"), bucket_us=(bucket_seconds or 10 * window_seconds) * SECOND_US,
-        prefix="window_")
-    return (out.withColumnRenamed("window_count", "velocity_count")
+    counted = _counted(accepted, ["card_id"], F.unix_micros("event_time"), [F.col(c) for c in ARRIVAL],
+                       window_seconds * SECOND_US, bucket_seconds and bucket_seconds * SECOND_US, "velocity_count")
+    ordered = counted.sortWithinPartitions("card_id", "_b", "_t", *ARRIVAL)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema.fields)
+    return (ordered.mapInPandas(window_totals, f"{schema}, window_total double").drop("_t", "_b", "_halo")
             .withColumn("window_mean", F.col("window_total") / F.col("velocity_count"))
             .withColumn("triggered", F.col("velocity_count") > threshold))
 

@@ -17,6 +17,7 @@ from fraudlens.operators import cases as cs
 from fraudlens.operators import detector as dt
 from fraudlens.operators import ingest as ig
 from fraudlens.operators import models as md
+from fraudlens.operators import recovery as rc
 from fraudlens.operators import rules as rl
 from fraudlens.operators import stores as st
 from fraudlens.profiles import V2
@@ -140,6 +141,44 @@ def ingest_job(spark: SparkSession, records: DataFrame, accepted_dir: str, dead_
             "rejected": ig.rejected_count(records).first()["rejected"]}
 
 
+def retry_dead_letters(spark: SparkSession, tables_dir: str, store_dir: str, batch_id: str) -> dict[str, int]:
+    """Retries every dead letter and returns the number per outcome.
+
+    Recovered transactions go to the ledger store, all other letters stay in ``dead_letters``, and
+    ``retried`` keeps each letter's outcome. A rerun of the same batch replaces its own rows; another
+    batch finds the recovered transactions stored.
+    """
+    prepare_session(spark)
+    letters = read_table(spark, tables_dir, "dead_letters")
+    ledger = _stored(spark, tables_dir, store_dir, "card_ledger", batch_id)
+    retried = materialize(rc.retry_dead_letters(letters, ledger, materialize), "retried-letters")
+    _write_batch(rc.recovered_ledger_rows(retried), f"{store_dir}/card_ledger", batch_id)
+    _write_batch(letters.join(retried.filter("outcome <> 'recovered'").select("id"), "id", "left_semi"),
+                 f"{store_dir}/dead_letters", batch_id)
+    _write_batch(retried, f"{store_dir}/retried", batch_id)
+    return {row["outcome"]: row["count"] for row in retried.groupBy("outcome").count().collect()}
+
+
+def rescore_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
+    """Writes the detector's decision on every valid ledger row to a new folder; counts those and the rows left out."""
+    prepare_session(spark)
+    ledger = read_table(spark, tables_dir, "card_ledger")
+    rc.rescore_ledger(ledger, materialize).write.parquet(out_dir)
+    scored = spark.read.parquet(out_dir).count()
+    return {"scored": scored, "left_out": ledger.count() - scored}
+
+
+def refresh_snapshots(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Writes the card holders and the rule table with fresh counters as new tables under ``out_dir``."""
+    prepare_session(spark)
+    ledger, alerts, cases, holders, rules = (read_table(spark, tables_dir, name) for name in (
+        "card_ledger", "alert_log", "fraud_cases", "card_holders", "rule_book"))
+    st.refresh_card_holders(holders, st.customer_profiles(ledger, alerts)).write.parquet(
+        f"{out_dir}/card_holders.parquet")
+    outcomes = rl.rule_outcomes(rl.evaluate_rules(ledger, rules), rules, alerts, cases)
+    st.refresh_rule_counters(rules, outcomes).write.parquet(f"{out_dir}/rule_book.parquet")
+
+
 def case_workflow(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Replays the command log into new folders under ``out_dir``: the case snapshot, the
     comments to append and the audit rows to append."""
@@ -165,7 +204,7 @@ def daily_rollup_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None
     prepare_session(spark)
     ledger = read_table(spark, tables_dir, "card_ledger")
     rules = read_table(spark, tables_dir, "rule_book")
-    hits = rl.evaluate_rules(ledger, rules)
+    hits = rl.evaluate_rules(ledger, rules, carry=["created_at"])
     rollup = st.daily_rollup(ledger, read_table(spark, tables_dir, "alert_log"),
                              read_table(spark, tables_dir, "fraud_cases"), hits)
     (rollup.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")

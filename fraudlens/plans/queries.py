@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.operators import audit as au
 from fraudlens.operators import cases as cs
 from fraudlens.operators import cases_sla
 from fraudlens.operators import detector as dt
@@ -194,7 +195,7 @@ def table_constraint_check(spark, tables_dir):
 
 def daily_rollup(spark, tables_dir):
     t = _t(spark, tables_dir)
-    hits = rl.evaluate_rules(t.card_ledger, t.rule_book)
+    hits = rl.evaluate_rules(t.card_ledger, t.rule_book, carry=["created_at"])
     return st.daily_rollup(t.card_ledger, t.alert_log, t.fraud_cases, hits)
 
 
@@ -205,6 +206,21 @@ def detect_and_store_batch(spark, tables_dir):
     return spark.read.parquet(f"{store}/alerts_out").drop("batch_id")
 
 
+def retry_dead_letters(spark, tables_dir):
+    """Runs the retry job into new stores under the checkpoint folder and returns each letter's outcome."""
+    store = new_checkpoint_location(spark, "retry-stores")
+    jobs.retry_dead_letters(spark, tables_dir, store, batch_id="first")
+    return spark.read.parquet(f"{store}/retried").select(
+        "id", "outcome", "failed_fields", "transaction_id", "card_id", "amount", "event_time")
+
+
+def rescore_ledger(spark, tables_dir):
+    """Runs the rescoring job into a new folder and returns its rows."""
+    out = new_checkpoint_location(spark, "rescored-ledger")
+    jobs.rescore_ledger(spark, tables_dir, out)
+    return spark.read.parquet(out)
+
+
 # ---- cases ----------------------------------------------------------------------------------
 
 def create_cases(spark, tables_dir):
@@ -373,6 +389,20 @@ def category_alert_rates(spark, tables_dir):
     return rp.category_alert_rates(t.card_ledger, t.alert_log)
 
 
+def alert_threshold_report(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return au.alert_threshold_report(t.alert_log, t.fraud_cases)
+
+
+def fraud_loss_report(spark, tables_dir):
+    return au.fraud_loss_report(_t(spark, tables_dir).fraud_cases)
+
+
+def reconcile_alerts_with_ledger(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return au.reconcile_alerts_with_ledger(t.card_ledger, t.alert_log)
+
+
 def rule_performance(spark, tables_dir):
     return rp.rule_performance(_t(spark, tables_dir).rule_book)
 
@@ -424,6 +454,11 @@ def evaluate_rules(spark, tables_dir):
     return rl.evaluate_rules(t.card_ledger, t.rule_book)
 
 
+def rule_decisions(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return rl.rule_decisions(rl.evaluate_rules(t.card_ledger, t.rule_book))
+
+
 def rule_outcomes(spark, tables_dir):
     t = _t(spark, tables_dir)
     hits = rl.evaluate_rules(t.card_ledger, t.rule_book)

@@ -51,6 +51,10 @@ SCHEMAS: dict[str, str] = {
                  "action string, risk_weight decimal(5,2), is_active boolean, priority int, "
                  "total_triggers int, true_positives int, false_positives int, created_by string, "
                  "updated_by string, created_at timestamp, updated_at timestamp",
+    "dead_letters": "id string, original_message string, error_type string, error_message string, "
+                    "`timestamp` timestamp, topic string, `partition` int, `offset` bigint",
+    "saved_models": "id string, version string, kind string, weights array<double>, intercept double, "
+                    "means array<double>, scales array<double>, saved_at timestamp",
 }
 
 

@@ -306,20 +306,27 @@ def next_case_number(cases: DataFrame) -> DataFrame:
 def case_numbers(new_cases: DataFrame, cases: DataFrame, start: int | None = None) -> DataFrame:
     """Numbers for new cases in (created_at, alert_id) order from one never-resetting sequence.
 
-    Ranks are computed per hour of ``created_at`` and shifted by the counts of earlier hours, so
-    no single task orders all new cases.
+    Cases are ranked within one write time and the first two characters of their alert id, then
+    shifted by the counts before them, so no single task orders all new cases, even if they share
+    their write time.
     """
-    hour = F.date_trunc("hour", "created_at")
-    keyed = new_cases.select("alert_id", "created_at", hour.alias("_hour"))
+    keyed = new_cases.select("alert_id", "created_at", F.substring("alert_id", 1, 2).alias("_prefix"))
     within = keyed.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("_hour").orderBy("created_at", "alert_id")))
-    per_hour = keyed.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_hour.withColumn("_before", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        Window.partitionBy("created_at", "_prefix").orderBy("alert_id")))
+    earlier = (Window.unboundedPreceding, -1)
+    cells = keyed.groupBy(F.date_trunc("hour", "created_at").alias("_hour"), "created_at", "_prefix").agg(
+        F.count(F.lit(1)).alias("_n"))
+    hours = cells.groupBy("_hour").agg(F.sum("_n").alias("_n")).select(
+        F.col("_hour").alias("_h"), F.sum("_n").over(Window.orderBy("_hour").rowsBetween(*earlier)).alias("_hours"))
+    cells = cells.withColumn("_cells", F.sum("_n").over(
+        Window.partitionBy("_hour").orderBy("created_at", "_prefix").rowsBetween(*earlier)))
+    offsets = cells.join(hours, F.col("_hour").eqNullSafe(F.col("_h"))).select(
+        F.col("created_at").alias("_at"), F.col("_prefix").alias("_p"),
+        (F.coalesce("_cells", F.lit(0)) + F.coalesce("_hours", F.lit(0))).alias("_before"))
     first = (F.lit(start).alias("start") if start is not None else None)
     begin = cases.sparkSession.range(1).select(first) if first is not None else next_case_number(cases)
-    offsets = offsets.select(F.col("_hour").alias("_h"), "_before")
-    numbered = (within.join(offsets, within["_hour"].eqNullSafe(offsets["_h"])).drop("_h").crossJoin(begin))
+    same_cell = F.col("created_at").eqNullSafe(F.col("_at")) & F.col("_prefix").eqNullSafe(F.col("_p"))
+    numbered = within.join(offsets, same_cell).crossJoin(begin)
     number = F.col("start") + F.col("_before") + F.col("_rank") - 1
     return numbered.select("alert_id", case_number(F.col("created_at"), number).alias("case_number"))
 

@@ -213,10 +213,17 @@ def dead_letters(routed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_standard(records: DataFrame) -> DataFrame:
-    """Accepted transactions under the deployed rules; fields unchanged."""
-    parsed = decode_records(records).filter("is_object")
-    return parsed.filter(F.size(standard_checks(parsed)) == 0).select(*PARSED_COLUMNS)
+def ingest_standard(records: DataFrame, metric: str | None = None) -> DataFrame:
+    """Accepted transactions under the deployed rules; fields unchanged.
+
+    With ``metric``, Spark counts ``records`` and ``rejected`` under that name as the rows pass by.
+    """
+    decoded = decode_records(records)
+    accepted = F.col("is_object") & (F.size(standard_checks(decoded)) == 0)
+    if metric:
+        decoded = decoded.observe(metric, F.count(F.lit(1)).alias("records"),
+                                  F.count(F.when(~accepted, 1)).alias("rejected"))
+    return decoded.filter(accepted).select(*PARSED_COLUMNS)
 
 
 def ingest_strict_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:

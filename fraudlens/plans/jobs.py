@@ -168,15 +168,20 @@ def rescore_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[s
     return {"scored": scored, "left_out": ledger.count() - scored}
 
 
-def refresh_snapshots(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Writes the card holders and the rule table with fresh counters as new tables under ``out_dir``."""
+def refresh_card_holders(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Writes the merged card-holder snapshot as a new table."""
     prepare_session(spark)
-    ledger, alerts, cases, holders, rules = (read_table(spark, tables_dir, name) for name in (
-        "card_ledger", "alert_log", "fraud_cases", "card_holders", "rule_book"))
-    st.refresh_card_holders(holders, st.customer_profiles(ledger, alerts)).write.parquet(
-        f"{out_dir}/card_holders.parquet")
+    ledger, alerts, holders = (read_table(spark, tables_dir, n) for n in ("card_ledger", "alert_log", "card_holders"))
+    st.refresh_card_holders(holders, st.customer_profiles(ledger, alerts)).write.parquet(out_dir)
+
+
+def refresh_rule_counters(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Writes the rule table with fresh trigger and outcome counters as a new table."""
+    prepare_session(spark)
+    ledger, alerts, cases, rules = (read_table(spark, tables_dir, n) for n in (
+        "card_ledger", "alert_log", "fraud_cases", "rule_book"))
     outcomes = rl.rule_outcomes(rl.evaluate_rules(ledger, rules), rules, alerts, cases)
-    st.refresh_rule_counters(rules, outcomes).write.parquet(f"{out_dir}/rule_book.parquet")
+    st.refresh_rule_counters(rules, outcomes).write.parquet(out_dir)
 
 
 def case_workflow(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -227,25 +232,3 @@ def train_and_save_forest(spark: SparkSession, tables_dir: str, path: str, trees
     md.save_forest(nodes, stats, psi, offset, path)
     nodes.unpersist()
     return offset
-
-
-def score_with_saved_model(spark: SparkSession, tables_dir: str, path: str | None) -> DataFrame:
-    """Every accepted record scored by the saved forest and scaler; the deployed rule score
-    (raw points / 100) where no model loads."""
-    prepare_session(spark)
-    records = read_table(spark, tables_dir, "txn_messages")
-    accepted = materialize(ig.ingest_standard(records))
-    featured = dt.with_tiered_score(dt.transaction_features(accepted))
-    loaded = None
-    if path:
-        try:
-            loaded = md.load_forest(spark, path)
-        except Exception:
-            loaded = None
-    if loaded is None:
-        return featured.select("topic", "partition", "offset", F.col("raw_score").alias("fraud_score"),
-                               F.lit("rules").alias("scored_by"))
-    nodes, stats, psi, offset = loaded
-    scaled = md.standardize(featured, stats)
-    scored, _ = md.isolation_forest_scores(scaled, nodes, psi, offset=offset)
-    return scored.select("topic", "partition", "offset", "fraud_score", F.lit("isolation_forest").alias("scored_by"))

@@ -64,7 +64,10 @@ def ingest_strict(spark, tables_dir):
 
 
 def publish_transaction_messages(spark, tables_dir):
-    return topic.transaction_messages(_t(spark, tables_dir).card_ledger)
+    """Writes the ledger as a new topic folder and returns its messages."""
+    out = new_checkpoint_location(spark, "published")
+    topic.write_messages(topic.transaction_messages(_t(spark, tables_dir).card_ledger), out, "card-transactions")
+    return topic.read_records(spark, out).select("key", "value")
 
 
 def publish_alert_messages(spark, tables_dir):
@@ -172,17 +175,19 @@ def customer_profiles(spark, tables_dir):
 
 
 def refresh_card_holders(spark, tables_dir):
-    t = _t(spark, tables_dir)
-    merged = st.refresh_card_holders(t.card_holders, st.customer_profiles(t.card_ledger, t.alert_log))
-    return merged.select("card_id", "customer_name", "risk_score", "risk_level", "total_transactions",
-                         "total_spent", "total_alerts", "first_transaction_at", "last_transaction_at")
+    """Writes the refreshed card-holder table to a new folder and returns its main columns."""
+    out = new_checkpoint_location(spark, "card-holders")
+    jobs.refresh_card_holders(spark, tables_dir, out)
+    return spark.read.parquet(out).select(
+        "card_id", "customer_name", "risk_score", "risk_level", "total_transactions", "total_spent", "total_alerts",
+        "first_transaction_at", "last_transaction_at")
 
 
 def refresh_rule_counters(spark, tables_dir):
-    t = _t(spark, tables_dir)
-    outcomes = rl.rule_outcomes(rl.evaluate_rules(t.card_ledger, t.rule_book), t.rule_book, t.alert_log,
-                                t.fraud_cases)
-    return st.refresh_rule_counters(t.rule_book, outcomes).select(
+    """Writes the refreshed rule table to a new folder and returns its counters."""
+    out = new_checkpoint_location(spark, "rule-book")
+    jobs.refresh_rule_counters(spark, tables_dir, out)
+    return spark.read.parquet(out).select(
         "id", "name", "is_active", "total_triggers", "true_positives", "false_positives")
 
 
@@ -478,11 +483,10 @@ def standardize_features(spark, tables_dir):
 
 
 def fit_isolation_forest(spark, tables_dir):
-    """Trains the forest and returns its node table (one row per tree node)."""
-    featured = _training_features(spark, tables_dir)
-    scaled = md.standardize(featured, md.scaler_stats(featured))
-    nodes, _ = md.fit_isolation_forest(scaled)
-    return nodes
+    """Trains the forest, saves it with its scaler and returns the saved node table (one row per tree node)."""
+    path = new_checkpoint_location(spark, "forest")
+    jobs.train_and_save_forest(spark, tables_dir, path)
+    return md.load_forest(spark, path)[0]
 
 
 def isolation_forest_scores(spark, tables_dir):
@@ -510,9 +514,7 @@ def classifier_scores(spark, tables_dir):
 
 
 def score_with_model_or_rules(spark, tables_dir):
-    """Scores with a forest saved under the checkpoint folder; rule scores where none loads."""
-    from fraudlens.plans.jobs import score_with_saved_model, train_and_save_forest
-
-    path = new_checkpoint_location(spark, "forest")
-    train_and_save_forest(spark, tables_dir, path)
-    return score_with_saved_model(spark, tables_dir, path)
+    """Every accepted record scored by the newest usable saved model, or by the rules where none is."""
+    scored = dt.with_tiered_score(dt.transaction_features(_accepted(spark, tables_dir)))
+    return md.score_with_model_or_rules(scored, _t(spark, tables_dir).saved_models).select(
+        *POSITION, "fraud_score", "scored_by")

@@ -83,12 +83,20 @@ def alert_messages(alerts: DataFrame, profile: str = "v2") -> DataFrame:
                          F.encode(F.to_json(payload, {"ignoreNullFields": "false"}), "UTF-8").alias("value"))
 
 
+def as_records(messages: DataFrame, topic: str) -> DataFrame:
+    """Key/value messages with the broker record columns; each Spark partition is a topic partition."""
+    return messages.select(
+        "key", "value", F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
 def write_messages(messages: DataFrame, path: str, topic: str, *, kafka: dict[str, str] | None = None) -> None:
-    """Write key/value messages to a Kafka topic, or to a Parquet folder with the record columns."""
+    """Write key/value messages to a Kafka topic, or to a new Parquet folder with the record columns."""
     if kafka is not None:
         writer = messages.withColumn("topic", F.lit(topic)).write.format("kafka")
         for k, v in kafka.items():
             writer = writer.option(k, v)
         writer.save()
         return
-    messages.withColumn("topic", F.lit(topic)).write.mode("append").parquet(path)
+    as_records(messages, topic).write.parquet(path)

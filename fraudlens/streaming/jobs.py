@@ -12,8 +12,9 @@ the stream with an ``availableNow`` trigger and return the sink's final result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fraudlens.operators import detector as dt
@@ -25,6 +26,7 @@ from fraudlens.sources.tables import table_path
 from fraudlens.streaming.state import STATE_SCHEMA, window_state_update
 
 SECOND_US = 1_000_000
+INGEST_METRIC = "ingest"
 PASSTHROUGH = ["topic", "partition", "offset", "broker_time", "transaction_id", "card_id", "amount",
                "event_time", "offset_minutes", "location", "merchant_category"]
 WINDOW_OUT = ("topic string, partition int, offset bigint, broker_time timestamp, transaction_id string, "
@@ -35,7 +37,13 @@ WINDOW_OUT = ("topic string, partition int, offset bigint, broker_time timestamp
 
 def accepted_stream(records: DataFrame, profile: str = "v2") -> DataFrame:
     """Accepted transactions of a record stream under the deployed (v2) or strict (v1) rules."""
-    return ig.ingest_strict(records) if profile == "v1" else ig.ingest_standard(records)
+    return ig.ingest_strict(records) if profile == "v1" else ig.ingest_standard(records, INGEST_METRIC)
+
+
+def rejected_records(query: StreamingQuery) -> int:
+    """Records that the deployed rules rejected in the micro-batches whose progress the query still reports."""
+    counts = [progress["observedMetrics"].get(INGEST_METRIC) for progress in query.recentProgress]
+    return sum(row["rejected"] for row in counts if row is not None)
 
 
 def start_dead_letters(records: DataFrame, sink: str, checkpoint: str, available_now: bool = False):
@@ -195,40 +203,48 @@ def stream_minute_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("per_second", F.col("transactions") / F.lit(60.0)).orderBy("minute"))
 
 
-def stream_running_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per micro-batch: running transactions, alerts, violations, alert rate, and the mean
-    broker-to-event delay of the last 100 alerts so far."""
-    base = new_checkpoint_location(spark, "stream-metrics")
-    windowed = windowed_stream(accepted_stream(_replay(spark, tables_dir)))
-
+def running_metrics_writer(out_dir: str):
+    """``foreachBatch`` function: a micro-batch's totals and the delays of its last 100 alerts."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         decided = dt.decide(dt.with_tiered_score(dt.with_features(batch)), V2)
         delay = (F.unix_micros("broker_time") - F.unix_micros("event_time")) / 1000.0
-        partial = decided.agg(
-            F.count(F.lit(1)).alias("transactions"), F.count_if("is_alert").alias("alerts"),
-            F.count_if("velocity_triggered").alias("violations"))
-        last = (decided.filter("is_alert").orderBy(F.col("broker_time").desc(), F.col("offset").desc()).limit(100)
-                .select(delay.alias("latency_ms"), F.lit(epoch_id).alias("batch")))
-        partial.withColumn("batch", F.lit(epoch_id)).write.mode("append").parquet(f"{base}/partials")
-        last.write.mode("append").parquet(f"{base}/latencies")
-
-    (windowed.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    from pyspark.sql import Window
-    partials = spark.read.parquet(f"{base}/partials").dropDuplicates(["batch"])
-    running = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = partials.select(
-        "batch", F.sum("transactions").over(running).alias("transactions"),
-        F.sum("alerts").over(running).alias("alerts"), F.sum("violations").over(running).alias("violations"))
-    latencies = spark.read.parquet(f"{base}/latencies")
-    recent = (latencies.groupBy("batch").agg(F.avg("latency_ms").alias("batch_latency_ms")))
-    return (totals.join(recent, "batch", "left")
-            .withColumn("fraud_rate", F.round(F.when(F.col("transactions") > 0,
-                                                     F.col("alerts") / F.col("transactions") * 100)
-                                              .otherwise(F.lit(0.0)), 2))
+        totals = decided.agg(F.count(F.lit(1)).alias("transactions"), F.count_if("is_alert").alias("alerts"),
+                             F.count_if("velocity_triggered").alias("violations"))
+        latest = (decided.filter("is_alert").select("broker_time", "partition", "offset", delay.alias("latency_ms"))
+                  .orderBy(F.desc("broker_time"), F.desc("partition"), F.desc("offset")).limit(100))
+        _write(totals, f"{out_dir}/totals", f"{epoch_id:012d}")
+        _write(latest, f"{out_dir}/latencies", f"{epoch_id:012d}")
+
+    return write
+
+
+def running_metrics(totals: DataFrame, latencies: DataFrame) -> DataFrame:
+    """Per micro-batch: running transactions, alerts and violations, the alert rate in percent, and the
+    mean event-to-broker delay of the last 100 alerts so far, whichever batches they came in."""
+    batch = F.col("batch_id").cast("long").alias("batch")
+    so_far = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    arrival = ["batch", "broker_time", "partition", "offset"]
+    last_hundred = Window.orderBy(*arrival).rowsBetween(-99, Window.currentRow)
+    recent = (latencies.withColumn("batch", batch).withColumn("mean", F.avg("latency_ms").over(last_hundred))
+              .groupBy("batch").agg(F.max_by("mean", F.struct(*arrival)).alias("mean")))
+    counts = ["transactions", "alerts", "violations"]
+    return (totals.withColumn("batch", batch).join(recent, "batch", "left")
+            .select("batch", *[F.sum(c).over(so_far).alias(c) for c in counts],
+                    F.last("mean", ignorenulls=True).over(so_far).alias("latency_ms"))
+            .withColumn("fraud_rate", F.when(F.col("transactions") > 0, F.round(
+                F.col("alerts") / F.col("transactions") * 100, 2)).otherwise(F.lit(0.0)))
             .orderBy("batch"))
 
 
+def stream_running_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running metrics after each micro-batch of the replayed topic."""
+    base = new_checkpoint_location(spark, "stream-metrics")
+    windowed = windowed_stream(accepted_stream(_replay(spark, tables_dir)))
+    (windowed.writeStream.foreachBatch(running_metrics_writer(base)).option("checkpointLocation", f"{base}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return running_metrics(spark.read.parquet(f"{base}/totals"), spark.read.parquet(f"{base}/latencies"))
+
+
 def stream_idle_eviction(spark: SparkSession, tables_dir: str, idle_seconds: int = 300) -> DataFrame:
     """Window rows with state that is dropped once a card is idle ``idle_seconds`` of broker time;
     a card seen again after eviction starts a fresh window."""

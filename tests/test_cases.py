@@ -122,3 +122,16 @@ def test_case_numbers_keep_cases_without_time(spark, odd_dir):
     numbered = cs.case_numbers(new, cases)
     assert numbered.count() == new.count()
     assert numbered.select("alert_id").distinct().count() == new.count()
+
+
+def test_cases_of_one_write_time_are_numbered_by_alert(spark):
+    from datetime import datetime
+
+    ids = [f"{a}{b}{c}" for a in "0af" for b in "19" for c in "xyz"]
+    times = [datetime(2025, 3, 1, 10), datetime(2025, 3, 1, 10, 30), datetime(2025, 3, 2)]
+    rows = [(f"{id}{i}", at) for i, at in enumerate(times) for id in reversed(ids)]
+    new = spark.createDataFrame(rows, "alert_id string, created_at timestamp")
+    got = {r.alert_id: int(r.case_number.split("-")[-1])
+           for r in cs.case_numbers(new, spark.createDataFrame([], "case_number string"), start=1).collect()}
+    assert sorted(got, key=got.get) == [id for id, _ in sorted(rows, key=lambda r: (r[1], r[0]))]
+    assert sorted(got.values()) == list(range(1, len(rows) + 1))

@@ -52,3 +52,30 @@ def test_scaler_and_forest_laws(spark, sf001):
     extreme = spark.createDataFrame([([8.0] * 8,)], "scaled array<double>")
     probe, _ = md.isolation_forest_scores(extreme, nodes, psi, offset=offset)
     assert probe.first()["fraud_score"] > median
+
+
+def test_the_newest_usable_model_scores_and_rules_stand_in(spark):
+    from datetime import datetime
+
+    from fraudlens.sources.tables import SCHEMAS
+
+    def model(kind, day, weights=8, means=None, scales=None, intercept=0.5):
+        return (f"m{day}", f"v{day}", kind, [1.0] + [0.0] * (weights - 1), intercept, means, scales, datetime(2025, 3, day))
+
+    rows = spark.createDataFrame([([2.0] + [0.0] * 7, 0.3), ([float("nan")] + [0.0] * 7, 0.4)],
+                                 "features array<double>, raw_score double")
+
+    def scores(*models):
+        saved = spark.createDataFrame(list(models), SCHEMAS["saved_models"])
+        got = md.score_with_model_or_rules(rows, saved).orderBy("raw_score").collect()
+        return [(round(r.fraud_score, 6), r.scored_by) for r in got]
+
+    sigmoid = lambda x: round(1 / (1 + math.exp(-x)), 6)
+    rules = (0.4, "rules")
+    assert scores() == [(0.3, "rules"), rules]
+    assert scores(model("unknown", 3), model("probability", 2, weights=7), model("label", 1, scales=[1.0] * 8)) == [
+        (0.3, "rules"), rules]
+    assert scores(model("probability", 1), model("unknown", 2)) == [(sigmoid(2.5), "v1"), rules]
+    assert scores(model("decision", 2), model("probability", 1)) == [(sigmoid(-2.5), "v2"), rules]
+    assert scores(model("label", 1, means=[1.0] * 8, scales=[2.0] * 8)) == [(0.9, "v1"), rules]
+    assert scores(model("label", 1, intercept=-3.0)) == [(0.1, "v1"), rules]

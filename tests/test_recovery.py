@@ -79,7 +79,8 @@ def test_the_rule_with_the_lowest_priority_number_decides(spark):
 
 
 def test_refreshed_snapshots_are_stable(spark, sf0001, scratch_dir):
-    jobs.refresh_snapshots(spark, sf0001, scratch_dir)
+    jobs.refresh_card_holders(spark, sf0001, f"{scratch_dir}/card_holders.parquet")
+    jobs.refresh_rule_counters(spark, sf0001, f"{scratch_dir}/rule_book.parquet")
     holders = read_table(spark, scratch_dir, "card_holders")
     rules = read_table(spark, scratch_dir, "rule_book")
     assert holders.count() == holders.select("card_id").distinct().count()

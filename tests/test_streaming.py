@@ -186,3 +186,27 @@ def test_idle_cards_lose_their_window(spark, scratch_dir):
     assert evicting[2] == 1
     # the record that arrives behind all earlier ones gets its row too
     assert set(evicting) == {0, 1, 2, 3}
+
+
+def test_running_metrics_average_the_last_hundred_alerts_over_batches(spark):
+    from datetime import datetime
+
+    totals = spark.createDataFrame([(200, 80, 5, 0), (50, 40, 1, 1), (10, 0, 0, 2)],
+                                   "transactions long, alerts long, violations long, batch_id int")
+    rows = [(datetime(2025, 3, 3), 0, i, 1.0 if i < 80 else 3.0, int(i >= 80)) for i in range(120)]
+    latencies = spark.createDataFrame(rows, "broker_time timestamp, partition int, offset long, latency_ms double, "
+                                            "batch_id int")
+    got = [tuple(r) for r in sj.running_metrics(totals, latencies).collect()]
+    assert got == [(0, 200, 80, 5, 1.0, 40.0), (1, 250, 120, 6, 1.8, 48.0), (2, 260, 120, 6, 1.8, 46.15)]
+
+
+def test_stream_counts_rejected_records(spark, sf0001, scratch_dir):
+    from fraudlens.operators.ingest import rejected_count
+    from fraudlens.sources.tables import table_path
+
+    path = table_path(sf0001, "txn_messages")
+    query = sj.start_fraud_detection(read_record_stream(spark, path), f"{scratch_dir}/stores", f"{scratch_dir}/state",
+                                     available_now=True)
+    query.awaitTermination()
+    want = rejected_count(spark.read.parquet(path)).first()["rejected"]
+    assert sj.rejected_records(query) == want > 0

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm import mixing, multi_index, neighbours, packing, quality, sharding, simhash, substrings, toxicity
+from fraudlens.llm import whitening
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +63,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     rows = table(spark, tables_dir, "embeddings")
     return neighbours.nearest_vectors(rows, rows.where("vec_id % 50 = 0"), nearest=5)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's 16 leading whitened coordinates."""
+    whitened = whitening.whiten(table(spark, tables_dir, "embeddings"), components=16)
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS long)"))

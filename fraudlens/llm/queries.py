@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import mixing, multi_index, neighbours, packing, quality, sharding, simhash, substrings, toxicity
-from fraudlens.llm import whitening
+from fraudlens.llm import (licenses, mixing, multi_index, neighbours, packing, quality, sharding, simhash, substrings,
+                           toxicity, whitening)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's 16 leading whitened coordinates."""
     whitened = whitening.whiten(table(spark, tables_dir, "embeddings"), components=16)
     return whitened.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names, by exact phrases and by altered notices."""
+    return licenses.scan_licenses(table(spark, tables_dir, "documents"))

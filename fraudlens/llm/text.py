@@ -101,8 +101,8 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * _BYTE_POWERS.down[starts])
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Blocks over a text column; a null text counts as empty."""
+def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, blanks: np.ndarray = _BLANK) -> Iterator[TextBlock]:
+    """Blocks over a text column; a null text counts as empty. ``blanks`` marks the bytes between words."""
     column = column.cast(pa.binary() if pa.types.is_string(column.type) else pa.large_binary()).cast(pa.large_binary())
     if column.null_count:
         column = column.fill_null(b"")
@@ -115,13 +115,13 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
     while row < len(column):
         stop = int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1
         stop = min(max(stop, row + 1), len(column))
-        yield _block(row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row])
+        yield _block(row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], blanks)
         row = stop
 
 
-def _block(first_row: int, data: np.ndarray, bounds: np.ndarray) -> TextBlock:
+def _block(first_row: int, data: np.ndarray, bounds: np.ndarray, blanks: np.ndarray) -> TextBlock:
     solid = np.zeros(len(data) + 2, bool)
-    np.logical_not(_BLANK[data], out=solid[1:-1])
+    np.logical_not(blanks[data], out=solid[1:-1])
     begins = solid[1:-1] & ~solid[:-2]
     finishes = solid[1:-1] & ~solid[2:]
     inner = bounds[1:-1]

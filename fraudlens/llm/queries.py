@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import (licenses, mixing, multi_index, neighbours, packing, quality, sharding, simhash, substrings,
+from fraudlens.llm import (alignment, licenses, mixing, multi_index, neighbours, packing, quality, sharding, simhash, substrings,
                            toxicity, whitening)
 
 
@@ -74,3 +74,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses that each document names, by exact phrases and by altered notices."""
     return licenses.scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match up in each document, and how common those matches are."""
+    return alignment.align_tokens(table(spark, tables_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])

@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from fraudlens.llm.packing import byte_encoding
 from fraudlens.session import materialize
 
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 18
 LONGEST = 64
 FREQUENT = 1 << 16
 
@@ -36,15 +36,14 @@ class Vocabulary:
     """The bytes of each token, their number, and which tokens begin with a space."""
 
     tokens: list[bytes]
+    lengths: list[int]
     sizes: np.ndarray
     spaced: np.ndarray
 
     @staticmethod
     def of(tokens: list[bytes]) -> Vocabulary:
-        return Vocabulary(tokens, np.array([len(t) for t in tokens], np.int64), np.array([t[:1] == b" " for t in tokens]))
-
-    def spells(self, ids: np.ndarray, text: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist())) == text
+        lengths = [len(t) for t in tokens]
+        return Vocabulary(tokens, lengths, np.array(lengths, np.int64), np.array([t[:1] == b" " for t in tokens]))
 
 
 @lru_cache(1)
@@ -60,40 +59,39 @@ def vocabularies(tokenizer_dir: str) -> tuple[Vocabulary, SentencePieceProcessor
 
 @dataclass(frozen=True, eq=False)
 class Aligned:
-    """The groups of one window: their number, the token pairs linked and how often, and the groups as text."""
+    """The groups of one window: their number, how often each token pair is linked, and the groups as text."""
 
     groups: int
-    pairs: np.ndarray  # id of A in the upper 32 bits, id of B in the lower
-    times: np.ndarray
+    links: dict[int, int]  # by id of A in the upper 32 bits and id of B in the lower
     written: str
 
 
-def align_window(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Aligned:
+def align_window(a: tuple[int, ...], b: tuple[int, ...], a_lengths: list[int], b_lengths: list[int]) -> Aligned:
     """Cuts two runs of tokens for the same bytes wherever both have an end, and links within the groups."""
-    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    _, a_cut, b_cut = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-    pairs, times, written, i, j = [], [], [], 0, 0
-    for x, y in zip((a_cut + 1).tolist(), (b_cut + 1).tolist()):
-        left, right = a[i:x].tolist(), b[j:y].tolist()
-        written.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-        if len(left) == len(right) == 1:
-            pairs.append(np.array([left[0] << 32 | right[0]]))
-            times.append(np.ones(1, np.int64))
+    links: dict[int, int] = {}
+    written, i, j, x, y, a_end, b_end = [], 0, 0, 1, 1, a_lengths[a[0]], b_lengths[b[0]]
+    while True:
+        if a_end < b_end:
+            a_end, x = a_end + a_lengths[a[x]], x + 1
+        elif b_end < a_end:
+            b_end, y = b_end + b_lengths[b[y]], y + 1
         else:
-            ours, our_times = np.unique(a[i:x], return_counts=True)
-            theirs, their_times = np.unique(b[j:y], return_counts=True)
-            pairs.append((ours.astype(np.int64)[:, None] << 32 | theirs.astype(np.int64)).ravel())
-            times.append(np.outer(our_times, their_times).ravel())
-        i, j = x, y
-    return Aligned(len(written), *_added(np.concatenate(pairs), np.concatenate(times)), ";".join(written))
-
-
-def _added(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair once, with the sum of its times."""
-    distinct, at = np.unique(pairs, return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, at, times)
-    return distinct, total
+            left, right = a[i:x], b[j:y]
+            written.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+            if len(left) + len(right) <= LONGEST:
+                for ours in left:
+                    for other in right:
+                        pair = ours << 32 | other
+                        links[pair] = links.get(pair, 0) + 1
+            else:
+                theirs = Counter(right).items()
+                for ours, times in Counter(left).items():
+                    for other, again in theirs:
+                        pair = ours << 32 | other
+                        links[pair] = links.get(pair, 0) + times * again
+            if x == len(a):
+                return Aligned(len(written), links, ";".join(written))
+            i, j, a_end, b_end, x, y = x, y, a_lengths[a[x]], b_lengths[b[y]], x + 1, y + 1
 
 
 class Aligner:
@@ -102,49 +100,54 @@ class Aligner:
     def __init__(self, tokenizer_dir: str):
         self.encode = byte_encoding(tokenizer_dir)
         self.a, self.pieces, self.b = vocabularies(tokenizer_dir)
-        self.windows: dict[tuple[bytes, bytes], Aligned] = {}
+        self.windows: dict[tuple[tuple[int, ...], tuple[int, ...]], Aligned] = {}
+
+    def tokens(self, text: str) -> tuple[np.ndarray, list[int]] | None:
+        """Both encodings of the text, or nothing if one of them does not spell a space and the text.
 
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Both encodings of the text, or nothing if one of them does not spell a space and the text."""
+        The byte-level vocabulary only splits bytes, so it spells them if their number is right.
+        """
         if not text:
             return None
-        a, b = self.encode(" " + text).astype(np.int32), np.array(self.pieces.encode(text), np.int32)
-        spelled = b" " + text.encode()
-        return (a, b) if self.a.spells(a, spelled) and self.b.spells(b, spelled) else None
+        a, b, spelled = self.encode(" " + text), self.pieces.encode(text), b" " + text.encode()
+        same = self.a.sizes[a].sum() == len(spelled) and b"".join(map(self.b.tokens.__getitem__, b)) == spelled
+        return (a, b) if same else None
 
-    def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First token of each window in both encodings, and their ends."""
-        a_begin, b_begin = np.cumsum(self.a.sizes[a]) - self.a.sizes[a], np.cumsum(self.b.sizes[b]) - self.b.sizes[b]
+    def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
+        """First token of each window but the first in both encodings, and their numbers of tokens."""
+        a_sizes, b_sizes = self.a.sizes[a], self.b.sizes[b]
         a_at, b_at = np.flatnonzero(self.a.spaced[a]), np.flatnonzero(self.b.spaced[b])
-        shared, left, right = np.intersect1d(a_begin[a_at], b_begin[b_at], assume_unique=True, return_indices=True)
-        left, right = a_at[left], b_at[right]
-        if not len(shared) or shared[0]:
-            left, right = np.append(0, left), np.append(0, right)
-        return np.append(left, len(a)), np.append(right, len(b))
+        a_begin, b_begin = (np.cumsum(a_sizes) - a_sizes)[a_at], (np.cumsum(b_sizes) - b_sizes)[b_at]
+        near = np.minimum(np.searchsorted(b_begin, a_begin), max(0, len(b_begin) - 1))
+        shared = (b_begin[near] == a_begin) & (a_begin > 0) if len(b_begin) else np.zeros(len(a_begin), bool)
+        return [*a_at[shared].tolist(), len(a)], [*b_at[near[shared]].tolist(), len(b)]
 
-    def align(self, a: np.ndarray, b: np.ndarray) -> list[Aligned]:
+    def align(self, a: np.ndarray, b: list[int]) -> list[Aligned]:
         """The alignment of each window of a document."""
-        a_cuts, b_cuts = self.cuts(a, b)
-        a_raw, b_raw, found = a.tobytes(), b.tobytes(), []
+        a_cuts, b_cuts = self.cuts(a, np.array(b, np.int64))
+        a_ids, b_ids, found, known = tuple(a.tolist()), tuple(b), [], self.windows
         i, j = 0, 0
-        for x, y in zip(a_cuts[1:].tolist(), b_cuts[1:].tolist()):
-            key = a_raw[4 * i:4 * x], b_raw[4 * j:4 * y]
-            window = self.windows.get(key)
+        for x, y in zip(a_cuts, b_cuts):
+            key = a_ids[i:x], b_ids[j:y]
+            window = known.get(key)
             if window is None:
-                window = align_window(a[i:x], b[j:y], self.a.sizes[a[i:x]], self.b.sizes[b[j:y]])
+                window = align_window(*key, self.a.lengths, self.b.lengths)
                 if x - i + y - j <= LONGEST:
-                    if len(self.windows) == REMEMBERED:
-                        self.windows.clear()
-                    self.windows[key] = window
+                    if len(known) == REMEMBERED:
+                        known.clear()
+                    known[key] = window
             found.append(window)
             i, j = x, y
         return found
 
 
-def _links(windows: list[Aligned]) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs linked in a document and how often, from its windows."""
-    distinct = Counter(windows)
-    return _added(np.concatenate([w.pairs for w in distinct]), np.concatenate([w.times * n for w, n in distinct.items()]))
+def _links(windows: list[Aligned]) -> dict[int, int]:
+    """How often each pair is linked in a document, from its windows."""
+    total: dict[int, int] = {}
+    for window, seen in Counter(windows).items():
+        for pair, times in window.links.items():
+            total[pair] = total.get(pair, 0) + times * seen
+    return total
 
 
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -163,20 +166,24 @@ def aligned_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
         aligner = Aligner(tokenizer_dir)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part, out = batch.slice(at, 256), []
+                part, out, pairs, times, ends = batch.slice(at, 256), [], [], [], [0]
                 for text in part.column(1):
                     tokens = aligner.tokens(text.as_py())
                     if tokens is None:
-                        out.append((0, 0, 0, 0, "", [], []))
-                        continue
-                    windows = aligner.align(*tokens)
-                    pairs, times = _links(windows)
-                    digest = hashlib.sha256(";".join([w.written for w in windows]).encode()).hexdigest()
-                    out.append((len(tokens[0]), len(tokens[1]), sum(w.groups for w in windows), int(times.sum()), digest, pairs, times))
-                *counts, digest, pairs, times = zip(*out)
+                        out.append((0, 0, 0, 0, ""))
+                    else:
+                        windows = aligner.align(*tokens)
+                        links = _links(windows)
+                        pairs += links.keys()
+                        times += links.values()
+                        out.append((len(tokens[0]), len(tokens[1]), sum(w.groups for w in windows), sum(links.values()),
+                                    hashlib.sha256(";".join([w.written for w in windows]).encode()).hexdigest()))
+                    ends.append(len(pairs))
+                *counts, digest = zip(*out)
+                ends = pa.array(ends, pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(c, pa.int64()) for c in counts), pa.array(digest, pa.string()),
-                     pa.array(pairs, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))],
+                     *(pa.ListArray.from_arrays(ends, pa.array(v, pa.int64())) for v in (pairs, times))],
                     names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, ALIGNED)

@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,12 @@ class Vocabulary:
     """The bytes of each token, their number, and which tokens begin with a space."""
 
     tokens: list[bytes]
-    lengths: list[int]
     sizes: np.ndarray
     spaced: np.ndarray
 
     @staticmethod
     def of(tokens: list[bytes]) -> Vocabulary:
-        lengths = [len(t) for t in tokens]
-        return Vocabulary(tokens, lengths, np.array(lengths, np.int64), np.array([t[:1] == b" " for t in tokens]))
+        return Vocabulary(tokens, np.array([len(t) for t in tokens], np.int64), np.array([t[:1] == b" " for t in tokens]))
 
 
 @lru_cache(1)
@@ -57,7 +56,7 @@ def vocabularies(tokenizer_dir: str) -> tuple[Vocabulary, SentencePieceProcessor
     return Vocabulary.of([ranks[i] for i in range(len(ranks))]), pieces, Vocabulary.of(spelled)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True, eq=False, slots=True)
 class Aligned:
     """The groups of one window: their number, how often each token pair is linked, and the groups as text."""
 
@@ -66,32 +65,35 @@ class Aligned:
     written: str
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_lengths: list[int], b_lengths: list[int]) -> Aligned:
-    """Cuts two runs of tokens for the same bytes wherever both have an end, and links within the groups."""
+def align_window(a: tuple[int, ...], b: tuple[int, ...], a_tokens: list[bytes], b_tokens: list[bytes]) -> Aligned | None:
+    """Cuts two runs of tokens wherever both have an end, and links within the groups.
+
+    None if the runs do not spell the same bytes.
+    """
+    left, right = [a_tokens[i] for i in a], [b_tokens[i] for i in b]
+    if b"".join(left) != b"".join(right):
+        return None
+    a_ends, b_ends = list(accumulate(map(len, left))), list(accumulate(map(len, right)))
     links: dict[int, int] = {}
-    written, i, j, x, y, a_end, b_end = [], 0, 0, 1, 1, a_lengths[a[0]], b_lengths[b[0]]
-    while True:
-        if a_end < b_end:
-            a_end, x = a_end + a_lengths[a[x]], x + 1
-        elif b_end < a_end:
-            b_end, y = b_end + b_lengths[b[y]], y + 1
+    written, i, j = [], 0, 0
+    b_place = {end: y for y, end in enumerate(b_ends, 1)}
+    for x, end in enumerate(a_ends, 1):
+        y = b_place.get(end)
+        if y is None:
+            continue
+        if x - i == 1 == y - j:
+            pair = a[i] << 32 | b[j]
+            links[pair] = links.get(pair, 0) + 1
+            written.append(f"{a[i]}|{b[j]}")
         else:
-            left, right = a[i:x], b[j:y]
-            written.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            if len(left) + len(right) <= LONGEST:
-                for ours in left:
-                    for other in right:
-                        pair = ours << 32 | other
-                        links[pair] = links.get(pair, 0) + 1
-            else:
-                theirs = Counter(right).items()
-                for ours, times in Counter(left).items():
-                    for other, again in theirs:
-                        pair = ours << 32 | other
-                        links[pair] = links.get(pair, 0) + times * again
-            if x == len(a):
-                return Aligned(len(written), links, ";".join(written))
-            i, j, a_end, b_end, x, y = x, y, a_lengths[a[x]], b_lengths[b[y]], x + 1, y + 1
+            written.append(f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}")
+            theirs = Counter(b[j:y]).items() if y - j > LONGEST else [(other, 1) for other in b[j:y]]
+            for ours, times in Counter(a[i:x]).items() if x - i > LONGEST else [(ours, 1) for ours in a[i:x]]:
+                for other, again in theirs:
+                    pair = ours << 32 | other
+                    links[pair] = links.get(pair, 0) + times * again
+        i, j = x, y
+    return Aligned(len(written), links, ";".join(written))
 
 
 class Aligner:
@@ -103,15 +105,14 @@ class Aligner:
         self.windows: dict[tuple[tuple[int, ...], tuple[int, ...]], Aligned] = {}
 
     def tokens(self, text: str) -> tuple[np.ndarray, list[int]] | None:
-        """Both encodings of the text, or nothing if one of them does not spell a space and the text.
+        """Both encodings of a space and the text; nothing if the text is empty or their bytes differ in number.
 
-        The byte-level vocabulary only splits bytes, so it spells them if their number is right.
+        The byte-level vocabulary only joins the bytes that it is given, so its tokens always spell them.
         """
         if not text:
             return None
-        a, b, spelled = self.encode(" " + text), self.pieces.encode(text), b" " + text.encode()
-        same = self.a.sizes[a].sum() == len(spelled) and b"".join(map(self.b.tokens.__getitem__, b)) == spelled
-        return (a, b) if same else None
+        a, b = self.encode(" " + text), self.pieces.encode(text)
+        return (a, b) if self.a.sizes[a].sum() == self.b.sizes[b].sum() else None
 
     def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
         """First token of each window but the first in both encodings, and their numbers of tokens."""
@@ -122,8 +123,12 @@ class Aligner:
         shared = (b_begin[near] == a_begin) & (a_begin > 0) if len(b_begin) else np.zeros(len(a_begin), bool)
         return [*a_at[shared].tolist(), len(a)], [*b_at[near[shared]].tolist(), len(b)]
 
-    def align(self, a: np.ndarray, b: list[int]) -> list[Aligned]:
-        """The alignment of each window of a document."""
+    def align(self, text: str) -> tuple[int, int, list[Aligned]]:
+        """The numbers of tokens of a text and the alignment of each window; zeros and none without tokens."""
+        tokens = self.tokens(text)
+        if tokens is None:
+            return 0, 0, []
+        a, b = tokens
         a_cuts, b_cuts = self.cuts(a, np.array(b, np.int64))
         a_ids, b_ids, found, known = tuple(a.tolist()), tuple(b), [], self.windows
         i, j = 0, 0
@@ -131,14 +136,16 @@ class Aligner:
             key = a_ids[i:x], b_ids[j:y]
             window = known.get(key)
             if window is None:
-                window = align_window(*key, self.a.lengths, self.b.lengths)
+                window = align_window(*key, self.a.tokens, self.b.tokens)
+                if window is None:
+                    return 0, 0, []
                 if x - i + y - j <= LONGEST:
                     if len(known) == REMEMBERED:
                         known.clear()
                     known[key] = window
             found.append(window)
             i, j = x, y
-        return found
+        return len(a), len(b), found
 
 
 def _links(windows: list[Aligned]) -> dict[int, int]:
@@ -168,16 +175,12 @@ def aligned_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
             for at in range(0, batch.num_rows, 256):
                 part, out, pairs, times, ends = batch.slice(at, 256), [], [], [], [0]
                 for text in part.column(1):
-                    tokens = aligner.tokens(text.as_py())
-                    if tokens is None:
-                        out.append((0, 0, 0, 0, ""))
-                    else:
-                        windows = aligner.align(*tokens)
-                        links = _links(windows)
-                        pairs += links.keys()
-                        times += links.values()
-                        out.append((len(tokens[0]), len(tokens[1]), sum(w.groups for w in windows), sum(links.values()),
-                                    hashlib.sha256(";".join([w.written for w in windows]).encode()).hexdigest()))
+                    n_a, n_b, windows = aligner.align(text.as_py())
+                    links = _links(windows)
+                    pairs += links.keys()
+                    times += links.values()
+                    digest = hashlib.sha256(";".join([w.written for w in windows]).encode()).hexdigest() if windows else ""
+                    out.append((n_a, n_b, sum([w.groups for w in windows]), sum(links.values()), digest))
                     ends.append(len(pairs))
                 *counts, digest = zip(*out)
                 ends = pa.array(ends, pa.int32())

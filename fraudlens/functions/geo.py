@@ -14,8 +14,8 @@ COORDINATE_PATTERN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*,\s*([+-]?(?:\d+(?:\
 def coordinates(location: Column) -> tuple[Column, Column]:
     """(latitude, longitude) when the text is two decimal numbers in range, else nulls."""
     match = location.rlike(COORDINATE_PATTERN)
-    lat = F.regexp_extract(location, COORDINATE_PATTERN, 1).cast("double")
-    lng = F.regexp_extract(location, COORDINATE_PATTERN, 2).cast("double")
+    lat = F.regexp_extract(location, COORDINATE_PATTERN, 1).try_cast("double")
+    lng = F.regexp_extract(location, COORDINATE_PATTERN, 2).try_cast("double")
     ok = match & lat.between(-90, 90) & lng.between(-180, 180)
     return F.when(ok, lat), F.when(ok, lng)
 

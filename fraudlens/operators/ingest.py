@@ -22,9 +22,22 @@ PAYLOAD_KEYS = ["transaction_id", "card_id", "amount", "timestamp", "location",
 # characters str.strip() removes: Unicode white space plus the ASCII separators 0x1C-0x1F
 _STRIP_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 _UUID_HEX = r"\A[0-9a-fA-F]{32}\z"
-# NaN and +-Infinity in value position (after ':', '[' or ','), as some JSON writers emit them
-_NON_FINITE_TOKEN = r"([:\[,]\s*)(?:-?Infinity|NaN)(?=\s*[,\]}])"
-_NON_FINITE_AMOUNT = r'"amount"\s*:\s*(-?Infinity|NaN)\s*[,}]'
+# Numbers that stand in for bare words that some JSON writers emit as numbers
+_NON_FINITE = {"NaN": 1.234567891e305, "Infinity": 1.234567892e305, "-Infinity": 1.234567893e305}
+
+
+def _with_stand_ins(text: Column) -> Column:
+    """JSON text with the bare words NaN and +-Infinity, where a value may stand, as numbers."""
+    for word, number in _NON_FINITE.items():
+        text = F.regexp_replace(text, rf"([:\[,]\s*){word}(?=\s*[,\]}}])", f"$1{number!r}")
+    return text
+
+
+def _without_stand_ins(number: Column) -> Column:
+    value = number
+    for word, stand_in in _NON_FINITE.items():
+        value = F.when(number == stand_in, F.lit(float(word))).otherwise(value)
+    return value
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -45,8 +58,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     non_finite = text.contains("NaN") | text.contains("Infinity")
 
     def parsed(wrapped: Column) -> Column:
-        # JSON readers that accept NaN and Infinity as numbers: re-parse with those tokens as null
-        loose = F.when(non_finite, F.try_parse_json(F.regexp_replace(wrapped, _NON_FINITE_TOKEN, "$1null")))
+        # JSON readers may accept NaN and Infinity as numbers
+        loose = F.when(non_finite, F.try_parse_json(_with_stand_ins(wrapped)))
         return F.coalesce(F.try_parse_json(wrapped), loose)
 
     # The parser stops after the first JSON value. A text that is valid both as the one member of an
@@ -56,7 +69,6 @@ def decode_records(records: DataFrame) -> DataFrame:
     stage2 = stage1.select(
         "*",
         F.when(F.col("utf8_ok") & element.isNotNull(), F.try_variant_get(member, "$.v", "variant")).alias("_doc"),
-        F.when(non_finite, F.regexp_extract(text, _NON_FINITE_AMOUNT, 1)).otherwise(F.lit("")).alias("_amount_token"),
     )
     stage3 = stage2.select("*", F.schema_of_variant("_doc").alias("_kind"))
     json_ok = F.col("_doc").isNotNull()
@@ -64,15 +76,15 @@ def decode_records(records: DataFrame) -> DataFrame:
         *POSITION, "broker_time", "value", "utf8_ok",
         json_ok.alias("json_ok"),
         (json_ok & F.col("_kind").startswith("OBJECT")).alias("is_object"),
-        "_doc", "_amount_token",
+        "_doc",
     )
     doc = F.when(F.col("is_object"), F.col("_doc"))
     stage5 = stage4.select(
-        *POSITION, "broker_time", "value", "utf8_ok", "json_ok", "is_object", "_amount_token",
+        *POSITION, "broker_time", "value", "utf8_ok", "json_ok", "is_object",
         *[field_variant(doc, name).alias(f"_v_{name}") for name in PAYLOAD_KEYS],
     )
     stage6 = stage5.select(
-        *POSITION, "broker_time", "value", "utf8_ok", "json_ok", "is_object", "_amount_token",
+        *POSITION, "broker_time", "value", "utf8_ok", "json_ok", "is_object",
         *[F.col(f"_v_{name}") for name in PAYLOAD_KEYS],
         *[F.schema_of_variant(f"_v_{name}").alias(f"_k_{name}") for name in PAYLOAD_KEYS],
     )
@@ -81,9 +93,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         *POSITION, "broker_time", "value", "utf8_ok", "json_ok", "is_object",
         string_value(F.col("_v_transaction_id"), F.col("_k_transaction_id")).alias("transaction_id"),
         string_value(F.col("_v_card_id"), F.col("_k_card_id")).alias("card_id"),
-        F.when(F.col("is_object") & (F.col("_amount_token") != ""),
-               F.col("_amount_token").cast("double"))
-        .otherwise(amount_value(F.col("_v_amount"), F.col("_k_amount"))).alias("amount"),
+        _without_stand_ins(amount_value(F.col("_v_amount"), F.col("_k_amount"))).alias("amount"),
         instant.alias("event_time"),
         offset.alias("offset_minutes"),
         string_value(F.col("_v_location"), F.col("_k_location")).alias("location"),
@@ -213,17 +223,23 @@ def dead_letters(routed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_standard(records: DataFrame, metric: str | None = None) -> DataFrame:
-    """Accepted transactions under the deployed rules; fields unchanged.
+def ingest_standard(records: DataFrame) -> DataFrame:
+    """Accepted transactions under the deployed rules; fields unchanged."""
+    decoded = decode_records(records)
+    return decoded.filter(F.col("is_object") & (F.size(standard_checks(decoded)) == 0)).select(*PARSED_COLUMNS)
+
+
+def rejected_standard(records: DataFrame) -> DataFrame:
+    """(hour, error) of every record that the deployed rules turn away, by broker time.
 
-    With ``metric``, Spark counts ``records`` and ``rejected`` under that name as the rows pass by.
+    The error is ``Invalid JSON`` for text that is no JSON document, and ``Processing error`` for
+    records without a value, other bytes, JSON that is no object and fields that fail a check.
     """
     decoded = decode_records(records)
     accepted = F.col("is_object") & (F.size(standard_checks(decoded)) == 0)
-    if metric:
-        decoded = decoded.observe(metric, F.count(F.lit(1)).alias("records"),
-                                  F.count(F.when(~accepted, 1)).alias("rejected"))
-    return decoded.filter(accepted).select(*PARSED_COLUMNS)
+    return decoded.filter(~accepted).select(
+        F.date_trunc("hour", "broker_time").alias("hour"),
+        F.when(F.col("utf8_ok") & ~F.col("json_ok"), "Invalid JSON").otherwise("Processing error").alias("error"))
 
 
 def ingest_strict_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:

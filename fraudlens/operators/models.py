@@ -227,7 +227,8 @@ def classifier_scores(featured: DataFrame, model, column: str = "features") -> D
     """Fraud probability from a fitted MLlib classifier, clipped to [0, 1].
 
     The class-1 probability is used when the model gives probabilities (the only one when it
-    gives one); otherwise the raw prediction maps to 0.9 for label 1 and 0.1 for others.
+    gives one). A model that gives margins scores by the margin of its first class, which is low for
+    fraud. Otherwise the prediction maps to 0.9 for label 1 and 0.1 for others.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
@@ -236,6 +237,8 @@ def classifier_scores(featured: DataFrame, model, column: str = "features") -> D
     if "probability" in out.columns:
         probs = vector_to_array("probability")
         score = F.when(F.size(probs) > 1, probs[1]).otherwise(probs[0])
+    elif "rawPrediction" in out.columns:
+        score = 1 / (1 + F.exp(vector_to_array("rawPrediction")[0]))
     else:
         score = F.when(F.col("prediction") == 1, F.lit(0.9)).otherwise(F.lit(0.1))
     return out.withColumn("fraud_score", F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)))

@@ -123,67 +123,110 @@ def _params(conditions: str | None) -> dict:
     return value if isinstance(value, dict) else {}
 
 
-def _has(params: dict, *keys: str) -> bool:
-    return all(k in params and params[k] is not None for k in keys)
+def _numbers(params: dict, *keys: str) -> bool:
+    """Whether all these parameters are numbers; a rule without them is skipped."""
+    return all(isinstance(params.get(k), (int, float)) and not isinstance(params[k], bool) for k in keys)
+
+
+class CardWindows:
+    """What the rules need to know of a card's earlier rows, for several windows in one sorted pass.
+
+    Rows lie in time buckets of four times the longest window, which has at most ``longest_us``
+    microseconds, with the last part of each bucket copied into the next. Rows without a card or a
+    time take no part in any window and are spread over many buckets.
+    """
+
+    def __init__(self, ledger: DataFrame, longest_us: int):
+        bucket_us = 4 * max(longest_us, 15 * 60 * SECOND_US)
+        self.placed = F.col("card_id").isNotNull() & F.col("_t").isNotNull()
+        timed = ledger.withColumn("_t", F.unix_micros("timestamp"))
+        start = F.col("_t") - F.pmod("_t", F.lit(bucket_us))
+        near_end = F.col("_t") >= start + F.lit(bucket_us - longest_us)
+        buckets = (F.when(~self.placed, F.array(F.xxhash64("transaction_id")))
+                   .when(near_end, F.array(start, start + F.lit(bucket_us))).otherwise(F.array(start)))
+        self.rows = timed.withColumn("_b", F.explode(buckets)).withColumn("_own", ~self.placed | (F.col("_b") <= F.col("_t")))
+        self.card = Window.partitionBy("card_id", "_b")
+        self.in_order = self.card.orderBy("_t", "transaction_id")
+
+    def count(self, counts: Column, window_us: int) -> Column:
+        """Rows of the card that match ``counts`` in the window up to each row, itself included."""
+        one = F.when(counts, 1).otherwise(0)
+        so_far = F.sum(one).over(self.in_order.rowsBetween(Window.unboundedPreceding, 0))
+        too_old = F.sum(one).over(self.card.orderBy("_t").rangeBetween(Window.unboundedPreceding, -window_us - 1))
+        return so_far - F.coalesce(too_old, F.lit(0))
+
+    def previous(self, value: Column) -> Column:
+        """The last value of the card before each row that is not null."""
+        return F.last(value, ignorenulls=True).over(self.in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _row_hit(kind: str, p: dict) -> Column | None:
+    """The condition of a rule that looks at one row only; none for other rules."""
+    if kind == "amount" and _numbers(p, "min_amount"):
+        return large_amount_hit(p["min_amount"])
+    if kind == "time" and _numbers(p, "start_hour", "end_hour"):
+        return night_hit(int(p["start_hour"]), int(p["end_hour"]))
+    if kind == "location" and isinstance(p.get("countries"), list):
+        return matched_term([str(t) for t in p["countries"]]).isNotNull()
+    if kind == "ml_threshold" and _numbers(p, "min_score"):
+        return model_threshold_hit(p["min_score"])
+    return None
+
+
+def _window_us(kind: str, p: dict) -> int | None:
+    """The length of the window of a rule that looks at a card's earlier rows; none for other rules."""
+    if kind == "velocity" and _numbers(p, "count_threshold", "window_seconds"):
+        return int(p["window_seconds"]) * SECOND_US
+    if kind == "pattern" and _numbers(p, "max_amount", "min_count", "window_minutes"):
+        return int(p["window_minutes"]) * 60 * SECOND_US
+    if kind == "location" and _numbers(p, "max_speed_kmh", "window_hours"):
+        return int(p["window_hours"] * 3600 * SECOND_US)
+    return None
+
+
+def _window_hit(kind: str, p: dict, windows: CardWindows, window_us: int) -> Column:
+    if kind == "velocity":
+        return windows.count(windows.placed, window_us) > int(p["count_threshold"])
+    if kind == "pattern":
+        small = F.col("amount") < F.lit(p["max_amount"])
+        return small & (windows.count(small, window_us) >= int(p["min_count"]))
+    lat, lng = coordinates(F.col("location"))
+    before = windows.previous(F.when(lat.isNotNull(), F.struct(lat.alias("lat"), lng.alias("lng"), F.col("_t").alias("t"))))
+    hours = (F.col("_t") - before["t"]) / F.lit(3_600_000_000.0)
+    distance = haversine_km(before["lat"], before["lng"], lat, lng)
+    return lat.isNotNull() & (hours <= p["window_hours"]) & (distance > F.lit(p["max_speed_kmh"]) * hours)
 
 
 def evaluate_rules(ledger: DataFrame, rules: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per (transaction, active rule) hit, with the rule's action, weight and priority.
 
-    Filter-type rules (amount, time, location terms, model score) are evaluated together in one
-    scan; windowed rules (velocity, card testing, travel) get one scan per parameter set.
+    The ledger is read once, whatever the number of rules. Rules with windows share one shuffle and
+    sort by card and time. A rule whose parameters are missing or of the wrong kind is skipped.
     ``carry`` names further columns of the transaction to return with each hit.
     """
     active = rules.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(
         "id", "name", "rule_type", "conditions", "action", "risk_weight", "priority").collect()
-    simple: list[Column] = []
-    windowed: list[DataFrame] = []
-
-    def meta(rule) -> list[Column]:
-        return [F.lit(rule["id"]).alias("rule_id"), F.lit(rule["name"]).alias("rule_name"),
-                F.lit(rule["action"]).alias("action"),
-                F.lit(rule["risk_weight"]).cast("decimal(5,2)").alias("risk_weight"),
-                F.lit(rule["priority"]).cast("int").alias("priority")]
-
-    for rule in active:
-        p = _params(rule["conditions"])
-        kind = rule["rule_type"]
-        hit = None
-        if kind == "amount" and _has(p, "min_amount"):
-            hit = large_amount_hit(p["min_amount"])
-        elif kind == "time" and _has(p, "start_hour", "end_hour"):
-            hit = night_hit(int(p["start_hour"]), int(p["end_hour"]))
-        elif kind == "location" and _has(p, "countries"):
-            hit = matched_term([str(t) for t in p["countries"]]).isNotNull()
-        elif kind == "ml_threshold" and _has(p, "min_score"):
-            hit = model_threshold_hit(p["min_score"])
+    judged = [(rule, _params(rule["conditions"])) for rule in active]
+    lengths = {rule["id"]: _window_us(rule["rule_type"], p) for rule, p in judged if _row_hit(rule["rule_type"], p) is None}
+    lengths = {rule_id: length for rule_id, length in lengths.items() if length is not None}
+    rows = ledger.select(*dict.fromkeys(["transaction_id", "card_id", "timestamp", "amount", "location", "fraud_score", *carry]))
+    windows = CardWindows(rows, max(lengths.values())) if lengths else None
+    hits = {}
+    for rule, p in judged:
+        hit = _row_hit(rule["rule_type"], p)
+        if hit is None and rule["id"] in lengths:
+            hit = windows.placed & _window_hit(rule["rule_type"], p, windows, lengths[rule["id"]])
         if hit is not None:
-            simple.append(F.when(F.coalesce(hit, F.lit(False)), F.struct(*meta(rule))))
-            continue
-        if kind == "velocity" and _has(p, "count_threshold", "window_seconds"):
-            found = _high_velocity(ledger, int(p["count_threshold"]), int(p["window_seconds"]))
-        elif kind == "pattern" and _has(p, "max_amount", "min_count", "window_minutes"):
-            found = _card_testing(ledger, p["max_amount"], int(p["min_count"]), int(p["window_minutes"]))
-        elif kind == "location" and _has(p, "max_speed_kmh", "window_hours"):
-            found = _impossible_travel(ledger, p["max_speed_kmh"], p["window_hours"])
-        else:
-            continue
-        windowed.append(found.select("transaction_id", *carry, *meta(rule)))
-    columns = ["transaction_id", "rule_id", "rule_name", "action", "risk_weight", "priority", *carry]
-    parts: list[DataFrame] = []
-    if simple:
-        parts.append(ledger.select("transaction_id", *carry, F.explode(F.array_compact(F.array(*simple))).alias("r"))
-                     .select("transaction_id", *carry, "r.*"))
-    parts.extend(windowed)
-    if not parts:
-        none = {"rule_id": "string", "rule_name": "string", "action": "string", "risk_weight": "decimal(5,2)",
-                "priority": "int"}
-        parts.append(ledger.filter(F.lit(False)).select(
-            "transaction_id", *carry, *[F.lit(None).cast(kind).alias(name) for name, kind in none.items()]))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*columns)
+            hits[f"_hit{len(hits)}"] = (hit, F.struct(
+                F.lit(rule["id"]).alias("rule_id"), F.lit(rule["name"]).alias("rule_name"), F.lit(rule["action"]).alias("action"),
+                F.lit(rule["risk_weight"]).cast("decimal(5,2)").alias("risk_weight"),
+                F.lit(rule["priority"]).cast("int").alias("priority")))
+    flagged = (windows.rows if windows else rows.withColumn("_own", F.lit(True))).select(
+        "transaction_id", *carry, "_own", *[hit.alias(name) for name, (hit, _) in hits.items()])
+    found = F.array(*[F.when(F.col(name), rule) for name, (_, rule) in hits.items()]) if hits else F.expr(
+        "CAST(array() AS array<struct<rule_id: string, rule_name: string, action: string, risk_weight: decimal(5,2), priority: int>>)")
+    return (flagged.filter("_own").select("transaction_id", *carry, F.explode(F.array_compact(found)).alias("r"))
+            .select("transaction_id", "r.*", *carry))
 
 
 def rule_decisions(hits: DataFrame) -> DataFrame:

@@ -33,9 +33,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _written(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
+def _written(spark: SparkSession, store_dir: str, name: str, columns: str | None = None) -> DataFrame:
     """All rows that jobs have written to a store, with their ``batch_id``; none before the first write."""
-    schema = SCHEMAS[name] + ", batch_id string"
+    schema = (columns or SCHEMAS[name]) + ", batch_id string"
     try:
         return spark.read.schema(schema).parquet(f"{store_dir}/{name}").select(*_names(schema))
     except AnalysisException as error:
@@ -81,8 +81,19 @@ def detect_and_store(spark: SparkSession, tables_dir: str, store_dir: str, batch
     return counts
 
 
+def publish_alerts(messages: DataFrame, alert_topic: str, batch_id: str, kafka: dict[str, str] | None = None) -> None:
+    """Sends a batch's alert messages to a Kafka topic, or writes them as its partition of a folder.
+
+    The folder holds each message once. A Kafka topic gets a batch's messages again if the batch is retried.
+    """
+    if kafka is not None:
+        topic.write_messages(messages, "", alert_topic, kafka=kafka)
+    else:
+        _write_batch(messages, alert_topic, batch_id)
+
+
 def store_scored(spark: SparkSession, scored: DataFrame, tables_dir: str | None, store_dir: str, batch_id: str,
-                 alert_topic_dir: str | None = None) -> dict[str, int]:
+                 alert_topic_dir: str | None = None, kafka: dict[str, str] | None = None) -> dict[str, int]:
     """Merges scored rows (accepted rows with ``is_alert`` and the final score) into the stores.
 
     New cards, first-seen transactions, every alert and a numbered case per new HIGH or
@@ -90,6 +101,7 @@ def store_scored(spark: SparkSession, scored: DataFrame, tables_dir: str | None,
     ``store_dir``; inserts anti-join against the base tables in ``tables_dir`` (when given) and
     against other batches, so rewriting the same batch replaces its rows. Rows whose amount does
     not fit the stored precision are kept apart in ``unstorable`` and counted; they stop nothing.
+    With ``kafka`` options ``alert_topic_dir`` names a topic instead of a folder.
     """
     fits = F.coalesce(st.stored_amount(F.col("amount")).isNotNull(), F.lit(False))
     _write_batch(scored.filter(~fits).select("topic", "partition", "offset", "transaction_id", "card_id", "amount"),
@@ -117,7 +129,7 @@ def store_scored(spark: SparkSession, scored: DataFrame, tables_dir: str | None,
         _append_alerts(spark, alert_rows, store_dir, batch_id)
         _write_batch(new_cases, f"{store_dir}/fraud_cases", batch_id)
         if alert_topic_dir:
-            _write_batch(topic.alert_messages(alert_rows, "v2"), alert_topic_dir, batch_id)
+            publish_alerts(topic.alert_messages(alert_rows, "v2"), alert_topic_dir, batch_id, kafka)
         counts = {name: _batch_rows(spark, store_dir, name, batch_id) for name in BATCH_TABLES}
         return counts | {"unstorable": scored.filter(~fits).count()}
     finally:
@@ -146,15 +158,21 @@ def retry_dead_letters(spark: SparkSession, tables_dir: str, store_dir: str, bat
 
     Recovered transactions go to the ledger store, all other letters stay in ``dead_letters``, and
     ``retried`` keeps each letter's outcome. A rerun of the same batch replaces its own rows; another
-    batch finds the recovered transactions stored.
+    batch finds the recovered transactions stored, and keeps only letters that no batch has recovered
+    or kept.
     """
     prepare_session(spark)
     letters = read_table(spark, tables_dir, "dead_letters")
     ledger = _stored(spark, tables_dir, store_dir, "card_ledger", batch_id)
     retried = materialize(rc.retry_dead_letters(letters, ledger, materialize), "retried-letters")
     _write_batch(rc.recovered_ledger_rows(retried), f"{store_dir}/card_ledger", batch_id)
-    _write_batch(letters.join(retried.filter("outcome <> 'recovered'").select("id"), "id", "left_semi"),
-                 f"{store_dir}/dead_letters", batch_id)
+    other_batch = F.col("batch_id") != batch_id
+    settled = materialize(
+        _written(spark, store_dir, "dead_letters").filter(other_batch).select("id")
+        .union(_written(spark, store_dir, "retried", "id string, outcome string")
+               .filter(other_batch & (F.col("outcome") == "recovered")).select("id")), "settled-letters")
+    _write_batch(letters.join(retried.filter("outcome <> 'recovered'").select("id"), "id", "left_semi")
+                 .join(settled, "id", "left_anti"), f"{store_dir}/dead_letters", batch_id)
     _write_batch(retried, f"{store_dir}/retried", batch_id)
     return {row["outcome"]: row["count"] for row in retried.groupBy("outcome").count().collect()}
 

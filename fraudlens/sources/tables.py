@@ -7,6 +7,8 @@ query keeps and filters reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
     "txn_messages": "key binary, value binary, topic string, `partition` int, `offset` bigint, "
@@ -62,8 +64,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one stored table under ``tables_dir`` with its declared schema."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, jdbc: dict[str, str] | None = None) -> DataFrame:
+    """Scan one stored table under ``tables_dir`` with its declared schema.
+
+    With ``jdbc`` options (``driver``, ``user``, ``partitionColumn``, ...) ``tables_dir`` is the URL of a
+    database that has a table of that name.
+    """
+    if jdbc is not None:
+        stored = spark.read.format("jdbc").options(**jdbc).option("url", tables_dir).option("dbtable", name).load()
+        return stored.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(SCHEMAS[name])])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 

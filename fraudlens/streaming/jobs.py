@@ -26,7 +26,6 @@ from fraudlens.sources.tables import table_path
 from fraudlens.streaming.state import STATE_SCHEMA, window_state_update
 
 SECOND_US = 1_000_000
-INGEST_METRIC = "ingest"
 PASSTHROUGH = ["topic", "partition", "offset", "broker_time", "transaction_id", "card_id", "amount",
                "event_time", "offset_minutes", "location", "merchant_category"]
 WINDOW_OUT = ("topic string, partition int, offset bigint, broker_time timestamp, transaction_id string, "
@@ -37,13 +36,26 @@ WINDOW_OUT = ("topic string, partition int, offset bigint, broker_time timestamp
 
 def accepted_stream(records: DataFrame, profile: str = "v2") -> DataFrame:
     """Accepted transactions of a record stream under the deployed (v2) or strict (v1) rules."""
-    return ig.ingest_strict(records) if profile == "v1" else ig.ingest_standard(records, INGEST_METRIC)
+    return ig.ingest_strict(records) if profile == "v1" else ig.ingest_standard(records)
 
 
-def rejected_records(query: StreamingQuery) -> int:
-    """Records that the deployed rules rejected in the micro-batches whose progress the query still reports."""
-    counts = [progress["observedMetrics"].get(INGEST_METRIC) for progress in query.recentProgress]
-    return sum(row["rejected"] for row in counts if row is not None)
+def start_rejected_counts(records: DataFrame, store_dir: str, checkpoint: str, available_now: bool = False):
+    """Counts the records that the deployed rules turn away, per hour of broker time and error.
+
+    Each micro-batch writes its own counts to ``rejected`` under ``store_dir``, where they stay. A
+    batch that is repeated after a restart replaces its counts.
+    """
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        _write(batch.groupBy("hour", "error").agg(F.count(F.lit(1)).alias("rejected")), f"{store_dir}/rejected", f"{epoch_id:012d}")
+
+    writer = ig.rejected_standard(records).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+
+
+def rejected_records(spark: SparkSession, store_dir: str) -> DataFrame:
+    """(hour, error, rejected) over all micro-batches that ``start_rejected_counts`` has finished so far."""
+    counts = spark.read.schema("hour timestamp, error string, rejected bigint, batch_id string").parquet(f"{store_dir}/rejected")
+    return counts.groupBy("hour", "error").agg(F.sum("rejected").alias("rejected"))
 
 
 def start_dead_letters(records: DataFrame, sink: str, checkpoint: str, available_now: bool = False):
@@ -102,7 +114,7 @@ def start_velocity_state(records: DataFrame, sink: str, checkpoint: str, window_
 
 
 def detection_batch_writer(store_dir: str, alert_topic_dir: str | None = None, threshold: int = 5,
-                           tables_dir: str | None = None, profile: str = "v2"):
+                           tables_dir: str | None = None, profile: str = "v2", kafka: dict[str, str] | None = None):
     """``foreachBatch`` function: scores a micro-batch of windowed rows and writes its outputs.
 
     Alerts go to ``alerts_out``. The deployed profile also merges cards, transactions, stored
@@ -110,7 +122,7 @@ def detection_batch_writer(store_dir: str, alert_topic_dir: str | None = None, t
     writes no tables and publishes alerts keyed by card. Each write overwrites the partition
     ``batch_id=<epoch>``, so a replayed epoch after a restart replaces its own rows.
     """
-    from fraudlens.plans.jobs import store_scored
+    from fraudlens.plans.jobs import publish_alerts, store_scored
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"{epoch_id:012d}"
@@ -129,9 +141,9 @@ def detection_batch_writer(store_dir: str, alert_topic_dir: str | None = None, t
                         "merchant_category", "fraud_score", "fraud_reason", "risk_level", "velocity_triggered",
                         "velocity_count", F.current_timestamp().alias("detected_at"),
                         F.lit(None).cast("decimal(10,3)").alias("latency_ms"))
-                    _write(topic.alert_messages(stamped, "v1"), alert_topic_dir, batch_id)
+                    publish_alerts(topic.alert_messages(stamped, "v1"), alert_topic_dir, batch_id, kafka)
             else:
-                store_scored(batch.sparkSession, decided, tables_dir, store_dir, batch_id, alert_topic_dir)
+                store_scored(batch.sparkSession, decided, tables_dir, store_dir, batch_id, alert_topic_dir, kafka)
         finally:
             decided.unpersist()
 
@@ -144,12 +156,15 @@ def _write(df: DataFrame, path: str, batch_id: str) -> None:
 
 
 def start_fraud_detection(records: DataFrame, store_dir: str, checkpoint: str, alert_topic_dir: str | None = None,
-                          available_now: bool = False, tables_dir: str | None = None, profile: str = "v2"):
+                          available_now: bool = False, tables_dir: str | None = None, profile: str = "v2",
+                          kafka: dict[str, str] | None = None):
     """The detector as a stream; ``tables_dir`` names the stored tables new rows are checked
-    against. For the strict profile, start ``start_dead_letters`` on the same records too."""
+    against. With ``kafka`` options (``kafka.bootstrap.servers``, ...) alerts go to the topic that
+    ``alert_topic_dir`` names, otherwise to a folder. Start ``start_rejected_counts`` on the same
+    records to count what is turned away, or ``start_dead_letters`` for the strict profile."""
     windowed = windowed_stream(accepted_stream(records, profile))
     writer = windowed.writeStream.foreachBatch(
-        detection_batch_writer(store_dir, alert_topic_dir, tables_dir=tables_dir, profile=profile)) \
+        detection_batch_writer(store_dir, alert_topic_dir, tables_dir=tables_dir, profile=profile, kafka=kafka)) \
         .option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
@@ -183,9 +198,18 @@ def stream_fraud_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = new_checkpoint_location(spark, "stream-detect")
     start_fraud_detection(_replay(spark, tables_dir), f"{base}/stores", f"{base}/checkpoint",
                           f"{base}/alert_topic", available_now=True, tables_dir=tables_dir).awaitTermination()
+    start_rejected_counts(_replay(spark, tables_dir), f"{base}/stores", f"{base}/rejected-checkpoint",
+                          available_now=True).awaitTermination()
     return spark.read.parquet(f"{base}/stores/alerts_out").drop("batch_id")
 
 
+def stream_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the topic that the deployed rules turn away, per hour and error."""
+    base = new_checkpoint_location(spark, "stream-rejected")
+    start_rejected_counts(_replay(spark, tables_dir), base, f"{base}/checkpoint", available_now=True).awaitTermination()
+    return rejected_records(spark, base)
+
+
 def stream_minute_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records per minute of broker time; complete-mode state, no record dropped as late."""
     base = new_checkpoint_location(spark, "stream-minute")

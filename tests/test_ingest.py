@@ -5,6 +5,7 @@ import pytest
 
 from fraudlens.operators import ingest as ig
 from fraudlens.sources.tables import read_table
+from fraudlens.sources.topic import RECORD_SCHEMA
 from tests import python_model as pm
 
 POS = ["topic", "partition", "offset"]
@@ -120,6 +121,17 @@ def test_json_edge_cases_match_python(spark):
     assert amounts[2] != amounts[2] and amounts[3] == float("-inf")
 
 
+def test_the_amount_is_the_last_value_of_the_field_itself(spark):
+    # made-up payloads with bare words that are no JSON numbers
+    payloads = {'{"amount":NaN,"card_id":"c","amount":5}': 5.0, '{"amount":5,"extra":{"amount":NaN}}': 5.0,
+                '{"amount":5,"amount":Infinity}': float("inf"), '{"amount":-Infinity,"location":NaN}': float("-inf"),
+                '{"amount":"5","list":[NaN,Infinity]}': 5.0, '{"extra":NaN}': None}
+    rows = [(None, bytearray(p.encode()), "t", 0, i, None, 0) for i, p in enumerate(payloads)]
+    parsed = ig.parse_messages(spark.createDataFrame(rows, RECORD_SCHEMA)).orderBy("offset").collect()
+    assert [r.amount for r in parsed] == list(payloads.values())
+    assert all(r.location is None for r in parsed)
+
+
 def test_only_one_json_value_and_exact_ids_are_accepted(spark):
     from datetime import datetime
 

@@ -79,3 +79,17 @@ def test_the_newest_usable_model_scores_and_rules_stand_in(spark):
     assert scores(model("decision", 2), model("probability", 1)) == [(sigmoid(-2.5), "v2"), rules]
     assert scores(model("label", 1, means=[1.0] * 8, scales=[2.0] * 8)) == [(0.9, "v1"), rules]
     assert scores(model("label", 1, intercept=-3.0)) == [(0.1, "v1"), rules]
+
+
+def test_classifiers_score_by_probability_or_margin(spark):
+    from pyspark.ml.classification import LinearSVC, LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    rows = spark.createDataFrame([([float(x), 1.0], float(x > 4)) for x in range(10)], "features array<double>, label double")
+    labelled = rows.withColumn("vector", array_to_vector("features"))
+    for learner in (LogisticRegression, LinearSVC):
+        model = learner(featuresCol="vector", labelCol="label", maxIter=20, regParam=0.1).fit(labelled)
+        model.setFeaturesCol("_features_vec")
+        scores = [r.fraud_score for r in md.classifier_scores(rows, model).orderBy(F.col("features")[0]).collect()]
+        assert scores == sorted(scores) and len(set(scores)) == 10
+        assert 0 <= scores[0] < 0.5 < scores[-1] <= 1

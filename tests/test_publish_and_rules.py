@@ -71,6 +71,14 @@ def test_evaluate_rules_equals_each_rule(spark, sf001):
     assert hits.select("transaction_id", "rule_id").distinct().count() == hits.count()
 
 
+def test_rules_share_one_scan_and_skip_unusable_parameters(spark, sf0001):
+    ledger, rules = read_table(spark, sf0001, "card_ledger"), read_table(spark, sf0001, "rule_book")
+    spoilt = rules.withColumn("conditions", F.regexp_replace("conditions", r":\s*\d+(\.\d+)?", ': "many"'))
+    assert {r.rule_name for r in rl.evaluate_rules(ledger, spoilt).select("rule_name").distinct().collect()} <= {"Anonymised network"}
+    plan = rl.evaluate_rules(ledger, rules)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
+
+
 def test_constraint_report_matches_direct_checks(spark, odd_dir):
     tables = {n: read_table(spark, odd_dir, n) for n in TABLES}
     got = {(r.table_name, r.constraint_name, r.row_id) for r in st.table_constraint_check(tables).collect()}

@@ -47,6 +47,10 @@ def test_retry_job_stores_nothing_twice(spark, sf0001, scratch_dir):
     assert jobs.retry_dead_letters(spark, sf0001, scratch_dir, "one") == first
     again = jobs.retry_dead_letters(spark, sf0001, scratch_dir, "two")
     assert "recovered" not in again
+    left = spark.read.parquet(f"{scratch_dir}/dead_letters")
+    recovered = spark.read.parquet(f"{scratch_dir}/retried").filter("outcome = 'recovered'")
+    assert left.count() == left.select("id").distinct().count() == letters - first["recovered"]
+    assert left.join(recovered, "id").count() == 0
     ledger = spark.read.schema(SCHEMAS["card_ledger"]).parquet(f"{scratch_dir}/card_ledger")
     assert ledger.count() == ledger.select("transaction_id").distinct().count() == first["recovered"]
 

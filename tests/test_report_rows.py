@@ -1,11 +1,15 @@
 """Reports over a few rows at the edges of their periods, with results worked out by hand."""
 
+import random
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlens.operators import reports as rp
+from fraudlens.operators.percentiles import exact_percentiles
 
 
 def at(text: str | None) -> datetime | None:
@@ -55,3 +59,40 @@ def test_summaries(spark, tables):
     assert tuple(rp.executive_summary(**tables, holders=holders, rules=rules).first()) == (
         2, 30, 3, 60, 5, 4, 4, 2, 2, 1, 2)
     assert tuple(rp.case_stats(tables["cases"]).first()) == (5, 1, 1, 2, 2, 1, 18.0)
+
+
+def test_alert_reports_by_level_reason_and_category(spark):
+    rows = [("03-02 17:00", "HIGH", "night", "travel", 10, "0.8"), ("03-02 16:00", "HIGH", "night", None, 20, "0.6"),
+            ("03-01 18:00", "CRITICAL", "amount", "travel", 5, "0.9"), ("03-01 17:59", "LOW", "amount", "fuel", 7, "0.1"),
+            ("02-23 18:00", "LOW", "old", "fuel", 8, "0.1"), ("02-23 17:59", "LOW", "old", "fuel", 9, "0.1")]
+    alerts = spark.createDataFrame([(at(t), level, reason, category, Decimal(a), Decimal(s)) for t, level, reason, category, a, s in rows],
+                                   "detected_at timestamp, risk_level string, fraud_reason string, merchant_category string, "
+                                   "amount decimal(15,2), fraud_score decimal(5,4)")
+    rounded = lambda df: [tuple(round(float(x), 6) if isinstance(x, (float, Decimal)) else x for x in r) for r in df.collect()]
+    assert rounded(rp.alerts_by_risk(alerts)) == [("CRITICAL", 1, 5, 0.9), ("HIGH", 2, 30, 0.7)]
+    assert sorted(rounded(rp.risk_view(alerts))) == [("CRITICAL", 1, 5), ("HIGH", 2, 30)]
+    assert rounded(rp.top_categories(alerts)) == [("travel", 2, 15), ("Unknown", 1, 20)]
+    assert rounded(rp.top_reasons(alerts)) == [("night", 2, 30, 0.7), ("amount", 1, 5, 0.9)]
+    assert rounded(rp.top_patterns(alerts)) == [("amount", 2), ("night", 2), ("old", 1)]
+
+
+def test_risky_customers_have_a_level_or_an_alert(spark):
+    rows = [("a", "LOW", 0, 90), ("b", "LOW", 1, 10), ("c", "HIGH", 0, 50), ("d", "CRITICAL", 2, 50), ("e", "MEDIUM", None, 99)]
+    holders = spark.createDataFrame([(i, level, alerts, Decimal(score)) for i, level, alerts, score in rows],
+                                    "id string, risk_level string, total_alerts int, risk_score decimal(5,2)")
+    for name in ("card_id", "customer_name", "email", "total_transactions", "total_spent", "last_transaction_at"):
+        holders = holders.withColumn(name, F.lit(None).cast("string"))
+    assert [r.id for r in rp.risky_customers(holders).collect()] == ["d", "c", "b"]
+    assert [r.id for r in rp.risky_customers(holders, limit=1).collect()] == ["d"]
+
+
+def test_exact_percentiles_equal_sorted_values(spark):
+    rng = random.Random(3)
+    groups = {None: [5.0], "one": [rng.choice([-1, 1]) * rng.lognormvariate(3, 4) for _ in range(500)],
+              "two": [rng.choice([0.0, 1.0, 1.0, 7.25]) for _ in range(80)], "none": []}
+    rows = [(k, v) for k, values in groups.items() for v in values] + [("none", None), ("two", None)]
+    got = exact_percentiles(spark.createDataFrame(rows, "k string, v double"), ["k"], F.col("v"), {"a": 0.0, "m": 0.5, "p": 0.95, "z": 1.0})
+    found = {r.k: tuple(r)[1:] for r in got.collect()}
+    assert set(found) == {None, "one", "two"}
+    for k, values in found.items():
+        assert values == pytest.approx(np.quantile(groups[k], [0, 0.5, 0.95, 1]).tolist(), rel=1e-12)

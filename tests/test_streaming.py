@@ -200,13 +200,33 @@ def test_running_metrics_average_the_last_hundred_alerts_over_batches(spark):
     assert got == [(0, 200, 80, 5, 1.0, 40.0), (1, 250, 120, 6, 1.8, 48.0), (2, 260, 120, 6, 1.8, 46.15)]
 
 
-def test_stream_counts_rejected_records(spark, sf0001, scratch_dir):
-    from fraudlens.operators.ingest import rejected_count
-    from fraudlens.sources.tables import table_path
-
-    path = table_path(sf0001, "txn_messages")
-    query = sj.start_fraud_detection(read_record_stream(spark, path), f"{scratch_dir}/stores", f"{scratch_dir}/state",
-                                     available_now=True)
-    query.awaitTermination()
-    want = rejected_count(spark.read.parquet(path)).first()["rejected"]
-    assert sj.rejected_records(query) == want > 0
+def test_rejected_records_are_counted_across_restarts(spark, sf0001, scratch_dir):
+    source, staged = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "staged")
+    files = _split_topic(sf0001, staged, 8)
+    os.makedirs(source)
+    totals = []
+    for i, path in enumerate(files):
+        _arrive(path, os.path.join(source, f"part-{i}.parquet"), i)
+        if i % 4 == 3:
+            sj.start_rejected_counts(read_record_stream(spark, source, max_files_per_trigger=1), scratch_dir,
+                                     os.path.join(scratch_dir, "state"), available_now=True).awaitTermination()
+            totals.append(sj.rejected_records(spark, scratch_dir).agg(F.sum("rejected")).first()[0])
+    records = read_table(spark, sf0001, "txn_messages")
+    assert 0 < totals[0] < totals[1] == ig.rejected_count(records).first()["rejected"]
+    routed = ig.route_errors(records)
+    not_json = routed.filter("error_type = 'JSONDecodeError'").groupBy(F.date_trunc("hour", "broker_time").alias("hour")).count()
+    counted = sj.rejected_records(spark, scratch_dir)
+    assert counted.count() == counted.select("hour", "error").distinct().count()
+    assert (counted.filter("error = 'Invalid JSON'").select("hour", "rejected").exceptAll(not_json).count() == 0
+            == not_json.exceptAll(counted.filter("error = 'Invalid JSON'").select("hour", "rejected")).count())
+
+
+def test_alerts_go_to_a_broker_topic_by_option(spark, monkeypatch):
+    from fraudlens.plans import jobs
+    from fraudlens.sources import topic
+
+    sent = []
+    monkeypatch.setattr(topic, "write_messages", lambda messages, path, name, kafka: sent.append((messages.count(), name, kafka)))
+    options = {"kafka.bootstrap.servers": "broker:9092"}
+    jobs.publish_alerts(spark.range(3), "fraud-alerts", "one", options)
+    assert sent == [(3, "fraud-alerts", options)]

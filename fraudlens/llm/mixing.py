@@ -3,7 +3,8 @@
 Each source gets a target in words. A source whose target is at least its size gives certain whole
 copies of all its documents first. What is left is sampled: every document draws a random odds,
 divides it by the odds of its inclusion, and the lowest ranked are taken until the source's words
-are reached. The draws are hashes of the rows, so a rerun takes the same documents.
+are reached. Longer documents of a source have better odds than short ones. The draws are hashes of
+the rows, so a rerun takes the same documents.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from fraudlens.llm.text import WORD
 from fraudlens.session import materialize
 
 BUCKETS = 4096
+MIDDLE = 256
 
 
 def word_count(text: str = "text"):
@@ -51,21 +53,40 @@ def _draw(seed: int):
     return (bits.cast("double") + 0.5) / float(1 << 52)
 
 
+def _lean():
+    """How strongly a document's length speaks for it, in 1024ths: half at ``MIDDLE`` words."""
+    return F.floor(F.col("size") * 1024 / (F.col("size") + MIDDLE))
+
+
+def inclusion():
+    """The chance of a document to be sampled. Weighted by words these chances average ``part`` in each source.
+
+    They lie between ``part`` squared and its mirror image, so none is certain and none impossible.
+    """
+    return F.col("part") + F.col("part") * (1 - F.col("part")) * (_lean() - F.col("mean_lean")) / 1024
+
+
 def _rank():
-    """The random odds over the inclusion odds. All of a source rank last where nothing is sampled."""
-    return F.when(F.col("part") > 0, F.col("draw") / (1 - F.col("draw")) * (1 - F.col("part")) / F.col("part"))
+    """The random odds over the inclusion odds. Documents that are not sampled have none."""
+    odds = inclusion() / (1 - inclusion())
+    return F.when((F.col("part") > 0) & (F.col("size") > 0), F.col("draw") / (1 - F.col("draw")) / odds)
 
 
 def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """(source, source_size, target, whole, part, cut): certain copies, and the highest rank taken once more.
+    """(source, source_size, target, whole, part, mean_lean, cut): certain copies, and the highest rank taken once more.
 
     ``sized`` has (source, size, draw). Ranks are summed in buckets first; only the bucket in which
     a source reaches its words is put in order, so no source is sorted whole.
     """
+    # whole numbers, whose sum does not depend on the order of the rows
+    leans = sized.groupBy(F.col("source").alias("lean_source")).agg(
+        F.try_divide(F.sum(F.col("size") * _lean()), F.sum("size")).alias("mean_lean"))
+    targets = (targets.join(leans, F.col("source").eqNullSafe(F.col("lean_source")))
+               .drop("lean_source").fillna(0.0, ["mean_lean"]))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = (targets.withColumn("whole", F.floor(ratio)).withColumn("part", ratio - F.floor(ratio))
             .withColumn("need", F.col("target") - F.col("whole") * F.col("source_size")))
-    ranked = (sized.join(plan.select(F.col("source").alias("s"), "part", "need"), F.col("source").eqNullSafe(F.col("s")))
+    ranked = (sized.join(plan.select(F.col("source").alias("s"), "part", "mean_lean", "need"), F.col("source").eqNullSafe(F.col("s")))
               .where("part > 0 and size > 0").withColumn("rank", _rank())
               .withColumn("bucket", F.floor(F.col("rank") / (1 + F.col("rank")) * BUCKETS)))
     in_order = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
@@ -83,7 +104,7 @@ def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
         .select(F.col("source").alias("s"), F.when(F.col("miss") <= F.col("without"), F.col("at"))
                 .otherwise(F.col("low") * (1 - 1e-12)).alias("cut")))
     return (plan.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left")
-            .select("source", "source_size", "target", "whole", "part", F.coalesce("cut", F.lit(-1.0)).alias("cut")))
+            .select("source", "source_size", "target", "whole", "part", "mean_lean", F.coalesce("cut", F.lit(-1.0)).alias("cut")))
 
 
 def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1), most: float = 2.0,
@@ -95,15 +116,14 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...]
     half a document at most. Documents without words count as certain copies only. A null source
     is a source of its own. Texts are not moved: the plan is joined to the rows by source.
     """
-    base = docs.drop("size", "source_size", "target", "copies", "draw")
-    sized = materialize(base.select("source", word_count().alias("size"), _draw(seed).alias("draw")), "sizes")
+    base = docs.drop("size", "source_size", "target", "copies")
+    # the row travels in one column, so that its other columns may have any names
+    rows = base.select(F.struct("*").alias("row"), "source", word_count().alias("size"), _draw(seed).alias("draw"))
+    sized = materialize(rows.select("source", "size", "draw"), "sizes")
     plan = materialize(sampling_plan(sized, source_targets(sized, share, weights, most)), "mix-plan")
-    plan = plan.withColumnRenamed("source", "plan_source")
-    joined = (base.withColumns({"size": word_count(), "draw": _draw(seed)})
-              .join(plan, F.col("source").eqNullSafe(F.col("plan_source")), "left"))
+    joined = rows.join(plan.withColumnRenamed("source", "plan_source"), F.col("source").eqNullSafe(F.col("plan_source")), "left")
     taken = F.col("whole") + F.when(_rank() <= F.col("cut"), 1).otherwise(0)
-    return joined.withColumn("copies", taken.cast("long")).select(
-        *base.columns, "size", "source_size", "target", "copies")
+    return joined.select("row.*", "size", "source_size", "target", taken.cast("long").alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

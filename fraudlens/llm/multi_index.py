@@ -10,6 +10,7 @@ at the similarity threshold. All vectors met there are then compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components, merge_linked, settle
-from fraudlens.llm.vectors import directions, matrix, usable_vectors
+from fraudlens.llm.vectors import directions, matrix, usable_vectors, vector_lengths
 from fraudlens.session import materialize
 
 CELL_ROWS = 128
@@ -108,18 +109,35 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9, recall: float = 0.97) ->
     """(vec_id, n_links, component_id, kept) for every row of ``rows`` (vec_id, embedding).
 
     Two vectors are linked if their cosine, in double precision, is at least ``cosine``. Vectors
-    without a direction (see ``usable_vectors``) have no links and are components of their own.
+    without a direction (see ``usable_vectors``) have no links and are components of their own, and
+    vectors of different lengths are never linked. Rows that share a vec_id all get the most links
+    and the smallest component that one of them has.
     The codebooks and the number of cells to visit come from at most ``SAMPLE`` vectors; all
     vectors are indexed and all of them search. Equal vectors are searched for once.
     """
-    vectors = materialize(usable_vectors(rows), "vectors")
-    classes = materialize(vectors.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    sample = classes.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
+    found = [_near_of_length(rows, length, cosine, recall) for length in vector_lengths(rows)]
     every = rows.select(F.col("vec_id").cast("long"))
-    if not sample or len(sample[0].vector) < 16:
-        # A single component only has a sign; its two directions need no index.
-        linked = classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root")).limit(0)
+    linked = reduce(DataFrame.unionByName, found) if found else every.selectExpr("vec_id", "0L AS links", "vec_id AS component").limit(0)
+    linked = linked.groupBy("vec_id").agg(F.max("links").alias("links"), F.min("component").alias("component"))
+    return (every.join(linked, "vec_id", "left")
+            .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("component", "vec_id").alias("component_id"))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+
+
+def _near_of_length(rows: DataFrame, length: int, cosine: float, recall: float) -> DataFrame:
+    """(vec_id, links, component) of the vectors with ``length`` components."""
+    vectors = materialize(usable_vectors(rows, length), "vectors")
+    classes = materialize(vectors.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    if length == 1:
+        # A single component only has a sign, the highest bit of its last byte; equal signs have a cosine of 1.
+        sign = F.conv(F.hex(F.substring("vector", 8, 1)), 16, 10).cast("int") >= 128
+        alike = classes.groupBy(sign.alias("sign")).agg(F.min("id").alias("root"), F.sum("copies").alias("all"))
+        linked = classes.withColumn("sign", sign).join(alike, "sign").select("id", (F.col("all") - F.col("copies")).alias("links"), "root")
     else:
+        sample = classes.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
+        if not sample:
+            return vectors.selectExpr("vec_id", "0L AS links", "vec_id AS component")
         linked = _search(classes, directions(matrix([r.vector for r in sample])), cosine, recall)
     linked = materialize(linked, "vector-links")
     merged = connected_components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")))
@@ -127,11 +145,7 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9, recall: float = 0.97) ->
              .join(merged, F.col("id") == F.col("node"), "left")
              .select("vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
                      F.coalesce("component", "id").alias("component")))
-    found = vectors.join(found, "vector").select("vec_id", "links", "component").dropDuplicates(["vec_id"])
-    return (every.join(found, "vec_id", "left")
-            .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+    return vectors.join(found, "vector").select("vec_id", "links", "component")
 
 
 def _search(classes: DataFrame, sample: np.ndarray, cosine: float, recall: float) -> DataFrame:

@@ -9,12 +9,14 @@ and insertions run in step for many vectors at once. The shards' results are mer
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.vectors import directions, matrix, usable_vectors
+from fraudlens.llm.vectors import directions, matrix, usable_vectors, vector_lengths
 from fraudlens.session import materialize
 
 SHARD = 8192
@@ -130,14 +132,16 @@ def search_graph(units: np.ndarray, layers: list[np.ndarray], queries: np.ndarra
     return _beam(units, layers[0], queries, start, width)[0]
 
 
-def build_index(rows: DataFrame, nearest: int = 5, shard: int = SHARD) -> DataFrame:
+def build_index(rows: DataFrame, length: int, nearest: int = 5, shard: int = SHARD) -> DataFrame:
     """(shard, vectors, members, sizes, links): one row of flat arrays for each shard of about ``shard`` vectors.
 
+    Vectors with other than ``length`` components are left out.
+
     Equal vectors are one point of the graph. ``members`` has the ``nearest`` + 1 smallest vec_ids of
     each point, which is all that a list of ``nearest`` neighbours can show of it.
     """
     smallest = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    points = materialize(usable_vectors(rows).withColumn("nth", smallest).where(F.col("nth") <= nearest + 1)
+    points = materialize(usable_vectors(rows, length).withColumn("nth", smallest).where(F.col("nth") <= nearest + 1)
                          .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("members")), "points")
     shards = max(1, -(-points.count() // shard))
 
@@ -161,10 +165,19 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, nearest: int = 5, width
 
     Both tables have (vec_id, embedding). A query's own vec_id is no candidate. ``score`` is the
     cosine of the original vectors in double precision; ties go to the smaller vec_id. Vectors
-    without a direction (see ``usable_vectors``) take no part. With fewer candidates all are given.
+    without a direction (see ``usable_vectors``) take no part, and a query only meets vectors of its
+    own length. With fewer candidates all are given.
     """
-    index = materialize(build_index(rows, nearest, shard), "neighbour-index")
-    asked = materialize(usable_vectors(queries).distinct(), "queries")
+    found = [_nearest_of_length(rows, queries, length, nearest, width, shard) for length in vector_lengths(queries)]
+    return reduce(DataFrame.unionByName, found) if found else queries.sparkSession.createDataFrame([], NEAREST)
+
+
+NEAREST = "query_id long, rank int, vec_id long, score double"
+
+
+def _nearest_of_length(rows: DataFrame, queries: DataFrame, length: int, nearest: int, width: int, shard: int) -> DataFrame:
+    index = materialize(build_index(rows, length, nearest, shard), "neighbour-index")
+    asked = materialize(usable_vectors(queries, length).distinct(), "queries")
     shards, blocks = index.count(), max(1, -(-asked.count() // QUERIES))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

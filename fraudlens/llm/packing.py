@@ -28,23 +28,26 @@ END = 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(1)
-def byte_encoding(tokenizer_dir: str) -> Callable[[str], np.ndarray]:
-    """Encodes texts with the byte-level vocabulary; strings of special tokens are ordinary text.
+@lru_cache(2)
+def byte_encoding(tokenizer_dir: str, special: bool = False) -> Callable[[str], np.ndarray]:
+    """Encodes texts with the byte-level vocabulary.
+
+    Strings of special tokens are ordinary text, or with ``special`` those tokens.
 
     The rank file serves the faster library. Runs of about a million blanks are beyond its pattern
     matcher; such texts go through the vocabulary file, which gives the same ids.
     """
     with open(f"{tokenizer_dir}/byte_bpe_50k.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={"<|endoftext|>": len(ranks)} if special else {})
 
     def encode(text: str) -> np.ndarray:
         try:
-            return fast.encode_to_numpy(text, disallowed_special=())
+            return fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
         except ValueError:
             slow = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
-            slow.encode_special_tokens = True
+            slow.encode_special_tokens = not special
             return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
@@ -59,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 2048, end_to
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_encoding(tokenizer_dir)
+        encode = byte_encoding(tokenizer_dir, special=True)
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part, rows, out = batch.slice(at, 64), [], []
@@ -79,29 +82,42 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 2048, end_to
             .mapInArrow(cut, "doc_id long, doc_key long, start long, length long, doc_tokens long, ids binary"))
 
 
-def first_fit_decreasing(sizes: np.ndarray, room: int) -> np.ndarray:
-    """The bin of each item. Ties keep the order of the items."""
+def first_fit_decreasing(sizes: np.ndarray, room: int, documents: np.ndarray | None = None) -> np.ndarray:
+    """The bin of each item. Ties keep the order of the items. Items of one of ``documents`` never share a bin."""
     leaves = 1 << max(0, len(sizes) - 1).bit_length()
     tree = [room] * (2 * leaves)
     bins = np.empty(len(sizes), np.int64)
+    held: dict[int, list[int]] = {}
+
+    def resize(node: int, size: int) -> None:
+        tree[node] = size
+        while node > 1:
+            node //= 2
+            tree[node] = max(tree[2 * node], tree[2 * node + 1])
+
     for item in np.argsort(-sizes, kind="stable").tolist():
         size, node = int(sizes[item]), 1
+        used = held.setdefault(int(documents[item]), []) if documents is not None else []
+        closed = [(place, tree[place]) for place in used if tree[place] >= size]
+        for place, _ in closed:
+            resize(place, 0)
         while node < leaves:
             node *= 2
             if tree[node] < size:
                 node += 1
-        tree[node] -= size
+        for place, left in closed:
+            resize(place, left)
+        resize(node, tree[node] - size)
         bins[item] = node - leaves
-        while node > 1:
-            node //= 2
-            tree[node] = max(tree[2 * node], tree[2 * node + 1])
+        used.append(node)
     return bins
 
 
 def pack(pieces: DataFrame, length: int = 2048, group: int = GROUP) -> DataFrame:
     """``pieces`` (with doc_key, start and length) with a ``sequence_id`` and an ``offset`` in it.
 
-    Every piece of at most ``length`` tokens lies in one sequence, without gaps from offset 0. The
+    Every piece of at most ``length`` tokens lies in one sequence, without gaps from offset 0. Copies
+    of a document never share a sequence, so that none is trained on in one context with itself. The
     number of groups follows the number of documents. Columns of these names are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset", "packing_group")
@@ -110,7 +126,7 @@ def pack(pieces: DataFrame, length: int = 2048, group: int = GROUP) -> DataFrame
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_key", "start"], kind="stable", ignore_index=True)
-        bins = first_fit_decreasing(rows["length"].to_numpy(), length)
+        bins = first_fit_decreasing(rows["length"].to_numpy(), length, rows["doc_key"].to_numpy())
         rows["sequence_id"] = rows["packing_group"].to_numpy() * (1 << 32) + bins
         rows["offset"] = rows.groupby(bins)["length"].cumsum() - rows["length"]
         return rows[columns]

@@ -10,21 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
-    """(vec_id, vector binary) of the rows that have a direction, as little-endian doubles.
+def vector_lengths(rows: DataFrame, column: str = "embedding") -> list[int]:
+    """The lengths of the vectors in a table. Only vectors of one length have angles to each other."""
+    lengths = rows.where(F.size(column) > 0).select(F.size(column).alias("n")).distinct().collect()
+    return sorted(row.n for row in lengths)
 
-    Left out are vectors that are null, zero or hold a null or non-finite component, and those
-    whose length is not the most common one of the table, as no angle to the others exists.
-    Negative zeros become zeros, so that equal vectors have equal bytes.
+
+def usable_vectors(rows: DataFrame, length: int, column: str = "embedding") -> DataFrame:
+    """(vec_id, vector binary) of the rows with ``length`` components that have a direction, as little-endian doubles.
+
+    Left out are vectors that are null, zero or hold a null or non-finite component. Negative zeros
+    become zeros, so that equal vectors have equal bytes.
     """
-    lengths = (rows.where(F.size(column) > 0).groupBy(F.size(column).alias("n")).count()
-               .orderBy(F.desc("count"), "n").limit(1).collect())
-    length = lengths[0].n if lengths else 0
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat = batch.column(1).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
-            values = flat.reshape(-1, length) + 0.0 if length else np.zeros((0, 0))
+            values = flat.reshape(-1, length) + 0.0
             good = np.isfinite(values).all(axis=1) & (values != 0).any(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).filter(pa.array(good)), pa.array([v.tobytes() for v in values[good].astype("<f8")], pa.binary())],

@@ -1,8 +1,9 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from fraudlens.llm.mixing import mix_sources, mixed_documents
+from fraudlens.llm.mixing import MIDDLE, mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, text string, source string, size int"
 
@@ -50,3 +51,21 @@ def test_empty_table_and_tables_without_words(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = mix_sources(spark.createDataFrame([(1, None, None, 0), (1, "", "a", 0)], SCHEMA)).collect()
     assert [(r.size, r.target, r.copies) for r in rows] == [(0, 0.0, 0)] * 2
+
+
+def test_documents_are_taken_as_often_as_their_odds_say(spark):
+    """One source of long and short documents, half of whose words are taken."""
+    rows = [(i, "w " * (20 if i % 5 else 2000), "a", 0) for i in range(6000)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("part", F.lit("kept"))
+    got = mix_sources(docs, share=0.5).collect()
+    lean = {20: 20 * 1024 // (20 + MIDDLE), 2000: 2000 * 1024 // (2000 + MIDDLE)}
+    mean = sum(lean[r.size] * r.size for r in got) / sum(r.size for r in got)
+    shares = {}
+    for size in lean:
+        taken = [r.copies for r in got if r.size == size]
+        shares[size] = sum(taken) / len(taken)
+        assert set(taken) == {0, 1}
+        assert shares[size] == pytest.approx(0.5 + 0.25 * (lean[size] - mean) / 1024, abs=0.04)
+    assert shares[2000] > shares[20] + 0.1
+    assert abs(sum(r.copies * r.size for r in got) - got[0].target) <= 1000
+    assert {r.part for r in got} == {"kept"}

@@ -22,9 +22,10 @@ def test_same_ids_as_the_tokenizer_file():
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(f"{folder()}/byte_bpe_50k.json")
-    reference.encode_special_tokens = True
-    for text in [*TEXTS[1:], " " * 1_500_000 + "x"]:
-        assert byte_encoding(folder())(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+    for special in (False, True):
+        reference.encode_special_tokens = not special
+        for text in [*TEXTS[1:], "a<|endoftext|><|endoftext|> b", " " * 1_500_000 + "x"]:
+            assert byte_encoding(folder(), special)(text).tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
 def test_first_fit_decreasing_equals_a_plain_search():
@@ -46,7 +47,7 @@ def test_round_trip(spark):
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(texts):
-        ids, at = [*byte_encoding(folder())(text or ""), 1], 0
+        ids, at = [*byte_encoding(folder(), special=True)(text or ""), 1], 0
         for r in sorted(pieces[i], key=lambda r: r.start):
             assert (r.start, r.doc_tokens) == (at, len(ids))
             assert r.ids_crc32 == zlib.crc32(np.array(ids[at:at + r.length], "<u4").tobytes())
@@ -59,3 +60,10 @@ def test_round_trip(spark):
             at += length
         assert at <= 2048
     assert packed_pieces(docs.limit(0), folder()).count() == 0
+
+
+def test_copies_of_a_document_lie_in_different_sequences(spark):
+    docs = spark.createDataFrame([(i % 60, f"some text number {i % 60}") for i in range(120)], "doc_id long, text string")
+    rows = packed_pieces(docs, folder()).collect()
+    assert len(rows) == 120 == len({(r.doc_id, r.sequence_id) for r in rows})
+    assert len({r.sequence_id for r in rows}) == 2

@@ -69,3 +69,15 @@ def test_small_and_empty_tables(spark):
         assert links == {i: int(len(rows) == 3 and i != 3) for i, _, _ in rows}
         found = nearest_vectors(table, table.where("vec_id % 50 = 0")).collect()
         assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == ([2, 3] if len(rows) == 3 else [])
+
+
+def test_vectors_of_every_length_take_part(spark):
+    long = [(i, [float(i % 7 + 1), float(i), 1.0]) for i in range(20)]
+    rows = spark.createDataFrame(long + [(100, [1.0, 1.0]), (101, [2.0, 2.0]), (102, [-1.0, 1.0]), (103, [2.0]), (104, [3.0]),
+                                         (105, [-3.0]), (106, [0.0]), (107, [])], "vec_id long, embedding array<double>")
+    near = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(rows).where("vec_id >= 100").collect()}
+    assert near == {100: (1, 100), 101: (1, 100), 102: (0, 102), 103: (1, 103), 104: (1, 103), 105: (0, 105), 106: (0, 106), 107: (0, 107)}
+    found = nearest_vectors(rows, rows.where("vec_id in (3, 101, 105, 107)")).collect()
+    assert {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (101, 105, 107)} == {
+        101: [100, 102], 105: [103, 104], 107: []}
+    assert sum(r.query_id == 3 for r in found) == 5

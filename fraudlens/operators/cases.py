@@ -121,7 +121,11 @@ def merge_commands(cases: DataFrame, applied: DataFrame, fields: list[str] = SNA
 
 
 def apply_case_commands(cases: DataFrame, commands: DataFrame) -> DataFrame:
-    merged = merge_commands(cases, applied_commands(cases, commands))
+    return case_snapshot(merge_commands(cases, applied_commands(cases, commands)))
+
+
+def case_snapshot(merged: DataFrame) -> DataFrame:
+    """The columns of merged cases that the workflow maintains."""
     return merged.select("id", "title", "description", "priority", "status", "category", "assigned_to",
                          "assigned_at", "resolution", "resolution_notes", "resolved_at", "sla_due_at",
                          "total_amount", "created_at", "updated_at")

@@ -44,6 +44,21 @@ def _written(spark: SparkSession, store_dir: str, name: str, columns: str | None
         return spark.createDataFrame([], schema)
 
 
+def append_new_rows(rows: DataFrame, store_dir: str, name: str, key: str = "id", by_day_of: str | None = None) -> None:
+    """Appends ``rows`` to a stored table, except those whose ``key`` it holds already.
+
+    A rerun appends nothing. Columns of the table that ``rows`` lack are null, others are left out. With
+    ``by_day_of`` the table is partitioned by the UTC date of that column.
+    """
+    known = materialize(_written(rows.sparkSession, store_dir, name).select(key), "stored-keys")
+    fields = StructType.fromDDL(SCHEMAS[name])
+    new = rows.join(known, key, "left_anti").select(*[
+        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+    if by_day_of:
+        new = new.withColumn("day", F.to_date(by_day_of))
+    new.write.mode("append").partitionBy(*(["day"] if by_day_of else [])).parquet(f"{store_dir}/{name}")
+
+
 def _names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).fieldNames()
 
@@ -115,15 +130,7 @@ def store_scored(spark: SparkSession, scored: DataFrame, tables_dir: str | None,
     try:
         auto = cs.open_auto_cases(alert_rows, cases)
         numbers = cs.case_numbers(auto, cases)
-        new_cases = auto.join(numbers, "alert_id").select(
-            st.stable_id(F.lit("case"), F.col("alert_id")).alias("id"), "case_number", "title", "description",
-            "alert_id", "customer_id", "card_id", "priority", "status", "category", "total_amount",
-            "potential_loss", F.lit(0).cast("decimal(15,2)").alias("recovered_amount"),
-            *[F.lit(None).cast(t).alias(c) for c, t in (
-                ("assigned_to", "string"), ("assigned_at", "timestamp"), ("escalated_to", "string"),
-                ("escalated_at", "timestamp"), ("resolution", "string"), ("resolution_notes", "string"),
-                ("resolved_by", "string"), ("resolved_at", "timestamp"))],
-            "sla_due_at", F.lit(False).alias("sla_breached"), "created_at", F.col("created_at").alias("updated_at"))
+        new_cases = stored_cases(auto, numbers)
         _write_batch(new_cards, f"{store_dir}/card_holders", batch_id)
         _write_batch(new_txns, f"{store_dir}/card_ledger", batch_id)
         _append_alerts(spark, alert_rows, store_dir, batch_id)
@@ -136,6 +143,19 @@ def store_scored(spark: SparkSession, scored: DataFrame, tables_dir: str | None,
         alert_rows.unpersist()
 
 
+def stored_cases(auto: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Automatic cases and their numbers as rows of ``fraud_cases``."""
+    return auto.join(numbers, "alert_id").select(
+        st.stable_id(F.lit("case"), F.col("alert_id")).alias("id"), "case_number", "title", "description",
+        "alert_id", "customer_id", "card_id", "priority", "status", "category", "total_amount",
+        "potential_loss", F.lit(0).cast("decimal(15,2)").alias("recovered_amount"),
+        *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("assigned_to", "string"), ("assigned_at", "timestamp"), ("escalated_to", "string"),
+            ("escalated_at", "timestamp"), ("resolution", "string"), ("resolution_notes", "string"),
+            ("resolved_by", "string"), ("resolved_at", "timestamp"))],
+        "sla_due_at", F.lit(False).alias("sla_breached"), "created_at", F.col("created_at").alias("updated_at"))
+
+
 def ingest_job(spark: SparkSession, records: DataFrame, accepted_dir: str, dead_letter_dir: str | None = None,
                strict: bool = False) -> dict[str, int]:
     """Writes accepted rows as a new table; the strict profile also writes dead letters as JSON text.
@@ -149,8 +169,8 @@ def ingest_job(spark: SparkSession, records: DataFrame, accepted_dir: str, dead_
         return {"accepted": spark.read.parquet(accepted_dir).count(),
                 "dead_letters": spark.read.text(dead_letter_dir).count() if dead_letter_dir else 0}
     ig.ingest_standard(records).write.parquet(accepted_dir)
-    return {"accepted": spark.read.parquet(accepted_dir).count(),
-            "rejected": ig.rejected_count(records).first()["rejected"]}
+    accepted = spark.read.parquet(accepted_dir).count()
+    return {"accepted": accepted, "rejected": records.count() - accepted}
 
 
 def retry_dead_letters(spark: SparkSession, tables_dir: str, store_dir: str, batch_id: str) -> dict[str, int]:
@@ -203,23 +223,27 @@ def refresh_rule_counters(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def case_workflow(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Replays the command log into new folders under ``out_dir``: the case snapshot, the
-    comments to append and the audit rows to append."""
+    """Replays the command log: writes the case snapshot to a new table under ``out_dir`` and appends
+    its comments and audit rows."""
     prepare_session(spark)
     cases = read_table(spark, tables_dir, "fraud_cases")
     commands = read_table(spark, tables_dir, "case_commands")
     analysts = read_table(spark, tables_dir, "analysts")
     applied = cs.applied_commands(cases, commands)
     cs.merge_commands(cases, applied).write.parquet(f"{out_dir}/fraud_cases")
-    comments = cs.add_case_comments(cases, commands, analysts)
-    comments.select(st.stable_id(F.lit("note"), F.col("seq")).alias("id"), "case_id", "user_id", "content",
-                    "is_internal", F.lit(None).cast("string").alias("attachments"), "created_at",
-                    F.col("created_at").alias("updated_at")) \
-        .write.parquet(f"{out_dir}/case_notes_appended")
-    trail = cs.case_activity_log(cases, commands, analysts)
-    trail.select(st.stable_id(F.lit("trail"), F.col("seq"), F.col("action")).alias("id"), "case_id", "user_id",
-                 "action", "old_value", "new_value", F.lit(None).cast("string").alias("metadata"), "created_at") \
-        .write.parquet(f"{out_dir}/case_trail_appended")
+    append_comments(cs.add_case_comments(cases, commands, analysts), out_dir)
+    append_case_activity(cs.case_activity_log(cases, commands, analysts), out_dir)
+
+
+def append_comments(comments: DataFrame, store_dir: str) -> None:
+    """Appends comment commands to ``case_notes``, each once."""
+    append_new_rows(comments.withColumn("id", st.stable_id(F.lit("note"), F.col("seq")))
+                    .withColumn("updated_at", F.col("created_at")), store_dir, "case_notes")
+
+
+def append_case_activity(trail: DataFrame, store_dir: str) -> None:
+    """Appends audit rows to ``case_trail``, each once."""
+    append_new_rows(trail.withColumn("id", st.stable_id(F.lit("trail"), F.col("seq"), F.col("action"))), store_dir, "case_trail")
 
 
 def daily_rollup_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

@@ -33,6 +33,11 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+def _store(spark: SparkSession) -> str:
+    """A new folder for the tables that a query writes."""
+    return new_checkpoint_location(spark, "stores")
+
+
 # ---- ingest -------------------------------------------------------------------------------
 
 def parse_transaction_messages(spark, tables_dir):
@@ -52,15 +57,24 @@ def route_bad_messages(spark, tables_dir):
 
 
 def dead_letter_envelopes(spark, tables_dir):
-    return ig.dead_letters(ig.route_errors(_t(spark, tables_dir).txn_messages))
+    """Writes the envelopes as JSON text to a new folder and returns them."""
+    letters = materialize(ig.dead_letters(ig.route_errors(_t(spark, tables_dir).txn_messages)), "letters")
+    letters.select(F.to_json(F.struct("*")).alias("value")).write.text(f"{_store(spark)}/dead_letters")
+    return letters
 
 
 def ingest_standard(spark, tables_dir):
-    return ig.ingest_standard(_t(spark, tables_dir).txn_messages)
+    """Runs the deployed ingest job into a new table and returns its rows."""
+    out = f"{_store(spark)}/accepted"
+    jobs.ingest_job(spark, _t(spark, tables_dir).txn_messages, out)
+    return spark.read.parquet(out)
 
 
 def ingest_strict(spark, tables_dir):
-    return ig.ingest_strict(_t(spark, tables_dir).txn_messages)
+    """Runs the strict ingest job into new folders and returns the accepted rows."""
+    out = _store(spark)
+    jobs.ingest_job(spark, _t(spark, tables_dir).txn_messages, f"{out}/accepted", f"{out}/dead_letters", strict=True)
+    return spark.read.parquet(f"{out}/accepted")
 
 
 def publish_transaction_messages(spark, tables_dir):
@@ -71,7 +85,10 @@ def publish_transaction_messages(spark, tables_dir):
 
 
 def publish_alert_messages(spark, tables_dir):
-    return topic.alert_messages(_t(spark, tables_dir).alert_log, "v2")
+    """Writes the stored alerts as a new topic folder and returns its messages."""
+    out = new_checkpoint_location(spark, "published-alerts")
+    topic.write_messages(topic.alert_messages(_t(spark, tables_dir).alert_log, "v2"), out, "fraud-alerts")
+    return topic.read_records(spark, out).select("key", "value")
 
 
 # ---- velocity, features, scores, detector -------------------------------------------------
@@ -145,23 +162,36 @@ def detector_run_metrics(spark, tables_dir):
 # ---- stores --------------------------------------------------------------------------------
 
 def register_new_cards(spark, tables_dir):
+    """Appends a holder for every card without one to a new table and returns those cards."""
     t = _t(spark, tables_dir)
-    return st.register_new_cards(ig.ingest_standard(t.txn_messages), t.card_holders)
+    cards = materialize(st.register_new_cards(ig.ingest_standard(t.txn_messages), t.card_holders), "new-cards")
+    jobs.append_new_rows(st.card_holder_rows(cards), _store(spark), "card_holders", key="card_id")
+    return cards
 
 
 def store_new_transactions(spark, tables_dir):
+    """Appends the topic's new transactions to a new ledger and returns them."""
     t = _t(spark, tables_dir)
-    return st.store_new_transactions(dt.scored_standard(t.txn_messages, prepare=materialize), t.card_ledger)
+    scored = dt.scored_standard(t.txn_messages, prepare=materialize)
+    new = materialize(st.store_new_transactions(scored, t.card_ledger), "new-transactions")
+    jobs.append_new_rows(st.ledger_rows(new), _store(spark), "card_ledger", key="transaction_id")
+    return new
 
 
 def append_alerts(spark, tables_dir):
+    """Appends every detected alert to a new alert table, by day of detection, and returns them."""
     scored = dt.scored_standard(_t(spark, tables_dir).txn_messages, prepare=materialize)
-    return st.append_alerts(scored.filter("is_alert"))
+    alerts = materialize(st.append_alerts(scored.filter("is_alert")), "alerts")
+    jobs.append_new_rows(st.alert_log_rows(alerts), _store(spark), "alert_log", by_day_of="detected_at")
+    return alerts
 
 
 def open_auto_cases(spark, tables_dir):
+    """Appends a numbered case for every severe alert without one to a new table and returns those cases."""
     t = _t(spark, tables_dir)
-    return cs.open_auto_cases(t.alert_log, t.fraud_cases)
+    auto = materialize(cs.open_auto_cases(t.alert_log, t.fraud_cases), "automatic-cases")
+    jobs.append_new_rows(jobs.stored_cases(auto, cs.case_numbers(auto, t.fraud_cases)), _store(spark), "fraud_cases")
+    return auto
 
 
 def case_numbers(spark, tables_dir):
@@ -199,9 +229,11 @@ def table_constraint_check(spark, tables_dir):
 
 
 def daily_rollup(spark, tables_dir):
-    t = _t(spark, tables_dir)
-    hits = rl.evaluate_rules(t.card_ledger, t.rule_book, carry=["created_at"])
-    return st.daily_rollup(t.card_ledger, t.alert_log, t.fraud_cases, hits)
+    """Writes the daily table to a new folder, one partition per date, and returns it."""
+    out = f"{_store(spark)}/daily"
+    jobs.daily_rollup_job(spark, tables_dir, out)
+    days = spark.read.parquet(out)
+    return days.select("date", *[c for c in days.columns if c != "date"]).orderBy("date")
 
 
 def detect_and_store_batch(spark, tables_dir):
@@ -229,7 +261,10 @@ def rescore_ledger(spark, tables_dir):
 # ---- cases ----------------------------------------------------------------------------------
 
 def create_cases(spark, tables_dir):
-    return cs.create_cases(_t(spark, tables_dir).case_commands)
+    """Appends the cases that the command log creates to a new case table and returns them."""
+    created = materialize(cs.create_cases(_t(spark, tables_dir).case_commands), "created-cases")
+    jobs.append_new_rows(created, _store(spark), "fraud_cases")
+    return created
 
 
 def patch_cases(spark, tables_dir):
@@ -248,18 +283,26 @@ def resolve_cases(spark, tables_dir):
 
 
 def apply_case_commands(spark, tables_dir):
-    t = _t(spark, tables_dir)
-    return cs.apply_case_commands(t.fraud_cases, t.case_commands)
+    """Runs the case workflow into new tables and returns the merged snapshot."""
+    out = _store(spark)
+    jobs.case_workflow(spark, tables_dir, out)
+    return cs.case_snapshot(spark.read.parquet(f"{out}/fraud_cases"))
 
 
 def add_case_comments(spark, tables_dir):
+    """Appends the comments of the command log to a new table and returns them."""
     t = _t(spark, tables_dir)
-    return cs.add_case_comments(t.fraud_cases, t.case_commands, t.analysts)
+    comments = materialize(cs.add_case_comments(t.fraud_cases, t.case_commands, t.analysts), "case-comments")
+    jobs.append_comments(comments, _store(spark))
+    return comments
 
 
 def case_activity_log(spark, tables_dir):
+    """Appends the audit rows of the command log to a new trail and returns them."""
     t = _t(spark, tables_dir)
-    return cs.case_activity_log(t.fraud_cases, t.case_commands, t.analysts)
+    trail = materialize(cs.case_activity_log(t.fraud_cases, t.case_commands, t.analysts), "case-activity")
+    jobs.append_case_activity(trail, _store(spark))
+    return trail
 
 
 def sla_breaches(spark, tables_dir):
@@ -478,8 +521,10 @@ def _training_features(spark, tables_dir) -> DataFrame:
 
 
 def standardize_features(spark, tables_dir):
-    featured = _training_features(spark, tables_dir)
-    return md.standardize(featured, md.scaler_stats(featured)).select(*POSITION, "scaled")
+    """Saves the mean and scale of each feature to a new folder and returns the rows scaled by them."""
+    featured, out = _training_features(spark, tables_dir), f"{_store(spark)}/scaler"
+    md.scaler_stats(featured).write.parquet(out)
+    return md.standardize(featured, spark.read.parquet(out)).select(*POSITION, "scaled")
 
 
 def fit_isolation_forest(spark, tables_dir):

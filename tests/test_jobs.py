@@ -5,8 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from fraudlens.operators import detector as dt
-from fraudlens.plans import jobs
+from fraudlens.plans import jobs, queries
 from fraudlens.sources.tables import SCHEMAS, read_table
 
 
@@ -68,3 +70,28 @@ def test_case_workflow_outputs(spark, sf0001, scratch_dir):
     stored = read_table(spark, sf0001, "fraud_cases")
     assert cases.count() >= stored.count()
     assert cases.select("id").distinct().count() == cases.count()
+
+
+def test_appended_rows_are_stored_once_in_the_form_of_the_table(spark, scratch_dir):
+    from fraudlens.sources.tables import SCHEMAS
+
+    rows = spark.createDataFrame([("a", "CARD-1", "x"), ("b", "CARD-2", "x")], "id string, card_id string, note string")
+    jobs.append_new_rows(rows.limit(1), scratch_dir, "card_holders", key="card_id")
+    for _ in range(2):
+        jobs.append_new_rows(rows, scratch_dir, "card_holders", key="card_id")
+    stored = spark.read.parquet(f"{scratch_dir}/card_holders")
+    assert sorted((r.id, r.card_id, r.email) for r in stored.collect()) == [("a", "CARD-1", None), ("b", "CARD-2", None)]
+    assert stored.schema.simpleString() == spark.createDataFrame([], SCHEMAS["card_holders"]).schema.simpleString()
+
+
+@pytest.mark.parametrize("name, table, key", [
+    ("create_cases", "fraud_cases", "id"), ("open_auto_cases", "fraud_cases", "alert_id"), ("register_new_cards", "card_holders", "card_id"),
+    ("store_new_transactions", "card_ledger", "transaction_id"), ("append_alerts", "alert_log", "id"),
+    ("add_case_comments", "case_notes", "case_id"), ("case_activity_log", "case_trail", "case_id")])
+def test_queries_store_the_rows_they_return(spark, sf0001, scratch_dir, monkeypatch, name, table, key):
+    monkeypatch.setattr(queries, "_store", lambda spark: scratch_dir)
+    returned = getattr(queries, name)(spark, sf0001)
+    stored = spark.read.parquet(f"{scratch_dir}/{table}")
+    # the smallest tables have no new card
+    assert stored.count() == returned.count() and (returned.count() or name == "register_new_cards")
+    assert stored.select(key).exceptAll(returned.select(key)).count() == 0

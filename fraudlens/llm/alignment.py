@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from fraudlens.llm.packing import byte_encoding
 from fraudlens.session import materialize
 
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 LONGEST = 64
 FREQUENT = 1 << 16
 
@@ -73,36 +73,42 @@ def align_window(a: tuple[int, ...], b: tuple[int, ...], a_tokens: list[bytes],
     left, right = [a_tokens[i] for i in a], [b_tokens[i] for i in b]
     if b"".join(left) != b"".join(right):
         return None
-    a_ends, b_ends = list(accumulate(map(len, left))), list(accumulate(map(len, right)))
     links: dict[int, int] = {}
-    written, i, j = [], 0, 0
-    b_place = {end: y for y, end in enumerate(b_ends, 1)}
-    for x, end in enumerate(a_ends, 1):
-        y = b_place.get(end)
-        if y is None:
+    written, i, j, y, b_end, a_end = [], 0, 0, 0, 0, 0
+    for x, token in enumerate(left, 1):
+        a_end += len(token)
+        while b_end < a_end:
+            b_end += len(right[y])
+            y += 1
+        if b_end > a_end:
             continue
         if x - i == 1 == y - j:
             pair = a[i] << 32 | b[j]
             links[pair] = links.get(pair, 0) + 1
             written.append(f"{a[i]}|{b[j]}")
         else:
-            written.append(f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}")
-            theirs = Counter(b[j:y]).items() if y - j > LONGEST else [(other, 1) for other in b[j:y]]
-            for ours, times in Counter(a[i:x]).items() if x - i > LONGEST else [(ours, 1) for ours in a[i:x]]:
-                for other, again in theirs:
-                    pair = ours << 32 | other
+            ours, theirs = a[i:x], b[j:y]
+            written.append(f"{str(ours)[1:-1]}|{str(theirs)[1:-1]}".replace(" ", "").replace(",|", "|").removesuffix(","))
+            many = x - i > LONGEST or y - j > LONGEST
+            for one, times in Counter(ours).items() if many else zip(ours, repeat(1)):
+                for other, again in Counter(theirs).items() if many else zip(theirs, repeat(1)):
+                    pair = one << 32 | other
                     links[pair] = links.get(pair, 0) + times * again
         i, j = x, y
     return Aligned(len(written), links, ";".join(written))
 
 
 class Aligner:
-    """Aligns whole documents, remembering the windows it has seen."""
+    """Aligns whole documents, remembering the windows it has seen.
+
+    When too many are known, those not seen again for as long are forgotten.
+    """
 
     def __init__(self, tokenizer_dir: str):
         self.encode = byte_encoding(tokenizer_dir)
         self.a, self.pieces, self.b = vocabularies(tokenizer_dir)
         self.windows: dict[tuple[tuple[int, ...], tuple[int, ...]], Aligned] = {}
+        self.older = self.windows
 
     def tokens(self, text: str) -> tuple[np.ndarray, list[int]] | None:
         """Both encodings of a space and the text; nothing if the text is empty or their bytes differ in number.
@@ -136,12 +142,13 @@ class Aligner:
             key = a_ids[i:x], b_ids[j:y]
             window = known.get(key)
             if window is None:
-                window = align_window(*key, self.a.tokens, self.b.tokens)
+                window = self.older.get(key) or align_window(*key, self.a.tokens, self.b.tokens)
                 if window is None:
                     return 0, 0, []
                 if x - i + y - j <= LONGEST:
                     if len(known) == REMEMBERED:
-                        known.clear()
+                        self.older, self.windows = known, {}
+                        known = self.windows
                     known[key] = window
             found.append(window)
             i, j = x, y

@@ -1,4 +1,4 @@
-"""Checks of past decisions: alert thresholds, fraud losses, and stores that disagree."""
+"""Checks of past decisions: alert thresholds, fraud losses, missed fraud, and stores that disagree."""
 
 from __future__ import annotations
 
@@ -57,6 +57,23 @@ def fraud_loss_report(cases: DataFrame) -> DataFrame:
             .orderBy("month", "category"))
 
 
+def review_compromised_cards(ledger: DataFrame, alerts: DataFrame, cases: DataFrame) -> DataFrame:
+    """Transactions without an alert on a card, from its first confirmed fraud on.
+
+    They may be fraud that the detector missed. ``card_exposure`` is their total amount per card. A
+    card's rows are only joined and summed, so a busy card is spread over several tasks.
+    """
+    confirmed = (alerts.select("id", "transaction_id")
+                 .join(case_verdicts(cases).filter("verdict = 'confirmed'"), "id").select("transaction_id"))
+    since = (ledger.join(confirmed, "transaction_id", "left_semi")
+             .groupBy("card_id").agg(F.min("timestamp").alias("compromised_since")))
+    missed = (ledger.select("id", "transaction_id", "card_id", "amount", "timestamp").join(since, "card_id")
+              .filter("timestamp >= compromised_since").join(alerts, "transaction_id", "left_anti"))
+    exposure = missed.groupBy("card_id").agg(F.sum("amount").cast("decimal(25,2)").alias("card_exposure"))
+    return missed.join(exposure, "card_id").select(
+        "id", "transaction_id", "card_id", "amount", "timestamp", "compromised_since", "card_exposure")
+
+
 def reconcile_alerts_with_ledger(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row per transaction and way in which its ledger row and its alerts disagree.
 
@@ -116,6 +133,18 @@ SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, category, count(*
 FROM fraud_cases WHERE resolution = 'confirmed_fraud' GROUP BY 1, 2
 """
 
+REVIEW_COMPROMISED_CARDS_SQL = """
+WITH bad AS (
+  SELECT l.card_id, min(l.timestamp) AS compromised_since
+  FROM card_ledger l JOIN alert_log a USING (transaction_id) JOIN fraud_cases c ON c.alert_id = a.id
+  WHERE c.resolution = 'confirmed_fraud' GROUP BY 1)
+SELECT l.id, l.transaction_id, l.card_id, l.amount, l.timestamp, compromised_since,
+       sum(l.amount) OVER (PARTITION BY l.card_id) AS card_exposure
+FROM card_ledger l JOIN bad USING (card_id)
+WHERE l.timestamp >= compromised_since
+  AND NOT EXISTS (SELECT 1 FROM alert_log a WHERE a.transaction_id = l.transaction_id)
+"""
+
 RECONCILE_ALERTS_WITH_LEDGER_SQL = """
 WITH n AS (SELECT transaction_id, count(*) AS alerts FROM alert_log GROUP BY 1),
 pairs AS (SELECT l.transaction_id, l.is_fraud, l.card_id <> a.card_id AS card, l.amount <> a.amount AS amount,

@@ -186,8 +186,8 @@ def load_forest(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, i
     return nodes, stats, int(params["sample_size"]), float(params["offset"])
 
 
-def newest_usable_model(models: DataFrame) -> DataFrame:
-    """The latest saved linear model that fits the feature vector; no row where none does.
+def usable_models(models: DataFrame) -> DataFrame:
+    """The saved linear models that fit the feature vector.
 
     A model answers with a probability, a decision value or a label. It needs a weight per feature
     and, where it has a scaler, a mean and a scale other than zero per feature.
@@ -197,30 +197,42 @@ def newest_usable_model(models: DataFrame) -> DataFrame:
 
     scaler = F.col("means").isNull() & F.col("scales").isNull() | (
         per_feature("means") & per_feature("scales") & F.forall("scales", lambda x: x != 0))
-    return (models.filter(F.col("kind").isin("probability", "decision", "label") & per_feature("weights")
-                          & F.col("intercept").isNotNull() & scaler)
-            .orderBy(F.col("saved_at").desc_nulls_last(), "id").limit(1)
+    return models.filter(F.col("kind").isin("probability", "decision", "label") & per_feature("weights")
+                         & F.col("intercept").isNotNull() & scaler)
+
+
+def newest_usable_model(models: DataFrame) -> DataFrame:
+    """The latest saved model that fits the feature vector; no row where none does."""
+    return (usable_models(models).orderBy(F.col("saved_at").desc_nulls_last(), "id").limit(1)
             .select("version", "kind", "weights", "intercept", "means", "scales"))
 
 
+def with_linear_answer(rows: DataFrame) -> DataFrame:
+    """Adds ``answer``: the fraud score of ``features`` by the saved model in the same row; null if not a number.
+
+    A decision value is low for fraud; a label of fraud scores 0.9, else 0.1.
+    """
+    parts = F.transform("weights", lambda weight, k: weight * (
+        (F.col("features")[k] - F.coalesce(F.col("means")[k], F.lit(0.0))) / F.coalesce(F.col("scales")[k], F.lit(1.0))))
+    value = F.aggregate(parts, F.col("intercept"), lambda total, part: total + part)
+    margin = F.col("margin")
+    answer = (F.when(F.col("kind") == "probability", 1 / (1 + F.exp(-margin)))
+              .when(F.col("kind") == "decision", 1 / (1 + F.exp(margin)))
+              .when(margin > 0, 0.9).otherwise(0.1))
+    usable = F.col("kind").isNotNull() & margin.isNotNull() & ~F.isnan(margin)
+    return rows.withColumn("margin", value).withColumn("answer", F.when(usable, answer)).drop("margin")
+
+
 def score_with_model_or_rules(scored: DataFrame, models: DataFrame) -> DataFrame:
     """Adds ``fraud_score`` and ``scored_by`` to rows with ``features`` and the rule score ``raw_score``.
 
     The newest usable model scores a row; where there is none, or its answer is not a number, the
-    rule score stands. A decision value is low for fraud; a label of fraud scores 0.9, else 0.1.
+    rule score stands.
     """
-    value = F.col("intercept")
-    for k in range(N_FEATURES):
-        x = (F.col("features")[k] - F.coalesce(F.col("means")[k], F.lit(0.0))) / F.coalesce(F.col("scales")[k], F.lit(1.0))
-        value = value + F.col("weights")[k] * x
-    answer = (F.when(F.col("kind") == "probability", 1 / (1 + F.exp(-value)))
-              .when(F.col("kind") == "decision", 1 / (1 + F.exp(value)))
-              .when(value > 0, 0.9).otherwise(0.1))
-    usable = F.col("kind").isNotNull() & value.isNotNull() & ~F.isnan(value)
-    return (scored.join(F.broadcast(newest_usable_model(models)), F.lit(True), "left")
-            .withColumn("fraud_score", F.when(usable, answer).otherwise(F.col("raw_score")))
-            .withColumn("scored_by", F.when(usable, F.col("version")).otherwise("rules"))
-            .drop("version", "kind", "weights", "intercept", "means", "scales"))
+    return (with_linear_answer(scored.join(F.broadcast(newest_usable_model(models)), F.lit(True), "left"))
+            .withColumn("fraud_score", F.coalesce("answer", "raw_score"))
+            .withColumn("scored_by", F.when(F.col("answer").isNotNull(), F.col("version")).otherwise("rules"))
+            .drop("answer", "version", "kind", "weights", "intercept", "means", "scales"))
 
 
 def classifier_scores(featured: DataFrame, model, column: str = "features") -> DataFrame:

@@ -69,13 +69,17 @@ def ledger_as_accepted(ledger: DataFrame) -> DataFrame:
     return accepted.withColumn("offset", F.row_number().over(same_time).cast("bigint"))
 
 
+def scored_ledger(ledger: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Valid ledger rows with the detector's features and rule score, as if they arrived anew."""
+    return dt.with_tiered_score(dt.transaction_features(prepare(ledger_as_accepted(ledger)), V2.window_seconds))
+
+
 def rescore_ledger(ledger: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The deployed detector's decision on every stored transaction, and whether it would change.
 
     ``change`` is new for an alert on a row not marked as fraud, dropped for the reverse, else same.
     """
-    featured = dt.transaction_features(prepare(ledger_as_accepted(ledger)), V2.window_seconds)
-    decided = dt.decide(dt.with_tiered_score(featured), V2)
+    decided = dt.decide(scored_ledger(ledger, prepare), V2)
     flagged = F.coalesce(F.col("is_fraud"), F.lit(False))
     return decided.select(
         "transaction_id", "velocity_count", F.col("is_alert").alias("alerts"),

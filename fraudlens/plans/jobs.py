@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from fraudlens.operators import cases as cs
 from fraudlens.operators import detector as dt
 from fraudlens.operators import ingest as ig
+from fraudlens.operators import learning as ln
 from fraudlens.operators import models as md
 from fraudlens.operators import recovery as rc
 from fraudlens.operators import rules as rl
@@ -23,7 +24,7 @@ from fraudlens.operators import stores as st
 from fraudlens.profiles import V2
 from fraudlens.session import materialize, prepare_session
 from fraudlens.sources import topic
-from fraudlens.sources.tables import SCHEMAS, read_table
+from fraudlens.sources.tables import SCHEMAS, read_table, table_path
 
 BATCH_TABLES = ["card_holders", "card_ledger", "alert_log", "fraud_cases"]
 
@@ -274,3 +275,26 @@ def train_and_save_forest(spark: SparkSession, tables_dir: str, path: str, trees
     md.save_forest(nodes, stats, psi, offset, path)
     nodes.unpersist()
     return offset
+
+
+def labelled_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features, rule score and label of the stored transactions whose outcome is known, written once."""
+    scored = rc.scored_ledger(read_table(spark, tables_dir, "card_ledger"), materialize)
+    labelled = ln.labelled_transactions(scored.select("transaction_id", "features", "raw_score"),
+                                        read_table(spark, tables_dir, "alert_log"),
+                                        read_table(spark, tables_dir, "fraud_cases"))
+    return materialize(labelled, "labelled-ledger")
+
+
+def train_fraud_classifier(spark: SparkSession, tables_dir: str, store_dir: str, version: str) -> int:
+    """Learns a classifier from investigated transactions and adds it to the table ``saved_models`` of ``store_dir``.
+
+    Returns the number of models saved: none unless both fraud and legitimate transactions are known.
+    The row also keeps how many of each it learnt from, and the loss reached.
+    """
+    prepare_session(spark)
+    model = ln.fit_fraud_classifier(labelled_ledger(spark, tables_dir)).select(
+        F.expr("uuid()").alias("id"), F.lit(version).alias("version"), "*", F.current_timestamp().alias("saved_at"))
+    rows = model.collect()
+    spark.createDataFrame(rows, model.schema).coalesce(1).write.mode("append").parquet(table_path(store_dir, "saved_models"))
+    return len(rows)

@@ -14,7 +14,9 @@ from fraudlens.operators import cases as cs
 from fraudlens.operators import cases_sla
 from fraudlens.operators import detector as dt
 from fraudlens.operators import ingest as ig
+from fraudlens.operators import learning as ln
 from fraudlens.operators import models as md
+from fraudlens.operators import recovery as rc
 from fraudlens.operators import reports as rp
 from fraudlens.operators import rules as rl
 from fraudlens.operators import stores as st
@@ -23,7 +25,7 @@ from fraudlens.profiles import V1, V2
 from fraudlens.plans import jobs
 from fraudlens.session import materialize, new_checkpoint_location, prepare_session
 from fraudlens.sources import topic
-from fraudlens.sources.tables import Tables
+from fraudlens.sources.tables import Tables, table_path
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -451,6 +453,12 @@ def reconcile_alerts_with_ledger(spark, tables_dir):
     return au.reconcile_alerts_with_ledger(t.card_ledger, t.alert_log)
 
 
+def review_compromised_cards(spark, tables_dir):
+    """After a confirmed fraud, the card's later transactions that never raised an alert."""
+    t = _t(spark, tables_dir)
+    return au.review_compromised_cards(t.card_ledger, t.alert_log, t.fraud_cases)
+
+
 def rule_performance(spark, tables_dir):
     return rp.rule_performance(_t(spark, tables_dir).rule_book)
 
@@ -563,3 +571,25 @@ def score_with_model_or_rules(spark, tables_dir):
     scored = dt.with_tiered_score(dt.transaction_features(_accepted(spark, tables_dir)))
     return md.score_with_model_or_rules(scored, _t(spark, tables_dir).saved_models).select(
         *POSITION, "fraud_score", "scored_by")
+
+
+# ---- learning from investigations -----------------------------------------------------------
+
+def train_fraud_classifier(spark, tables_dir):
+    """Runs the retraining job into a new store and returns the model that it saved."""
+    store = _store(spark)
+    jobs.train_fraud_classifier(spark, tables_dir, store, "retrained")
+    return spark.read.parquet(table_path(store, "saved_models")).select(
+        "kind", "weights", "intercept", "means", "scales", "training_rows", "frauds", "loss")
+
+
+def compare_fraud_models(spark, tables_dir):
+    """How well each saved model and the rules find the fraud that investigations confirmed."""
+    models = _t(spark, tables_dir).saved_models
+    return ln.compare_fraud_models(jobs.labelled_ledger(spark, tables_dir), models)
+
+
+def feature_drift_report(spark, tables_dir):
+    """How far the features of new topic records have moved from those of the stored ledger."""
+    stored = rc.scored_ledger(_t(spark, tables_dir).card_ledger, materialize)
+    return ln.feature_drift_report(stored, dt.transaction_features(_accepted(spark, tables_dir)))

@@ -141,3 +141,16 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 2048) -> Da
     pieces = (token_pieces(docs, tokenizer_dir, length)
               .select("doc_id", "doc_key", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
     return pack(materialize(pieces, "pieces"), length).drop("doc_key")
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str, length: int = 2048) -> DataFrame:
+    """Each piece with its place in a sequence and its token ``ids``, little-endian unsigned 32-bit numbers.
+
+    The ids of a sequence are those of its pieces in the order of ``offset``. Only the lengths of the
+    pieces are packed; the ids are joined to the result, so long documents don't swell a group.
+    """
+    pieces = materialize(token_pieces(docs, tokenizer_dir, length)
+                         .withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("piece", "doc_key", "start", "length"), length).select("piece", "sequence_id", "offset")
+    return pieces.join(places, "piece").select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")

@@ -4,8 +4,9 @@ A fingerprint has one bit for each bit of the shingle hashes, set where more tha
 hashes have it set. Two texts are near-duplicates when their fingerprints differ in at most
 ``distance`` bits.
 
-Fingerprints are cut into ``distance + 1`` bands. Two fingerprints within the distance agree on a
-band at least, so only fingerprints with an equal band are compared. Inside such a bucket 64
+Fingerprints are cut into ``distance + 3`` blocks. Two fingerprints within the distance agree on three
+blocks at least, so only fingerprints with three equal blocks are compared. With the default distance these
+have about 38 bits, so buckets stay small for billions of fingerprints. Inside a bucket 64
 fingerprints at a time lie as 64 bit planes of one machine word each, and a fingerprint is compared
 with all of them at once: the differing planes are added into carry-save counters, two bits of
 state per lane, and a comparison ends as soon as every lane is beyond the distance.
@@ -14,7 +15,7 @@ state per lane, and a comparison ends as soon as every lane is beyond the distan
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from fraudlens.llm.components import connected_components, merge_linked, settle
 from fraudlens.session import materialize
 
 BUCKET_ROWS = 16384
+EQUAL_BLOCKS = 3
 _PAIRS = 1 << 16
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ONE = np.uint64(1)
@@ -130,23 +132,25 @@ def near_duplicate_links(prints: DataFrame, distance: int = 2, bucket_rows: int
     """Links (a, b) that join all rows of ``prints`` (id, fingerprint) within ``distance`` bits.
 
     ``prints`` holds each fingerprint once. Links form a tree for each bucket, not all pairs. A
-    bucket of more than ``bucket_rows`` rows is dealt to several tasks: each holds the whole
-    bucket as planes and compares its own share of the rows with it.
+    bucket of more than ``bucket_rows`` rows is cut into tiles, and every two tiles are compared in
+    a task of their own, so no task holds more than about twice that many rows.
     """
-    cuts = [round(64 * i / (distance + 1)) for i in range(distance + 2)]
-    bands = [F.struct(F.lit(i).alias("band"),
-                      F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("part"))
-             for i, (low, high) in enumerate(zip(cuts, cuts[1:]))] if distance else [
-        F.struct(F.lit(0).alias("band"), F.col("fingerprint").alias("part"))]
+    blocks = distance + EQUAL_BLOCKS
+    cuts = [round(64 * i / blocks) for i in range(blocks + 1)]
+    masks = [sum((1 << high) - (1 << low) for low, high in chosen)
+             for chosen in combinations(zip(cuts, cuts[1:]), EQUAL_BLOCKS)]
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+    parts = [F.struct(F.lit(i).alias("band"), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")).alias("part"))
+             for i, mask in enumerate(signed)]
     same = Window.partitionBy("band", "part")
-    rows = (prints.select("id", "fingerprint", F.explode(F.array(*bands)).alias("x"))
+    rows = (prints.select("id", "fingerprint", F.explode(F.array(*parts)).alias("x"))
             .select("id", "fingerprint", "x.band", "x.part")
             .withColumn("rows", F.count(F.lit(1)).over(same)).where("rows > 1")
-            .withColumn("tasks", F.ceil(F.col("rows") / bucket_rows).cast("int"))
-            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("tasks")).cast("int"))
-            .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
-            .select("id", "fingerprint", (F.col("own") == F.col("task")).alias("asks"),
-                    F.xxhash64("band", "part", "task").alias("bucket")))
+            .withColumn("tiles", F.ceil(F.col("rows") / bucket_rows).cast("int"))
+            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .select("id", "fingerprint", (F.col("own") <= F.col("other")).alias("asks"),
+                    F.xxhash64("band", "part", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, fps, asks, bucket in _whole_buckets(batches):

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from fraudlens.llm.packing import byte_encoding, first_fit_decreasing, packed_pieces
+from fraudlens.llm.packing import byte_encoding, first_fit_decreasing, packed_pieces, packed_tokens
 
 
 def folder():
@@ -67,3 +67,14 @@ def test_copies_of_a_document_lie_in_different_sequences(spark):
     rows = packed_pieces(docs, folder()).collect()
     assert len(rows) == 120 == len({(r.doc_id, r.sequence_id) for r in rows})
     assert len({r.sequence_id for r in rows}) == 2
+
+
+def test_sequences_hold_the_token_ids(spark):
+    texts = [t for t in TEXTS if t] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(bytes)
+    for r in packed_tokens(docs, folder()).orderBy("doc_id", "start").collect():
+        assert len(r.ids) == 4 * r.length and r.offset + r.length <= 2048
+        found[r.doc_id] += r.ids
+    for i, text in enumerate(texts):
+        assert np.frombuffer(found[i], "<u4").tolist() == [*byte_encoding(folder(), special=True)(text), 1]

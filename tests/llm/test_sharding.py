@@ -1,6 +1,9 @@
+import random
 import zlib
 from collections import Counter
 
+import pytest
+
 from fraudlens.llm.sharding import assign_shards, deal, ring_owners
 
 
@@ -26,8 +29,38 @@ def test_spare_room_moves_few_rows_when_a_shard_is_added(spark):
 
 
 def test_a_new_shard_only_takes_places_over(spark):
-    old, new = ring_owners(spark, 10), ring_owners(spark, 11)
-    assert all(b in (a, 10) for a, b in zip(old, new)) and 10 in new
+    for shards, nodes, places in ((10, 32, 4096), (10, 5, 55)):
+        old, new = ring_owners(spark, shards, nodes, places), ring_owners(spark, shards + 1, nodes, places)
+        assert all(b in (a, shards) for a, b in zip(old, new)) and set(new) == set(range(shards + 1))
+
+
+def test_many_shards(spark):
+    docs = spark.range(5500).selectExpr("id as doc_id", "'x' as text")
+    counts = Counter(r.shard for r in assign_shards(docs, 1000).collect())
+    assert len(counts) == 1000 and set(counts.values()) == {5, 6}
+
+
+def test_deal_equals_a_plain_walk_round_the_ring():
+    rng = random.Random(1)
+    for _ in range(50):
+        owners = [*range(6), *(rng.randrange(6) for _ in range(24))]
+        rng.shuffle(owners)
+        counts = {place: rng.randrange(9) for place in range(30)}
+        capacity = [-(-sum(counts.values()) // 6) + rng.randrange(3) for _ in range(6)]
+        used, want = Counter(), []
+        for place, rows in counts.items():
+            for rank in range(rows):
+                at = next(p % 30 for p in range(place, place + 30) if used[owners[p % 30]] < capacity[owners[p % 30]])
+                want.append((place, rank, owners[at], used[owners[at]]))
+                used[owners[at]] += 1
+        got = [(place, low + i, shard, slot + i) for place, low, high, shard, slot in deal(counts, owners, capacity)
+               for i in range(high - low)]
+        assert got == want
+
+
+def test_no_room_for_all_rows():
+    with pytest.raises(ValueError):
+        deal({0: 3}, [0, 0], [2, 2])
 
 
 def test_overflow_goes_clockwise():

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.mixing import mixed_documents
-from fraudlens.llm.packing import packed_pieces
+from fraudlens.llm.packing import packed_tokens
 from fraudlens.llm.quality import keep_good_documents
 from fraudlens.llm.queries import table
 from fraudlens.llm.simhash import keep_one_of_each
@@ -44,8 +44,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places every piece of every document in a sequence of 2048 tokens."""
-    return packed_pieces(docs, os.environ["TOKENIZER_DIR"])
+    """Places the token ids of every document in sequences of 2048 tokens."""
+    return packed_tokens(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [

@@ -10,7 +10,7 @@ broadcast for scoring inside an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -124,21 +124,23 @@ def _forest_arrays(nodes: pd.DataFrame) -> dict:
 
 def path_lengths(x: np.ndarray, forest: dict) -> np.ndarray:
     """Mean path length of each row of ``x`` over the forest, with c(size) added at leaves."""
-    n_trees = forest["feature"].shape[0]
+    n_trees, width = forest["feature"].shape
+    sizes, which = np.unique(forest["size"], return_inverse=True)
+    length = forest["depth"] + np.array([average_path(float(n)) for n in sizes])[which.reshape(forest["size"].shape)]
+    inner = forest["feature"] >= 0
+    feature = np.where(inner, forest["feature"], 0)
+    # the two next nodes of a node lie side by side; a leaf leads to itself
+    here = np.arange(width)
+    following = np.stack([np.where(inner, forest["right"], here), np.where(inner, forest["left"], here)], axis=2)
+    values, first = np.ascontiguousarray(x).ravel(), np.arange(len(x)) * x.shape[1]
     total = np.zeros(len(x))
-    c_of = np.vectorize(average_path)
     for t in range(n_trees):
         node = np.zeros(len(x), dtype=np.int64)
-        while True:
-            feature = forest["feature"][t, node]
-            inner = feature >= 0
-            if not inner.any():
-                break
-            value = x[np.arange(len(x)), np.where(inner, feature, 0)]
-            go_left = value < forest["threshold"][t, node]
-            child = np.where(go_left, forest["left"][t, node], forest["right"][t, node])
-            node = np.where(inner, child, node)
-        total += forest["depth"][t, node] + c_of(forest["size"][t, node].astype(float))
+        following_t = following[t].ravel()
+        for _ in range(int(forest["depth"][t].max())):
+            goes_left = values.take(first + feature[t].take(node)) < forest["threshold"][t].take(node)
+            node = following_t.take(2 * node + goes_left)
+        total += length[t].take(node)
     return total / n_trees
 
 
@@ -148,21 +150,30 @@ def anomaly_column(spark: SparkSession, nodes: DataFrame, sample_size: int, colu
     norm = average_path(sample_size)
 
     @F.pandas_udf(DoubleType())
-    def anomaly(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def anomaly(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         arrays = forest.value
-        for series in batches:
-            x = np.stack(series.to_numpy()).astype(np.float64) if len(series) else np.zeros((0, N_FEATURES))
+        for entries in batches:
+            x = np.column_stack([entry.to_numpy(dtype=np.float64) for entry in entries])
             yield pd.Series(np.power(2.0, -path_lengths(x, arrays) / norm))
 
-    return anomaly(F.col(column))
+    return anomaly(*[F.col(column)[k] for k in range(N_FEATURES)])
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    return df
 
 
 def isolation_forest_scores(scaled: DataFrame, nodes: DataFrame, sample_size: int,
-                            contamination: float = 0.05, offset: float | None = None) -> tuple[DataFrame, float]:
+                            contamination: float = 0.05, offset: float | None = None,
+                            prepare: Callable[[DataFrame], DataFrame] = _keep) -> tuple[DataFrame, float]:
     """(scored rows with anomaly, fraud_score, is_anomaly; offset). The offset is the
-    ``contamination`` quantile of -anomaly over ``scaled`` unless given."""
+    ``contamination`` quantile of -anomaly over ``scaled`` unless given.
+
+    ``prepare`` receives the rows with their anomaly, for example to materialize them, as both the
+    offset and the scores read them.
+    """
     spark = scaled.sparkSession
-    with_anomaly = scaled.withColumn("anomaly", anomaly_column(spark, nodes, sample_size))
+    with_anomaly = prepare(scaled.withColumn("anomaly", anomaly_column(spark, nodes, sample_size)))
     if offset is None:
         offset = with_anomaly.agg(F.percentile_approx(-F.col("anomaly"), contamination, 100000)).first()[0]
     decision = -F.col("anomaly") - F.lit(offset)

@@ -546,7 +546,7 @@ def isolation_forest_scores(spark, tables_dir):
     featured = _training_features(spark, tables_dir)
     scaled = md.standardize(featured, md.scaler_stats(featured))
     nodes, psi = md.fit_isolation_forest(scaled)
-    scored, _ = md.isolation_forest_scores(scaled, nodes, psi)
+    scored, _ = md.isolation_forest_scores(scaled.select(*POSITION, "scaled"), nodes, psi, prepare=materialize)
     return scored.select(*POSITION, "anomaly", "fraud_score", "is_anomaly")
 
 

@@ -93,3 +93,15 @@ def test_classifiers_score_by_probability_or_margin(spark):
         scores = [r.fraud_score for r in md.classifier_scores(rows, model).orderBy(F.col("features")[0]).collect()]
         assert scores == sorted(scores) and len(set(scores)) == 10
         assert 0 <= scores[0] < 0.5 < scores[-1] <= 1
+
+
+def test_leaf_lengths_are_found_once_per_size_not_per_row(monkeypatch):
+    calls = []
+    known = md.average_path
+    monkeypatch.setattr(md, "average_path", lambda n: calls.append(n) or known(n))
+    forest = {"feature": np.array([[0, -1, -1]]), "threshold": np.array([[0.5, 0, 0]]),
+              "left": np.array([[1, -1, -1]]), "right": np.array([[2, -1, -1]]),
+              "size": np.array([[4, 3, 1]]), "depth": np.array([[0, 1, 1]])}
+    x = np.random.default_rng(1).random((1000, 8))
+    assert np.array_equal(md.path_lengths(x, forest), np.where(x[:, 0] < 0.5, 1 + known(3), 1.0))
+    assert len(calls) <= 3

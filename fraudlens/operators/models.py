@@ -87,12 +87,12 @@ def fit_isolation_forest(scaled: DataFrame, trees: int = 100, sample_size: int =
     key = row_key or ["topic", "partition", "offset"]
     n = scaled.count()
     psi = int(min(sample_size, n))
-    fraction = min(1.0, 4.0 * psi / max(n, 1) + 1e-9)
     reach = int(2 ** 63 * min(1.0, 4.0 * psi / max(n, 1))) - 1
-    draw = lambda tree: F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, F.col("_h")), 1)
+    # plain rows per tree, not a lambda over an array: Spark compiles the draws, and there are trees x rows of them
     per_tree = (scaled.select(column, F.xxhash64(F.lit(seed), *[F.col(c) for c in key]).alias("_h"))
-                .withColumn("tree", F.explode(F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: draw(tree) <= reach)))
-                .withColumn("_r", draw(F.col("tree"))))
+                .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+                .withColumn("_r", F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("tree"), F.col("_h")), 1))
+                .filter(F.col("_r") <= reach))
     ranked = per_tree.withColumn("_n", F.row_number().over(Window.partitionBy("tree").orderBy("_r", "_h")))
     chosen = ranked.filter(F.col("_n") <= psi).select("tree", column)
     max_depth = max(1, math.ceil(math.log2(max(psi, 2))))

@@ -105,3 +105,13 @@ def test_leaf_lengths_are_found_once_per_size_not_per_row(monkeypatch):
     x = np.random.default_rng(1).random((1000, 8))
     assert np.array_equal(md.path_lengths(x, forest), np.where(x[:, 0] < 0.5, 1 + known(3), 1.0))
     assert len(calls) <= 3
+
+
+def test_samples_are_drawn_by_compiled_expressions(spark):
+    rows = spark.range(1000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                    F.array(*[F.rand(k) for k in range(8)]).alias("scaled"))
+    nodes, psi = md.fit_isolation_forest(rows, trees=5, sample_size=16)
+    # a lambda would be interpreted for each tree and row
+    assert "lambda" not in nodes._jdf.queryExecution().optimizedPlan().toString()
+    roots = nodes.filter("node = 0").collect()
+    assert psi == 16 and [r["size"] for r in roots] == [16] * 5

@@ -230,3 +230,22 @@ def test_alerts_go_to_a_broker_topic_by_option(spark, monkeypatch):
     options = {"kafka.bootstrap.servers": "broker:9092"}
     jobs.publish_alerts(spark.range(3), "fraud-alerts", "one", options)
     assert sent == [(3, "fraud-alerts", options)]
+
+
+def test_running_metrics_compute_each_batch_once(spark, scratch_dir):
+    from datetime import datetime
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    now = datetime(2025, 3, 3)
+    rows = [("t", 0, i, now, f"{i}", "CARD-1", 10.0, now, 0, "x", "grocery", i + 1, 10.0 * (i + 1), 10.0, False) for i in range(9)]
+    batch = spark.createDataFrame(rows, sj.WINDOW_OUT)
+    sj.running_metrics_writer(scratch_dir)(batch.mapInArrow(count_rows, batch.schema), 0)
+    totals = spark.read.parquet(f"{scratch_dir}/totals").first()
+    assert (totals.transactions, totals.violations) == (9, 4)
+    assert seen.value == 9

@@ -2,20 +2,16 @@
 
 Every text is encoded whole by a byte-level vocabulary (A) and by a sentence-piece vocabulary (B).
 Where tokens of both end at the same byte, the text is cut into groups, and the tokens of a group are
-linked. Most texts repeat the same words, so the work is done once per window: shared ends before
-tokens that begin with a space cut a document into short runs of token ids, and the alignment of a
-run is remembered by its ids.
+linked. A document's ends, groups and links are worked out with whole arrays, not token by token.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,141 +23,103 @@ from sentencepiece import SentencePieceProcessor
 from fraudlens.llm.packing import byte_encoding
 from fraudlens.session import materialize
 
-REMEMBERED = 1 << 17
 LONGEST = 64
+LINKS_AT_ONCE = 1 << 22
 FREQUENT = 1 << 16
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The bytes of each token, their number, and which tokens begin with a space."""
-
-    tokens: list[bytes]
-    sizes: np.ndarray
-    spaced: np.ndarray
-
-    @staticmethod
-    def of(tokens: list[bytes]) -> Vocabulary:
-        return Vocabulary(tokens, np.array([len(t) for t in tokens], np.int64), np.array([t[:1] == b" " for t in tokens]))
-
-
 @lru_cache(1)
-def vocabularies(tokenizer_dir: str) -> tuple[Vocabulary, SentencePieceProcessor, Vocabulary]:
-    """The byte-level vocabulary, the sentence-piece encoder and its vocabulary."""
+def vocabularies(tokenizer_dir: str) -> tuple[list[bytes], SentencePieceProcessor, list[bytes]]:
+    """The bytes of each byte-level token, the sentence-piece encoder and the bytes of each of its pieces."""
     with open(f"{tokenizer_dir}/byte_bpe_50k.tiktoken", "rb") as lines:
         ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
     pieces = SentencePieceProcessor(model_file=f"{tokenizer_dir}/piece_bpe_32k.model")
     spelled = [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
                else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(pieces.get_piece_size())]
-    return Vocabulary.of([ranks[i] for i in range(len(ranks))]), pieces, Vocabulary.of(spelled)
+    return [ranks[i] for i in range(len(ranks))], pieces, spelled
 
 
-@dataclass(frozen=True, eq=False, slots=True)
-class Aligned:
-    """The groups of one window: their number, how often each token pair is linked, and the groups as text."""
+def joined(values: pa.LargeBinaryArray, places: np.ndarray) -> pa.Buffer:
+    """The values at ``places``, one after the other."""
+    _, ends, data = values.take(pa.array(places)).buffers()
+    return data.slice(0, int(np.frombuffer(ends, np.int64)[len(places)]))
+
 
-    groups: int
-    links: dict[int, int]  # by id of A in the upper 32 bits and id of B in the lower
-    written: str
+@dataclass(frozen=True)
+class Aligned:
+    """Two encodings of a text, and how many tokens of each lie in every group."""
 
+    a: np.ndarray
+    b: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_tokens: list[bytes], b_tokens: list[bytes]) -> Aligned | None:
-    """Cuts two runs of tokens wherever both have an end, and links within the groups.
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each linked pair once, with A's id in the upper 32 bits and B's in the lower, and how often it is linked.
 
-    None if the runs do not spell the same bytes.
-    """
-    left, right = [a_tokens[i] for i in a], [b_tokens[i] for i in b]
-    if b"".join(left) != b"".join(right):
-        return None
-    links: dict[int, int] = {}
-    written, i, j, y, b_end, a_end = [], 0, 0, 0, 0, 0
-    for x, token in enumerate(left, 1):
-        a_end += len(token)
-        while b_end < a_end:
-            b_end += len(right[y])
-            y += 1
-        if b_end > a_end:
-            continue
-        if x - i == 1 == y - j:
-            pair = a[i] << 32 | b[j]
-            links[pair] = links.get(pair, 0) + 1
-            written.append(f"{a[i]}|{b[j]}")
-        else:
-            ours, theirs = a[i:x], b[j:y]
-            written.append(f"{str(ours)[1:-1]}|{str(theirs)[1:-1]}".replace(" ", "").replace(",|", "|").removesuffix(","))
-            many = x - i > LONGEST or y - j > LONGEST
-            for one, times in Counter(ours).items() if many else zip(ours, repeat(1)):
-                for other, again in Counter(theirs).items() if many else zip(theirs, repeat(1)):
-                    pair = one << 32 | other
-                    links[pair] = links.get(pair, 0) + times * again
-        i, j = x, y
-    return Aligned(len(written), links, ";".join(written))
+        Groups of more than ``LONGEST`` tokens, such as long runs of one sign, are linked by their distinct ids.
+        """
+        b_starts = np.cumsum(self.b_sizes) - self.b_sizes
+        long = np.maximum(self.a_sizes, self.b_sizes) > LONGEST
+        partners = np.repeat(np.where(long, 0, self.b_sizes), self.a_sizes)
+        first, so_far = np.repeat(b_starts, self.a_sizes), np.cumsum(partners)
+        cuts = np.searchsorted(so_far, np.arange(LINKS_AT_ONCE, so_far[-1], LINKS_AT_ONCE))
+        found = []
+        for i, j in zip([0, *cuts], [*cuts, len(self.a)]):
+            n = partners[i:j]
+            other = np.arange(n.sum()) + np.repeat(first[i:j] - np.cumsum(n) + n, n)
+            found.append(np.unique(np.repeat(self.a[i:j] << 32, n) | self.b[other], return_counts=True))
+        a_starts = np.cumsum(self.a_sizes) - self.a_sizes
+        for group in np.flatnonzero(long):
+            ours, times = np.unique(self.a[a_starts[group]:][:self.a_sizes[group]], return_counts=True)
+            theirs, again = np.unique(self.b[b_starts[group]:][:self.b_sizes[group]], return_counts=True)
+            found.append(((ours[:, None] << 32 | theirs).ravel(), np.outer(times, again).ravel()))
+        if len(found) == 1:
+            return found[0]
+        pairs, place = np.unique(np.concatenate([pairs for pairs, _ in found]), return_inverse=True)
+        total = np.zeros(len(pairs), np.int64)
+        np.add.at(total, place, np.concatenate([times for _, times in found]))
+        return pairs, total
 
 
 class Aligner:
-    """Aligns whole documents, remembering the windows it has seen.
-
-    When too many are known, those not seen again for as long are forgotten.
-    """
+    """Aligns whole documents."""
 
     def __init__(self, tokenizer_dir: str):
         self.encode = byte_encoding(tokenizer_dir)
-        self.a, self.pieces, self.b = vocabularies(tokenizer_dir)
-        self.windows: dict[tuple[tuple[int, ...], tuple[int, ...]], Aligned] = {}
-        self.older = self.windows
+        a, self.pieces, b = vocabularies(tokenizer_dir)
+        self.a_lengths, self.b_lengths = (np.array([len(token) for token in tokens], np.int64) for tokens in (a, b))
+        self.b_tokens = pa.array(b, pa.large_binary())
+        # every id as it is written inside a group and at its end
+        self.written = pa.array([f"{i}{mark}".encode() for tokens, end in ((a, "|"), (b, ";")) for i in range(len(tokens))
+                                 for mark in (",", end)], pa.large_binary())
 
-    def tokens(self, text: str) -> tuple[np.ndarray, list[int]] | None:
-        """Both encodings of a space and the text; nothing if the text is empty or their bytes differ in number.
+    def align(self, text: str | None) -> Aligned | None:
+        """Aligns both encodings of a space and the text; nothing if the text is empty or they do not spell it.
 
         The byte-level vocabulary only joins the bytes that it is given, so its tokens always spell them.
         """
         if not text:
             return None
-        a, b = self.encode(" " + text), self.pieces.encode(text)
-        return (a, b) if self.a.sizes[a].sum() == self.b.sizes[b].sum() else None
-
-    def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
-        """First token of each window but the first in both encodings, and their numbers of tokens."""
-        a_sizes, b_sizes = self.a.sizes[a], self.b.sizes[b]
-        a_at, b_at = np.flatnonzero(self.a.spaced[a]), np.flatnonzero(self.b.spaced[b])
-        a_begin, b_begin = (np.cumsum(a_sizes) - a_sizes)[a_at], (np.cumsum(b_sizes) - b_sizes)[b_at]
-        near = np.minimum(np.searchsorted(b_begin, a_begin), max(0, len(b_begin) - 1))
-        shared = (b_begin[near] == a_begin) & (a_begin > 0) if len(b_begin) else np.zeros(len(a_begin), bool)
-        return [*a_at[shared].tolist(), len(a)], [*b_at[near[shared]].tolist(), len(b)]
-
-    def align(self, text: str) -> tuple[int, int, list[Aligned]]:
-        """The numbers of tokens of a text and the alignment of each window; zeros and none without tokens."""
-        tokens = self.tokens(text)
-        if tokens is None:
-            return 0, 0, []
-        a, b = tokens
-        a_cuts, b_cuts = self.cuts(a, np.array(b, np.int64))
-        a_ids, b_ids, found, known = tuple(a.tolist()), tuple(b), [], self.windows
-        i, j = 0, 0
-        for x, y in zip(a_cuts, b_cuts):
-            key = a_ids[i:x], b_ids[j:y]
-            window = known.get(key)
-            if window is None:
-                window = self.older.get(key) or align_window(*key, self.a.tokens, self.b.tokens)
-                if window is None:
-                    return 0, 0, []
-                if x - i + y - j <= LONGEST:
-                    if len(known) == REMEMBERED:
-                        self.older, self.windows = known, {}
-                        known = self.windows
-                    known[key] = window
-            found.append(window)
-            i, j = x, y
-        return len(a), len(b), found
-
-
-def _links(windows: list[Aligned]) -> dict[int, int]:
-    """How often each pair is linked in a document, from its windows."""
-    total: dict[int, int] = {}
-    for window, seen in Counter(windows).items():
-        for pair, times in window.links.items():
-            total[pair] = total.get(pair, 0) + times * seen
-    return total
+        spaced = " " + text
+        b = np.array(self.pieces.encode(text), np.int64)
+        if not len(b) or not joined(self.b_tokens, b).equals(pa.py_buffer(spaced.encode())):
+            return None
+        a = self.encode(spaced).astype(np.int64)
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        near = np.searchsorted(b_ends, a_ends)
+        shared = b_ends[near] == a_ends
+        return Aligned(a, b, np.diff(np.flatnonzero(shared), prepend=-1), np.diff(near[shared], prepend=-1))
+
+    def digest(self, found: Aligned) -> str:
+        """SHA-256 of the groups as text, such as ``1,2|3;4|5,6``."""
+        a_stops, b_stops = np.cumsum(found.a_sizes), np.cumsum(found.b_sizes)
+        order = np.empty(len(found.a) + len(found.b), np.int64)
+        order[np.arange(len(found.a)) + np.repeat(b_stops - found.b_sizes, found.a_sizes)] = 2 * found.a
+        order[np.arange(len(found.b)) + np.repeat(a_stops, found.b_sizes)] = 2 * (found.b + len(self.a_lengths))
+        order[a_stops + b_stops - found.b_sizes - 1] += 1
+        order[a_stops + b_stops - 1] += 1
+        return hashlib.sha256(joined(self.written, order)[:-1]).hexdigest()
 
 
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -177,23 +135,23 @@ def aligned_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(tokenizer_dir)
+        aligner, none = Aligner(tokenizer_dir), np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part, out, pairs, times, ends = batch.slice(at, 256), [], [], [], [0]
+                part, out, links = batch.slice(at, 256), [], []
                 for text in part.column(1):
-                    n_a, n_b, windows = aligner.align(text.as_py())
-                    links = _links(windows)
-                    pairs += links.keys()
-                    times += links.values()
-                    digest = hashlib.sha256(";".join([w.written for w in windows]).encode()).hexdigest() if windows else ""
-                    out.append((n_a, n_b, sum([w.groups for w in windows]), sum(links.values()), digest))
-                    ends.append(len(pairs))
+                    found = aligner.align(text.as_py())
+                    if found is None:
+                        links.append((none, none))
+                        out.append((0, 0, 0, 0, ""))
+                        continue
+                    links.append(found.links())
+                    out.append((len(found.a), len(found.b), len(found.a_sizes), int(found.a_sizes @ found.b_sizes), aligner.digest(found)))
                 *counts, digest = zip(*out)
-                ends = pa.array(ends, pa.int32())
+                ends = pa.array(np.cumsum([0, *(len(pairs) for pairs, _ in links)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(c, pa.int64()) for c in counts), pa.array(digest, pa.string()),
-                     *(pa.ListArray.from_arrays(ends, pa.array(v, pa.int64())) for v in (pairs, times))],
+                     *(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(v))) for v in zip(*links))],
                     names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, ALIGNED)

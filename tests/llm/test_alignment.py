@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import sys
 from collections import Counter
 
 from sentencepiece import SentencePieceProcessor
@@ -74,3 +75,31 @@ def test_equals_a_plain_walk(spark, monkeypatch):
 
 def test_no_rows(spark):
     assert alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string"), TOKENIZERS).count() == 0
+
+
+def test_new_words_take_no_steps_of_their_own():
+    aligner = alignment.Aligner(TOKENIZERS)
+    rng = random.Random(3)
+
+    def calls(words):
+        # Made-up words, none of them seen before.
+        text = " ".join("".join(rng.choices("abcdeinorst", k=9)) for _ in range(words))
+        seen = []
+        sys.setprofile(lambda frame, event, arg: seen.append(event))
+        try:
+            aligner.align(text).links()
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    calls(10)
+    assert calls(3000) < 2 * calls(30)
+
+
+def test_many_links_are_counted_in_slices(monkeypatch):
+    text = "Made-up words: Übergröße, 東京都, internationalisation. " * 50 + "=" * 3000
+    found = alignment.Aligner(TOKENIZERS).align(text)
+    whole = found.links()
+    monkeypatch.setattr(alignment, "LINKS_AT_ONCE", 7)
+    assert all((x == y).all() for x, y in zip(whole, found.links()))
+    assert whole[1].sum() == found.a_sizes @ found.b_sizes

@@ -557,7 +557,8 @@ def classifier_scores(spark, tables_dir):
     from pyspark.ml.functions import array_to_vector
 
     t = _t(spark, tables_dir)
-    featured = materialize(dt.transaction_features(_accepted(spark, tables_dir)))
+    # only what the scores need is written; the classifier reads it several times
+    featured = materialize(dt.transaction_features(_accepted(spark, tables_dir)).select(*POSITION, "transaction_id", "features"))
     alerted = t.alert_log.select("transaction_id").distinct().withColumn("label", F.lit(1.0))
     labelled = (featured.join(alerted, "transaction_id", "left")
                 .withColumn("label", F.coalesce("label", F.lit(0.0)))

@@ -35,3 +35,11 @@ def test_lookback_bounds(spark, sf001):
     assert week is None or (week.year, week.month, week.day) >= (2025, 2, 24)
     assert lookback(ledger, "created_at", period=24).count() == ledger.filter(
         "created_at >= timestamp'2025-03-01 18:00:00'").count()
+
+
+def test_the_classifier_stages_only_what_it_reads(spark, sf0001, monkeypatch):
+    staged = []
+    materialize = q.materialize
+    monkeypatch.setattr(q, "materialize", lambda df, *purpose: staged.append(df.columns) or materialize(df, *purpose))
+    q.classifier_scores(spark, sf0001)
+    assert staged[-1] == [*q.POSITION, "transaction_id", "features"]

@@ -5,8 +5,11 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from fraudlens.operators.velocity import velocity_by_arrival
 from fraudlens.streaming import state as ss
+from fraudlens.streaming.open_windows import carried_windows
 
 PASSED = ["transaction_id", "offset"]
 MINUTE = 60_000_000
@@ -70,3 +73,19 @@ def test_records_of_a_busy_card_do_not_stay_in_memory():
         tracemalloc.stop()
     assert rows == 600_000
     assert peak < 100_000_000  # the ids alone take 150 MB
+
+
+def test_open_windows_carry_a_busy_card_over_tasks_and_batches(spark, scratch_dir):
+    """Made-up records of a busy and a quiet card, out of order and partly late, in four batches."""
+    rows = pd.concat(frames(4, rows=500)).sort_values("offset")
+    rows["card_id"] = np.where(rows["offset"] % 50 == 0, "quiet", "busy")
+    accepted = spark.createDataFrame(rows).select(
+        F.lit("t").alias("topic"), F.col("partition").cast("int"), "offset", "card_id", "amount",
+        F.timestamp_micros("_b").alias("broker_time"), F.timestamp_micros("_t").alias("event_time"))
+    want = velocity_by_arrival(accepted).select("offset", "velocity_count", "window_total")
+    got = []
+    for epoch in [0, 1, 1, 2, 3]:  # batch 1 is repeated, as after a restart
+        batch = accepted.filter(F.floor(F.col("offset") / 500) == epoch)
+        windowed = carried_windows(batch, f"{scratch_dir}/open", epoch, target_rows=100)
+        got = [*got[:epoch], windowed.select("offset", "velocity_count", "window_total").collect()]
+    assert sorted(row for batch in got for row in batch) == sorted(want.collect())
